@@ -69,8 +69,8 @@ def max_before(df: DataFrame, keys: Sequence[str], order_micros: Column | str, v
     d = d.withColumn("_within", F.max("_val").over(inside))
     per_bucket = d.groupBy(*keys, "_bucket").agg(F.max("_val").alias("_bmax"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*keys, "_bucket", F.max("_bmax").over(earlier).alias("_carry"))
-    cond = [d[k].eqNullSafe(carry[k]) for k in keys] + [d["_bucket"] == carry["_bucket"]]
+    carry = per_bucket.select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
+                              F.col("_bucket").alias("_cb"), F.max("_bmax").over(earlier).alias("_carry"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)] + [F.col("_bucket") == F.col("_cb")]
     joined = d.join(carry, cond, "left")
-    cols = [d[c] for c in df.columns]
-    return joined.select(*cols, F.greatest(d["_within"], carry["_carry"]).alias(out))
+    return joined.select(*df.columns, F.greatest("_within", "_carry").alias(out))

@@ -290,3 +290,22 @@ def route_speed_bands(spark: SparkSession, data_dir: str, thresholds: Thresholds
 def speed_band_counts(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT) -> DataFrame:
     """Located buses per speed band."""
     return rankings.speed_band_counts(located_vehicles(spark, data_dir), thresholds)
+
+
+def quarantine_invalid_reports(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Split every report into a clean table (flat rows with no violation) and a
+    quarantine table (rows with their violations), written as Parquet under
+    ``out_root`` (default: a new folder under the checkpoint root); returns the
+    per-source-file counts of both, read back from the written tables."""
+    from fleetbeat.session import scratch_path
+    root = out_root or scratch_path(spark, "quarantine")
+    validated = validated_reports(spark, data_dir)
+    ok = F.size("violations") == 0
+    validated.where(ok).drop("violations").write.mode("overwrite").parquet(f"{root}/clean")
+    validated.where(~ok).write.mode("overwrite").parquet(f"{root}/quarantine")
+    clean = spark.read.parquet(f"{root}/clean").select("source_file", F.lit(True).alias("_ok"))
+    held = spark.read.parquet(f"{root}/quarantine").select("source_file", F.lit(False).alias("_ok"))
+    both = clean.unionByName(held)
+    return both.groupBy("source_file").agg(
+        F.count_if(F.col("_ok")).alias("valid_reports"),
+        F.count_if(~F.col("_ok")).alias("quarantined_reports"))
