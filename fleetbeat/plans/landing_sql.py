@@ -141,3 +141,39 @@ k AS (SELECT total_buses, {pct('stopped', 'total_buses')} AS pct_stopped, {pct('
 SELECT total_buses, pct_stopped, pct_stale, congested_routes, total_routes, avg_network_speed,
        {RISK} AS passenger_risk
 FROM k"""
+
+STREAM_POSITIONS_SQL = _with(SNAPS, REPORTS) + f"SELECT feed, snapshot_time, {FLAT_NAMES}, event_time FROM reports"
+
+STREAM_HEARTBEAT_SQL = _with(SNAPS, COUNTS) + """SELECT feed,
+       to_timestamp(floor(epoch(snapshot_time) / 30) * 30) AS window_start,
+       to_timestamp(floor(epoch(snapshot_time) / 30) * 30 + 30) AS window_end,
+       count(*) AS snapshots, sum(reports) AS reports
+FROM counts GROUP BY ALL"""
+
+STREAM_NETWORK_STATUS_SQL = _with(SNAPS, REPORTS) + f""", latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed, snapshot_time, vehicle_id
+                                 ORDER BY event_time DESC NULLS LAST, {_TIE_ORDER}) AS rn
+    FROM reports) WHERE rn = 1),
+located AS (
+  SELECT *, (epoch_us(snapshot_time) - epoch_us(event_time)) / 1e6 AS age
+  FROM latest WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+routes AS (
+  SELECT feed, snapshot_time, route_id, avg(speed) AS avg_speed
+  FROM reports GROUP BY feed, snapshot_time, route_id),
+v AS (SELECT feed, snapshot_time, count(DISTINCT vehicle_id) AS total_buses,
+             count(*) FILTER (WHERE speed = 0) AS stopped, count(*) FILTER (WHERE age > 60) AS stale
+      FROM located GROUP BY feed, snapshot_time),
+r AS (SELECT feed, snapshot_time, count(*) FILTER (WHERE avg_speed < 15) AS congested_routes,
+             count(DISTINCT route_id) AS total_routes
+      FROM routes GROUP BY feed, snapshot_time),
+k AS (SELECT feed, snapshot_time, coalesce(total_buses, 0) AS total_buses,
+             {pct('coalesce(stopped, 0)', 'coalesce(total_buses, 0)')} AS pct_stopped,
+             {pct('coalesce(stale, 0)', 'coalesce(total_buses, 0)')} AS pct_stale,
+             congested_routes, total_routes
+      FROM r LEFT JOIN v USING (feed, snapshot_time))
+SELECT feed, snapshot_time, total_buses, pct_stopped, pct_stale, congested_routes, total_routes,
+       {RISK} AS passenger_risk
+FROM k"""
+
+STREAM_REFRESH_TABLES_SQL = REFRESH_VEHICLE_LATEST_SQL

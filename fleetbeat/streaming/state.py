@@ -1,0 +1,44 @@
+"""Versioned state for the continuous refresh, kept as Parquet tables in a shared folder.
+
+Each micro-batch that changes the published snapshots writes a new version
+``<state>/v=<batch_id>/``: ``current`` (the flat reports of every feed's published
+snapshot) and, last of all, ``published`` (one row per feed: its published stamp and
+path). A version counts only once its ``published`` table is complete, so stamps are
+recorded after the table writes, and a batch replayed after a failure simply rewrites
+its own version.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop-compatible file system)."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed_versions(spark: SparkSession, state_root: str) -> list[int]:
+    """Batch ids whose ``published`` table was completely written, ascending."""
+    fs, root = _fs(spark, state_root)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
+        if m and fs.exists(_fs(spark, f"{status.getPath().toString()}/published/_SUCCESS")[1]):
+            out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def version_path(state_root: str, batch_id: int) -> str:
+    return f"{state_root.rstrip('/')}/v={batch_id}"
