@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbeat import schemas
+from fleetbeat.session import checkpoint_root
 
 # Distinct counts at or below this are recomputed exactly by the approximate variants.
 EXACT_BELOW = 200
-# Relative standard deviation asked of the HyperLogLog++ sketch (5% is 5 sigma).
-APPROX_RSD = 0.01
+# Relative standard deviation asked of the HyperLogLog++ sketch. 0.02 gives 4096
+# registers (about 1.7% error, so 5% is about 3 sigma); 0.01 would quadruple the
+# registers and made the aggregation five times slower.
+APPROX_RSD = 0.02
 
 
 def _speed_aggs() -> list[Column]:
@@ -90,6 +93,10 @@ def _approx_then_exact(rows: DataFrame, keys: Sequence[str], distinct_cols: dict
         *[F.approx_count_distinct(src, APPROX_RSD).alias(out) for out, src in distinct_cols.items()],
         *other_aggs,
     )
+    # One row per group: checkpointed so the sketches are built once, not once for the
+    # result and again for choosing the small groups.
+    checkpoint_root(rows.sparkSession)
+    approx = approx.checkpoint(eager=True)
     small_cond = None
     for out in distinct_cols:
         c = F.col(out) <= EXACT_BELOW

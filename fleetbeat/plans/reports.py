@@ -309,3 +309,13 @@ def quarantine_invalid_reports(spark: SparkSession, data_dir: str, out_root: str
     return both.groupBy("source_file").agg(
         F.count_if(F.col("_ok")).alias("valid_reports"),
         F.count_if(~F.col("_ok")).alias("quarantined_reports"))
+
+
+def report_json_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report serialised back to the feed's JSON text (``source_file, report``):
+    snake_case names, unset fields omitted, the fix time as a string. Parsing ``report``
+    with :data:`fleetbeat.schemas.REPORT` gives back the original nested report."""
+    from fleetbeat.functions.json import report_json
+    reports = vehicle_reports(spark, data_dir)
+    nested = F.struct("trip", "vehicle", "position", "timestamp")
+    return reports.select("source_file", report_json(nested).alias("report"))
