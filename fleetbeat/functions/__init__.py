@@ -12,6 +12,7 @@ from fleetbeat.functions.paths import (
 )
 from fleetbeat.functions.times import (
     as_of_literal,
+    coerce_utc,
     epoch_seconds_value,
     event_time,
     seconds_since_update,
@@ -20,7 +21,7 @@ from fleetbeat.functions.times import (
 )
 
 __all__ = [
-    "as_of_literal", "epoch_seconds_value", "event_time", "file_name", "folder_name",
+    "as_of_literal", "coerce_utc", "epoch_seconds_value", "event_time", "file_name", "folder_name",
     "freshness_status", "is_complete_array", "nan_to_null", "passenger_risk", "percentage",
     "report_json", "rint_tenth", "round_tenth_of_double", "seconds_since_update",
     "snapshot_feed", "snapshot_json", "snapshot_reports", "snapshot_stamp",

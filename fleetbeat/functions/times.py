@@ -69,3 +69,26 @@ def stamp_time(stamp: Column | str) -> Column:
     stamp = F.col(stamp) if isinstance(stamp, str) else stamp
     local = F.try_to_timestamp(stamp, F.lit(STAMP_PATTERN)).cast("timestamp_ntz")
     return F.convert_timezone(F.lit("UTC"), F.current_timezone(), local).cast("timestamp")
+
+
+
+def coerce_utc(df, name: str) -> Column:
+    """Column ``name`` of ``df`` as a timestamp read in UTC, whatever it arrives as: a
+    timestamp stays as it is, a wall-clock (NTZ) value is taken as UTC, and text (the
+    CSV copy writes ``2024-01-01T00:00:00.000Z``) is parsed, offset-less text as UTC.
+    Text that does not parse becomes NULL."""
+    from pyspark.sql import types as T
+
+    dtype = df.schema[name].dataType
+    v = F.col(name)
+    if isinstance(dtype, T.TimestampType):
+        return v
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.convert_timezone(F.lit("UTC"), F.current_timezone(), v).cast("timestamp")
+    text = F.trim(v.cast("string"))
+    has_zone = text.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
+    with_zone = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.coalesce(
+        F.try_to_timestamp(with_zone, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX")),
+        F.try_to_timestamp(with_zone, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS][.SSS]XXX")),
+    )

@@ -11,29 +11,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetbeat.operators import fleet, rankings
+from fleetbeat.functions.times import coerce_utc
+from fleetbeat.operators import fleet, landing, rankings
 from fleetbeat.params import DEFAULT, Thresholds
 from fleetbeat.plans.landing import require_snapshots
 from fleetbeat.plans.refresh import refresh_tables, reporting_input
-from fleetbeat.operators import landing
 from fleetbeat.session import checkpoint_root, report_clock
+from fleetbeat.sources import outputs
 from fleetbeat.sources.tables import snapshot_files
 
 
-def dashboard(spark: SparkSession, files: DataFrame, as_of=None, thresholds: Thresholds = DEFAULT,
-              route: str | None = None, pattern: str | None = None) -> dict[str, DataFrame]:
-    """Every dashboard panel over the newest reporting snapshot of each feed.
-
-    The chosen reports are checkpointed once so the panels share one parse of the files.
-    """
-    require_snapshots(landing.snapshots(files))
-    checkpoint_root(spark)
-    flat = reporting_input(files).checkpoint(eager=True)
-    tables = refresh_tables(flat)
-    located = fleet.located_vehicles(tables["vehicle_latest"])
+def dashboard_from_tables(spark: SparkSession, vehicle_latest: DataFrame, route_metrics: DataFrame,
+                          trip_metrics: DataFrame, as_of=None, thresholds: Thresholds = DEFAULT,
+                          route: str | None = None, pattern: str | None = None) -> dict[str, DataFrame]:
+    """Every dashboard panel from the three published tables (as Spark tables, or read
+    back from Parquet or CSV: ``last_update`` is coerced to a UTC timestamp)."""
+    vehicles = vehicle_latest.withColumn("last_update", coerce_utc(vehicle_latest, "last_update"))
+    trips = trip_metrics.withColumn("last_update", coerce_utc(trip_metrics, "last_update"))
+    located = fleet.located_vehicles(vehicles)
     aged = fleet.with_age(located, report_clock(spark, as_of))
-    status = fleet.network_status(aged, tables["route_metrics"], thresholds)
-    trips = rankings.trip_view(tables["trip_metrics"])
+    status = fleet.network_status(aged, route_metrics, thresholds)
+    trip_list = rankings.trip_view(trips)
     return {
         "network_status": status,
         "status_summary": fleet.status_summary(status),
@@ -42,10 +40,31 @@ def dashboard(spark: SparkSession, files: DataFrame, as_of=None, thresholds: Thr
         "map_points": rankings.map_points(rankings.filter_route(located, route)),
         "route_freshness": rankings.route_freshness(rankings.filter_route(aged, route), thresholds),
         "delay_risk_trips": rankings.delay_risk_trips(
-            rankings.search_trips(rankings.filter_route(trips, route), pattern)),
+            rankings.search_trips(rankings.filter_route(trip_list, route), pattern)),
     }
 
 
+def dashboard_from_published(spark: SparkSession, out_root: str, **kwargs) -> dict[str, DataFrame]:
+    """Every panel from the tables a refresh published under ``out_root`` (registered
+    as the ``*_parquet`` SQL views on the way)."""
+    t = outputs.register_tables(spark, out_root)
+    return dashboard_from_tables(spark, t["vehicle_latest"], t["route_metrics"], t["trip_metrics"], **kwargs)
+
+
+def dashboard(spark: SparkSession, files: DataFrame, as_of=None, thresholds: Thresholds = DEFAULT,
+              route: str | None = None, pattern: str | None = None) -> dict[str, DataFrame]:
+    """Every dashboard panel over the newest reporting snapshot of each feed.
+
+    The chosen reports are checkpointed once so the panels share one parse of the files.
+    """
+    require_snapshots(landing.snapshots(files))
+    checkpoint_root(spark)
+    flat = reporting_input(files).checkpoint(eager=True)
+    tables = refresh_tables(flat)
+    return dashboard_from_tables(spark, tables["vehicle_latest"], tables["route_metrics"],
+                                 tables["trip_metrics"], as_of, thresholds, route, pattern)
+
+
 def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI row of the dashboard over ``<data_dir>/snapshot_files``; the other panels
     are available from :func:`dashboard`."""

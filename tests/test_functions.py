@@ -138,3 +138,42 @@ def test_snapshot_content(spark, content, complete, n):
     row = spark.createDataFrame([(content,)], "c string").select(
         is_complete_array("c").alias("ok"), F.size(snapshot_reports("c")).alias("n")).collect()[0]
     assert (row.ok, row.n) == (complete, n)
+
+
+def test_coerce_utc_reads_text_and_timestamps_as_utc(spark):
+    from fleetbeat.functions import coerce_utc
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        vals = ["2024-01-01T00:00:00.000Z", "2024-01-01T00:00:00Z", "2024-01-01 00:00:00",
+                "2024-01-01T05:30:00+05:30", "garbage", "", None]
+        text = spark.createDataFrame([(v,) for v in vals], "v string")
+        got = [r.us for r in text.select(F.unix_micros(coerce_utc(text, "v")).alias("us")).collect()]
+        ts = spark.createDataFrame([(1704067200,)], "s long").select(F.timestamp_seconds("s").alias("t"))
+        same = ts.select(F.unix_seconds(coerce_utc(ts, "t")).alias("s")).collect()[0].s
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1704067200000000] * 4 + [None, None, None]
+    assert same == 1704067200
+
+
+def test_write_snapshots_lands_one_array_per_poll(spark, tmp_dir):
+    from fleetbeat import schemas
+    from fleetbeat.operators import landing
+    from fleetbeat.plans.feed_ingest import read_landed_snapshots
+    from fleetbeat.sources.landing import write_snapshots
+
+    # Two polls of one made-up feed; the second has one report.
+    reports = spark.createDataFrame(
+        [(("T1", "R1", None, None), ("V1", None), (1.5, 2.5, 0.0, None), "1704067200"),
+         (("T2", "R1", None, None), ("V2", None), None, "1704067201"),
+         (None, ("V1", "P 1"), (1.0, 2.0, 3.0, 4.0), None)], schemas.REPORT)
+    reports = reports.withColumn("feed", F.lit("zone-9")).withColumn(
+        "snapshot_time", F.when(F.col("timestamp").isNotNull(), F.timestamp_seconds(F.lit(1704067230)))
+        .otherwise(F.timestamp_seconds(F.lit(1704067260))))
+    write_snapshots(reports, tmp_dir)
+    files = read_landed_snapshots(spark, tmp_dir)
+    back = landing.report_rows(landing.with_reports(landing.snapshots(files)))
+    got = sorted((r.snapshot_time.minute, r.snapshot_time.second, r.vehicle_id, r.speed) for r in back.collect())
+    assert got == [(0, 30, "V1", 0.0), (0, 30, "V2", None), (1, 0, "V1", 3.0)]
