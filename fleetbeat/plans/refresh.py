@@ -11,7 +11,7 @@ each refresh describes the newest polls only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetbeat.operators import landing, latest, metrics
@@ -23,21 +23,61 @@ from fleetbeat.sources.tables import snapshot_files
 # Largest number of chosen snapshot paths filtered by literal (pushed into the scan);
 # beyond it the chosen paths are applied with a semi-join instead.
 MAX_INLINE_PATHS = 10_000
+# Newest snapshots per feed whose content is parsed first when choosing what to publish.
+CANDIDATES_PER_FEED = 8
+
+
+def _bounded_values(df: DataFrame, column: str, limit: int) -> list | None:
+    """The values of one column when there are at most ``limit`` rows, else ``None``."""
+    rows = df.select(column).limit(limit + 1).collect()
+    return None if len(rows) > limit else [r[0] for r in rows]
+
+
+def chosen_snapshots(snaps: DataFrame, candidates_per_feed: int = CANDIDATES_PER_FEED,
+                     max_inline_paths: int = MAX_INLINE_PATHS) -> DataFrame:
+    """``feed, path, snapshot_time`` of each feed's newest snapshot holding a report.
+
+    Only the newest ``candidates_per_feed`` snapshots of each feed (chosen from file
+    names, without reading content) are parsed; a feed whose candidates are all empty
+    or broken falls back to parsing its older snapshots. A refresh therefore reads a
+    few files per feed, not the whole landing history.
+    """
+    newest_first = Window.partitionBy("feed").orderBy(F.col("snapshot_time").desc(), F.col("path").desc())
+    top = (snaps.select("feed", "path", "snapshot_time")
+           .withColumn("_n", F.row_number().over(newest_first))
+           .where(F.col("_n") <= candidates_per_feed))
+    top_paths = _bounded_values(top, "path", max_inline_paths)
+    if top_paths is None:
+        return landing.newest_reporting_snapshots(snaps)
+    found = landing.newest_reporting_snapshots(snaps.where(F.col("path").isin(top_paths)))
+    found_rows = found.collect()
+    feeds = _bounded_values(snaps.select("feed").distinct(), "feed", max_inline_paths)
+    if feeds is None:
+        return landing.newest_reporting_snapshots(snaps)
+    missing = sorted(set(feeds) - {r.feed for r in found_rows})
+    spark = snaps.sparkSession
+    chosen = spark.createDataFrame([(r.feed, r.path, r.snapshot_time) for r in found_rows],
+                                   "feed string, path string, snapshot_time timestamp")
+    if missing:
+        older = landing.newest_reporting_snapshots(
+            snaps.where(F.col("feed").isin(missing) & ~F.col("path").isin(top_paths)))
+        chosen = chosen.unionByName(older)
+    return chosen
 
 
 def reporting_input(files: DataFrame, max_inline_paths: int = MAX_INLINE_PATHS) -> DataFrame:
     """Flat reports of each feed's newest snapshot with at least one report:
     ``feed, snapshot_time, path``, the ten flat names and ``event_time``.
 
-    The choice needs only paths and report counts. The chosen paths (one per feed) are
-    fetched with a bounded ``limit`` and, when they fit, applied as a literal ``IN``
-    filter that reaches the file scan, so only those files are parsed again; otherwise
-    a semi-join is used.
+    The choice (:func:`chosen_snapshots`) reads few files. The chosen paths, one per
+    feed, are fetched with a bounded ``limit`` and, when they fit, applied as a literal
+    ``IN`` filter that reaches the file scan, so only those files are parsed again;
+    otherwise a semi-join is used.
     """
     snaps = landing.snapshots(files)
-    chosen = landing.newest_reporting_snapshots(snaps).select("path")
-    picked = [r.path for r in chosen.limit(max_inline_paths + 1).collect()]
-    if len(picked) <= max_inline_paths:
+    chosen = chosen_snapshots(snaps, max_inline_paths=max_inline_paths).select("path")
+    picked = _bounded_values(chosen, "path", max_inline_paths)
+    if picked is not None:
         selected = snaps.where(F.col("path").isin(picked))
     else:
         selected = snaps.join(chosen, "path", "left_semi")
