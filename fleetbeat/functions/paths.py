@@ -12,38 +12,45 @@ from pyspark.sql import functions as F
 
 from fleetbeat.functions.times import stamp_time
 
-# A snapshot file at the end of a path: feed folder and stamp are groups 1 and 2.
-SNAPSHOT_PATH_REGEX = r"/([^/]+)/vehicle_positions_([0-9]{8}T[0-9]{6}Z)\.json$"
-# Same, for protobuf payload files.
-PAYLOAD_PATH_REGEX = r"/([^/]+)/vehicle_positions_([0-9]{8}T[0-9]{6}Z)\.pb$"
+
+# File name of a snapshot (or, with extension pb, of a raw payload); the stamp is
+# characters 19-34 of the name.
+NAME_REGEX = r"^vehicle_positions_[0-9]{8}T[0-9]{6}Z\.%s$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def file_name(path: Column | str) -> Column:
+    """The last path component."""
+    return F.substring_index(_col(path), "/", -1)
+
+
 def folder_name(path: Column | str) -> Column:
     """The name of the folder holding the file (the depot feed); NULL if none."""
-    name = F.regexp_extract(_col(path), r"/([^/]+)/[^/]*$", 1)
-    return F.when(name != "", name)
+    p = _col(path)
+    name = F.substring_index(F.substring_index(p, "/", -2), "/", 1)
+    return F.when(p.contains("/") & (name != ""), name)
 
 
-def file_name(path: Column | str) -> Column:
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+def is_snapshot_name(path: Column | str, ext: str = "json") -> Column:
+    """Whether the file name is ``vehicle_positions_<stamp>.<ext>`` inside a feed folder."""
+    p = _col(path)
+    return file_name(p).rlike(NAME_REGEX % ext) & folder_name(p).isNotNull()
 
 
-def snapshot_stamp_text(path: Column | str, regex: str = SNAPSHOT_PATH_REGEX) -> Column:
-    """The stamp text of a snapshot path, NULL when the name is not a snapshot name."""
-    s = F.regexp_extract(_col(path), regex, 2)
-    return F.when(s != "", s)
+def snapshot_stamp_text(path: Column | str, ext: str = "json") -> Column:
+    """The stamp text of a snapshot path, NULL when the name is not a snapshot name or
+    the file has no feed folder."""
+    return F.when(is_snapshot_name(path, ext), F.substring(file_name(path), 19, 16))
 
 
-def snapshot_feed(path: Column | str, regex: str = SNAPSHOT_PATH_REGEX) -> Column:
+def snapshot_feed(path: Column | str, ext: str = "json") -> Column:
     """The feed folder of a snapshot path, NULL when the name is not a snapshot name."""
-    s = F.regexp_extract(_col(path), regex, 1)
-    return F.when(s != "", s)
+    return F.when(is_snapshot_name(path, ext), folder_name(path))
 
 
-def snapshot_time(path: Column | str, regex: str = SNAPSHOT_PATH_REGEX) -> Column:
+def snapshot_time(path: Column | str, ext: str = "json") -> Column:
     """Poll time of a snapshot path; NULL for other names and impossible dates."""
-    return stamp_time(snapshot_stamp_text(path, regex))
+    return stamp_time(snapshot_stamp_text(path, ext))

@@ -65,10 +65,10 @@ def snapshot_stamp(ts: Column | str) -> Column:
 
 
 def stamp_time(stamp: Column | str) -> Column:
-    """The inverse of :func:`snapshot_stamp`: NULL for a malformed or impossible stamp."""
+    """The inverse of :func:`snapshot_stamp`: NULL for a malformed or impossible stamp.
+    The trailing ``Z`` is parsed as the UTC offset, so the session time zone never matters."""
     stamp = F.col(stamp) if isinstance(stamp, str) else stamp
-    local = F.try_to_timestamp(stamp, F.lit(STAMP_PATTERN)).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), local).cast("timestamp")
+    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmssX"))
 
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetbeat import schemas
 from fleetbeat.functions.json import snapshot_json, snapshot_reports
-from fleetbeat.functions.paths import PAYLOAD_PATH_REGEX, folder_name, snapshot_stamp_text
+from fleetbeat.functions.paths import folder_name, snapshot_stamp_text
 from fleetbeat.operators.flatten import flat_columns
 from fleetbeat.session import checkpoint_root, scratch_path
 from fleetbeat.sources.gtfs_realtime import decode_payloads
@@ -49,7 +49,7 @@ def land_snapshots(decoded: DataFrame, root: str) -> str:
     """Write one JSON array (``[]`` for no vehicles) per decoded payload under
     ``<root>/feed=<feed>/snapshot=vehicle_positions_<stamp>.json``. Partitions already
     present for other payloads are kept (dynamic partition overwrite)."""
-    stamp = snapshot_stamp_text("path", PAYLOAD_PATH_REGEX)
+    stamp = snapshot_stamp_text("path", "pb")
     out = (decoded.where(F.col("error").isNull() & stamp.isNotNull())
            .select(folder_name("path").alias("feed"),
                    F.concat(F.lit("vehicle_positions_"), stamp, F.lit(".json")).alias("snapshot"),
