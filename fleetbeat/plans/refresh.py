@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetbeat.operators import landing, latest, metrics
-from fleetbeat.plans.landing import require_snapshots
 from fleetbeat.session import checkpoint_root, scratch_path
 from fleetbeat.sources import outputs
 from fleetbeat.sources.tables import snapshot_files
@@ -27,58 +26,65 @@ MAX_INLINE_PATHS = 10_000
 CANDIDATES_PER_FEED = 8
 
 
-def _bounded_values(df: DataFrame, column: str, limit: int) -> list | None:
-    """The values of one column when there are at most ``limit`` rows, else ``None``."""
-    rows = df.select(column).limit(limit + 1).collect()
-    return None if len(rows) > limit else [r[0] for r in rows]
+def _bounded_rows(df: DataFrame, limit: int) -> list | None:
+    """The rows of ``df`` when there are at most ``limit``, else ``None``."""
+    rows = df.limit(limit + 1).collect()
+    return None if len(rows) > limit else rows
 
 
-def chosen_snapshots(snaps: DataFrame, candidates_per_feed: int = CANDIDATES_PER_FEED,
-                     max_inline_paths: int = MAX_INLINE_PATHS) -> DataFrame:
-    """``feed, path, snapshot_time`` of each feed's newest snapshot holding a report.
+def chosen_paths(snaps: DataFrame, candidates_per_feed: int = CANDIDATES_PER_FEED,
+                 max_inline_paths: int = MAX_INLINE_PATHS) -> list[str] | DataFrame:
+    """The path of each feed's newest snapshot holding a report.
 
     Only the newest ``candidates_per_feed`` snapshots of each feed (chosen from file
     names, without reading content) are parsed; a feed whose candidates are all empty
     or broken falls back to parsing its older snapshots. A refresh therefore reads a
-    few files per feed, not the whole landing history.
+    few files per feed, not the whole landing history. The answer is a list of paths
+    (one per feed) when the candidates fit in ``max_inline_paths``, else a DataFrame
+    of ``path``. Raises :class:`~fleetbeat.operators.landing.NoSnapshotError` when
+    there is no snapshot at all.
     """
     newest_first = Window.partitionBy("feed").orderBy(F.col("snapshot_time").desc(), F.col("path").desc())
     top = (snaps.select("feed", "path", "snapshot_time")
            .withColumn("_n", F.row_number().over(newest_first))
-           .where(F.col("_n") <= candidates_per_feed))
-    top_paths = _bounded_values(top, "path", max_inline_paths)
-    if top_paths is None:
-        return landing.newest_reporting_snapshots(snaps)
-    found = landing.newest_reporting_snapshots(snaps.where(F.col("path").isin(top_paths)))
-    found_rows = found.collect()
-    feeds = _bounded_values(snaps.select("feed").distinct(), "feed", max_inline_paths)
-    if feeds is None:
-        return landing.newest_reporting_snapshots(snaps)
-    missing = sorted(set(feeds) - {r.feed for r in found_rows})
-    spark = snaps.sparkSession
-    chosen = spark.createDataFrame([(r.feed, r.path, r.snapshot_time) for r in found_rows],
-                                   "feed string, path string, snapshot_time timestamp")
+           .where(F.col("_n") <= candidates_per_feed).select("feed", "path"))
+    top_rows = _bounded_rows(top, max_inline_paths)
+    if top_rows is None:
+        return landing.newest_reporting_snapshots(snaps).select("path")
+    if not top_rows:
+        raise landing.NoSnapshotError("no vehicle_positions_<stamp>.json snapshot found")
+    top_paths = [r.path for r in top_rows]
+    found = landing.newest_reporting_snapshots(snaps.where(F.col("path").isin(top_paths))).collect()
+    missing = sorted({r.feed for r in top_rows} - {r.feed for r in found})
+    paths = [r.path for r in found]
     if missing:
         older = landing.newest_reporting_snapshots(
             snaps.where(F.col("feed").isin(missing) & ~F.col("path").isin(top_paths)))
-        chosen = chosen.unionByName(older)
-    return chosen
+        paths += [r.path for r in older.collect()]
+    return paths
+
+
+def chosen_snapshots(snaps: DataFrame, **kwargs) -> DataFrame:
+    """``feed, path, snapshot_time`` of each feed's newest snapshot holding a report."""
+    chosen = chosen_paths(snaps, **kwargs)
+    if isinstance(chosen, list):
+        return snaps.where(F.col("path").isin(chosen)).select("feed", "path", "snapshot_time")
+    return snaps.join(chosen, "path", "left_semi").select("feed", "path", "snapshot_time")
 
 
 def reporting_input(files: DataFrame, max_inline_paths: int = MAX_INLINE_PATHS) -> DataFrame:
     """Flat reports of each feed's newest snapshot with at least one report:
     ``feed, snapshot_time, path``, the ten flat names and ``event_time``.
 
-    The choice (:func:`chosen_snapshots`) reads few files. The chosen paths, one per
-    feed, are fetched with a bounded ``limit`` and, when they fit, applied as a literal
-    ``IN`` filter that reaches the file scan, so only those files are parsed again;
-    otherwise a semi-join is used.
+    The choice (:func:`chosen_paths`) reads few files. The chosen paths, one per feed,
+    are applied as a literal ``IN`` filter that reaches the file scan, so only those
+    files are parsed again; with too many feeds a semi-join is used instead. Raises
+    :class:`~fleetbeat.operators.landing.NoSnapshotError` when there is no snapshot.
     """
     snaps = landing.snapshots(files)
-    chosen = chosen_snapshots(snaps, max_inline_paths=max_inline_paths).select("path")
-    picked = _bounded_values(chosen, "path", max_inline_paths)
-    if picked is not None:
-        selected = snaps.where(F.col("path").isin(picked))
+    chosen = chosen_paths(snaps, max_inline_paths=max_inline_paths)
+    if isinstance(chosen, list):
+        selected = snaps.where(F.col("path").isin(chosen))
     else:
         selected = snaps.join(chosen, "path", "left_semi")
     return landing.report_rows(landing.with_reports(selected))
@@ -113,7 +119,6 @@ def refresh(spark: SparkSession, files: DataFrame, out_root: str) -> dict[str, D
     checkpoint folder) so the three tables and six writes do not re-read the folder.
     When no snapshot holds a report, nothing is published and empty tables return.
     """
-    require_snapshots(landing.snapshots(files))
     checkpoint_root(spark)
     flat = reporting_input(files).checkpoint(eager=True)
     if flat.isEmpty():
