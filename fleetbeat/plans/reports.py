@@ -294,23 +294,35 @@ def speed_band_counts(spark: SparkSession, data_dir: str, thresholds: Thresholds
 
 def quarantine_invalid_reports(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Split every report into a clean table (flat rows with no violation) and a
-    quarantine table (rows with their violations), written as Parquet under
-    ``out_root`` (default: a new folder under the checkpoint root); returns the
-    per-source-file counts of both, read back from the written tables."""
+    quarantine table (rows with their violations) under ``out_root`` (default: a new
+    folder under the checkpoint root); returns the per-source-file counts of both,
+    read back from the written tables.
+
+    One pass: the reports are validated once and written with ``partitionBy`` on the
+    destination, so ``<out_root>/table=clean`` and ``<out_root>/table=quarantine`` are
+    two Parquet tables from a single scan (clean rows carry an empty ``violations``).
+    """
     from fleetbeat.session import scratch_path
     root = out_root or scratch_path(spark, "quarantine")
     validated = validated_reports(spark, data_dir)
-    ok = F.size("violations") == 0
-    validated.where(ok).drop("violations").write.mode("overwrite").parquet(f"{root}/clean")
-    validated.where(~ok).write.mode("overwrite").parquet(f"{root}/quarantine")
-    clean = spark.read.parquet(f"{root}/clean").select("source_file", F.lit(True).alias("_ok"))
-    held = spark.read.parquet(f"{root}/quarantine").select("source_file", F.lit(False).alias("_ok"))
-    both = clean.unionByName(held)
+    table = F.when(F.size("violations") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    validated.withColumn("table", table).write.mode("overwrite").partitionBy("table").parquet(root)
+    both = spark.read.parquet(root).select("source_file", (F.col("table") == "clean").alias("_ok"))
     return both.groupBy("source_file").agg(
         F.count_if(F.col("_ok")).alias("valid_reports"),
         F.count_if(~F.col("_ok")).alias("quarantined_reports"))
 
 
+def clean_reports_table(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table written by :func:`quarantine_invalid_reports` (without violations)."""
+    return spark.read.parquet(f"{root.rstrip('/')}/table=clean").drop("violations")
+
+
+def quarantined_reports_table(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine table written by :func:`quarantine_invalid_reports`."""
+    return spark.read.parquet(f"{root.rstrip('/')}/table=quarantine")
+
+
 def report_json_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report serialised back to the feed's JSON text (``source_file, report``):
     snake_case names, unset fields omitted, the fix time as a string. Parsing ``report``

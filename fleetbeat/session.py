@@ -28,6 +28,9 @@ def build_session(app_name: str = "fleetbeat", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Partitioned writes with few partition values (clean/quarantine, feed folders)
+        # keep one open writer per value instead of sorting each task's rows first.
+        "spark.sql.maxConcurrentOutputFileWriters": "8",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
