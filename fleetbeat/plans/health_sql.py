@@ -15,14 +15,15 @@ GROUP BY feed, vehicle_id, event_time, latitude, longitude
 HAVING count(DISTINCT source_file) >= 3"""
 
 ROUTE_SPEED_TIMELINE_SQL = f"""WITH {flat_cte()}
-SELECT route_id, to_timestamp(floor(epoch(event_time) / 300) * 300) AS window_start,
-       to_timestamp(floor(epoch(event_time) / 300) * 300 + 300) AS window_end,
+SELECT route_id, make_timestamp(CAST(floor(epoch(event_time) / 300) * 300 AS BIGINT) * 1000000) AS window_start,
+       make_timestamp(CAST(floor(epoch(event_time) / 300) * 300 + 300 AS BIGINT) * 1000000) AS window_end,
        count(*) AS reports, count(DISTINCT vehicle_id) AS vehicles, avg(speed) AS avg_speed
 FROM flat WHERE event_time IS NOT NULL
 GROUP BY ALL"""
 
 FEED_LATENESS_SQL = f"""WITH {SNAPS}
-SELECT feed, to_timestamp(floor(epoch(snapshot_time) / 3600) * 3600) AS hour, count(*) AS snapshots,
+SELECT feed, make_timestamp(CAST(floor(epoch(snapshot_time) / 3600) * 3600 AS BIGINT) * 1000000) AS hour,
+       count(*) AS snapshots,
        quantile_cont(d, 0.5) AS p50_delay_seconds, quantile_cont(d, 0.9) AS p90_delay_seconds,
        max(d) AS max_delay_seconds
 FROM (SELECT *, (epoch_us(modification_time) - epoch_us(snapshot_time)) / 1e6 AS d FROM snaps)

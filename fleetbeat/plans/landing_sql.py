@@ -19,7 +19,7 @@ _SNAP_RE = "'/([^/]+)/vehicle_positions_([0-9]{8}T[0-9]{6}Z)\\.json$'"
 
 SNAPS = f"""snaps AS (
   SELECT * FROM (
-    SELECT path, modification_time, length, content,
+    SELECT path, timezone('UTC', modification_time) AS modification_time, length, content,
            regexp_extract(path, {_SNAP_RE}, 1) AS feed,
            try_strptime(regexp_extract(path, {_SNAP_RE}, 2), '%Y%m%dT%H%M%SZ') AS snapshot_time,
            CASE WHEN json_valid(content) THEN json_type(content) = 'ARRAY' ELSE false END AS complete
@@ -47,7 +47,8 @@ REPORTS = f"""reports AS (
         FROM snaps WHERE complete))"""
 
 COUNTS = """counts AS (
-  SELECT *, CASE WHEN complete THEN json_array_length(content) ELSE 0 END AS reports FROM snaps)"""
+  SELECT *, CAST(CASE WHEN complete THEN json_array_length(content) ELSE 0 END AS BIGINT) AS reports
+  FROM snaps)"""
 
 
 def _with(*ctes: str) -> str:
@@ -56,7 +57,7 @@ def _with(*ctes: str) -> str:
 
 SNAPSHOT_CATALOG_SQL = f"""SELECT path, nullif(regexp_extract(path, '/([^/]+)/[^/]*$', 1), '') AS feed,
        t IS NOT NULL AS is_snapshot, t AS snapshot_time, strftime(t, '%Y%m%dT%H%M%SZ') AS stamp,
-       modification_time, length
+       timezone('UTC', modification_time) AS modification_time, length
 FROM (SELECT *, try_strptime(nullif(regexp_extract(path, {_SNAP_RE}, 2), ''), '%Y%m%dT%H%M%SZ') AS t
       FROM snapshot_files)"""
 
@@ -92,11 +93,12 @@ FROM (SELECT feed, snapshot_time, lag(snapshot_time) OVER (PARTITION BY feed ORD
       FROM (SELECT DISTINCT feed, snapshot_time FROM snaps))
 WHERE prev IS NOT NULL AND epoch(snapshot_time) - epoch(prev) > 45"""
 
-FETCHED_COUNTS_SQL = """SELECT log_stream, log_time,
+FETCHED_COUNTS_SQL = """SELECT log_stream, timezone('UTC', log_time) AS log_time,
        CAST(regexp_extract(message, '^\\[INFO\\] Vehicles fetched: ([0-9]+)$', 1) AS BIGINT) AS vehicles
 FROM poller_log WHERE regexp_matches(message, '^\\[INFO\\] Vehicles fetched: ([0-9]+)$')"""
 
-POLL_ERROR_COUNTS_SQL = """SELECT log_stream, to_timestamp(floor(epoch(log_time) / 3600) * 3600) AS hour,
+POLL_ERROR_COUNTS_SQL = """SELECT log_stream,
+       make_timestamp(CAST(floor(epoch(log_time) / 3600) * 3600 AS BIGINT) * 1000000) AS hour,
        split_part(message, ':', 1) AS kind, count(*) AS lines
 FROM poller_log
 WHERE log_group = '/transit/poller' AND NOT starts_with(message, '[INFO]')
@@ -145,9 +147,9 @@ FROM k"""
 STREAM_POSITIONS_SQL = _with(SNAPS, REPORTS) + f"SELECT feed, snapshot_time, {FLAT_NAMES}, event_time FROM reports"
 
 STREAM_HEARTBEAT_SQL = _with(SNAPS, COUNTS) + """SELECT feed,
-       to_timestamp(floor(epoch(snapshot_time) / 30) * 30) AS window_start,
-       to_timestamp(floor(epoch(snapshot_time) / 30) * 30 + 30) AS window_end,
-       count(*) AS snapshots, sum(reports) AS reports
+       make_timestamp(CAST(floor(epoch(snapshot_time) / 30) * 30 AS BIGINT) * 1000000) AS window_start,
+       make_timestamp(CAST(floor(epoch(snapshot_time) / 30) * 30 + 30 AS BIGINT) * 1000000) AS window_end,
+       count(*) AS snapshots, CAST(sum(reports) AS BIGINT) AS reports
 FROM counts GROUP BY ALL"""
 
 STREAM_NETWORK_STATUS_SQL = _with(SNAPS, REPORTS) + f""", latest AS (
