@@ -65,6 +65,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root and not sc.getCheckpointDir():
+        # Named in the session only: DataFrame.checkpoint() reads the context's setting.
+        sc.setCheckpointDir(root)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
