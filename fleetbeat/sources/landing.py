@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetbeat import schemas
 from fleetbeat.functions.json import snapshot_json
+from fleetbeat.functions.paths import snapshot_feed, snapshot_time
 from fleetbeat.functions.times import snapshot_stamp
+from fleetbeat.operators.flatten import flatten_reports
 
 
 def read_landing_folder(spark: SparkSession, folder: str, path_glob: str | None = None) -> DataFrame:
@@ -47,3 +50,22 @@ def write_snapshots(reports: DataFrame, root: str, feed: str = "feed", poll_time
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed", "snapshot").text(root))
     return root
+
+
+def read_snapshot_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Snapshot files (a file, a folder or a glob) read with Spark's JSON reader: one
+    row per array element, with one explicit schema (no inference, so a field absent
+    from every report is a NULL column and an empty poll is simply no rows).
+
+    Output: ``feed, snapshot_time, path``, the ten flat names and ``event_time``.
+    Malformed files (cut off mid-array) are dropped whole rather than becoming an
+    all-NULL report. The strict reading - only complete JSON arrays count - is
+    :func:`read_landing_folder` followed by the landing operators.
+    """
+    raw = (spark.read.schema(schemas.REPORT)
+           .option("multiLine", "true").option("mode", "DROPMALFORMED")
+           .option("recursiveFileLookup", "true").json(path)
+           .withColumn("path", F.col("_metadata.file_path")))
+    snaps = raw.withColumn("feed", snapshot_feed("path")).withColumn("snapshot_time", snapshot_time("path"))
+    return flatten_reports(snaps.where(F.col("snapshot_time").isNotNull()),
+                           keep=["feed", "snapshot_time", "path"])

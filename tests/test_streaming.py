@@ -104,3 +104,15 @@ def test_status_stream_one_row_per_reporting_snapshot(spark, folder, tmp_dir):
     # V2's fix is 100 s older than its poll: stale; it is also stopped.
     assert (first.total_buses, first.pct_stopped, first.pct_stale, first.passenger_risk) == (2, 50.0, 50.0, "HIGH")
     assert landing.snapshots(_batch_files(spark, folder)).count() == 3
+
+
+def test_json_reader_matches_strict_landing_read(spark, folder):
+    from fleetbeat.sources.landing import read_landing_folder, read_snapshot_reports
+
+    _land(folder, 60, [], 61)                   # an empty poll
+    _land(folder, 90, [], 92, raw="[{\"trip\":")  # cut off mid-array
+    cols = ["feed", "snapshot_time", "vehicle_id", "route_id", "speed", "event_time"]
+    via_json = read_snapshot_reports(spark, folder)
+    strict = queries.positions(read_landing_folder(spark, folder))
+    assert _rows(via_json, cols) == _rows(strict, cols)
+    assert via_json.count() == 3
