@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the feed-health jobs in :mod:`fleetbeat.plans.health`."""
 
 from fleetbeat.plans.landing_sql import SNAPS
-from fleetbeat.plans.reports_sql import flat_cte
+from fleetbeat.plans.reports_sql import flat_cte, latest_cte
 
 _POLL = ("try_strptime(regexp_extract(source_file, '/[^/]+/vehicle_positions_([0-9]{8}T[0-9]{6}Z)\\.json$', 1), "
          "'%Y%m%dT%H%M%SZ') AS poll_time, nullif(regexp_extract(source_file, '/([^/]+)/[^/]*$', 1), '') AS feed, ")
@@ -28,3 +28,20 @@ SELECT feed, make_timestamp(CAST(floor(epoch(snapshot_time) / 3600) * 3600 AS BI
        max(d) AS max_delay_seconds
 FROM (SELECT *, (epoch_us(modification_time) - epoch_us(snapshot_time)) / 1e6 AS d FROM snaps)
 GROUP BY ALL"""
+
+VEHICLE_DWELL_SQL = f"""WITH {flat_cte()}, {latest_cte()},
+stopped_now AS (
+  SELECT * FROM latest WHERE vehicle_id IS NOT NULL AND speed = 0 AND last_update IS NOT NULL),
+last_moving AS (
+  SELECT vehicle_id, max(event_time) AS last_moving FROM flat
+  WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL AND speed <> 0 AND NOT isnan(speed)
+  GROUP BY vehicle_id),
+since AS (
+  SELECT f.vehicle_id, min(f.event_time) AS stopped_since
+  FROM flat f LEFT JOIN last_moving m USING (vehicle_id)
+  WHERE f.vehicle_id IS NOT NULL AND f.event_time IS NOT NULL AND f.speed = 0
+    AND (m.last_moving IS NULL OR f.event_time > m.last_moving)
+  GROUP BY f.vehicle_id)
+SELECT s.vehicle_id, s.route_id, s.trip_id, s.last_update, since.stopped_since,
+       (epoch_us(s.last_update) - epoch_us(since.stopped_since)) / 1e6 AS dwell_seconds
+FROM stopped_now s JOIN since USING (vehicle_id)"""
