@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetbeat.functions.json import is_complete_array, snapshot_reports
 from fleetbeat.functions.paths import folder_name, snapshot_feed, snapshot_time
-from fleetbeat.functions.times import snapshot_stamp
+from fleetbeat.functions.times import event_time, snapshot_stamp
 from fleetbeat.operators.flatten import flat_columns
-from fleetbeat.functions.times import event_time
 from fleetbeat.operators.ordering import max_before
 
 HOUR_MICROS = 3_600 * 1_000_000

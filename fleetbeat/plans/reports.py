@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetbeat.functions.json import report_json
+from fleetbeat.functions.paths import folder_name, snapshot_time
+from fleetbeat.functions.times import event_time
 from fleetbeat.operators import fleet, latest, metrics, rankings
 from fleetbeat.operators.flatten import flatten_reports, quarantine_counts, validate_reports
 from fleetbeat.params import DEFAULT, Thresholds
-from fleetbeat.session import report_clock
+from fleetbeat.session import report_clock, scratch_path
 from fleetbeat.sources.tables import vehicle_reports
 
 # ---------------------------------------------------------------------------
@@ -60,7 +63,6 @@ def flattened_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """``source_file, timestamp, event_time`` for every report: the fix time text and its
     parsed timestamp (NULL for anything that is not a whole epoch second in range)."""
-    from fleetbeat.functions.times import event_time
     reports = vehicle_reports(spark, data_dir)
     return reports.select("source_file", "timestamp", event_time("timestamp").alias("event_time"))
 
@@ -183,7 +185,7 @@ def status_summary(spark: SparkSession, data_dir: str, as_of=None, thresholds: T
 
 
 def feed_of_source(source_file="source_file"):
-    from fleetbeat.functions.paths import folder_name
+    """The depot feed of a report: the folder holding its source file."""
     return folder_name(source_file)
 
 
@@ -201,7 +203,6 @@ def network_status_per_snapshot(spark: SparkSession, data_dir: str,
                                 thresholds: Thresholds = DEFAULT) -> DataFrame:
     """The KPI row as it stood at every poll: each source file's reports alone, with
     ages measured from that file's poll time."""
-    from fleetbeat.functions.paths import snapshot_time
     flat = flat_reports(spark, data_dir)
     g = ["source_file"]
     located = fleet.located_vehicles(latest.vehicle_latest(flat, g), g)
@@ -302,7 +303,6 @@ def quarantine_invalid_reports(spark: SparkSession, data_dir: str, out_root: str
     destination, so ``<out_root>/table=clean`` and ``<out_root>/table=quarantine`` are
     two Parquet tables from a single scan (clean rows carry an empty ``violations``).
     """
-    from fleetbeat.session import scratch_path
     root = out_root or scratch_path(spark, "quarantine")
     validated = validated_reports(spark, data_dir)
     table = F.when(F.size("violations") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -327,7 +327,6 @@ def report_json_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report serialised back to the feed's JSON text (``source_file, report``):
     snake_case names, unset fields omitted, the fix time as a string. Parsing ``report``
     with :data:`fleetbeat.schemas.REPORT` gives back the original nested report."""
-    from fleetbeat.functions.json import report_json
     reports = vehicle_reports(spark, data_dir)
     nested = F.struct("trip", "vehicle", "position", "timestamp")
     return reports.select("source_file", report_json(nested).alias("report"))
