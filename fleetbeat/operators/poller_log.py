@@ -104,8 +104,8 @@ def fetched_vs_landed(log: DataFrame, heartbeat: DataFrame) -> DataFrame:
     folder. ``status``: ``match``, ``count_mismatch``, ``not_uploaded`` (the poll was
     fetched and saved but no upload line follows), ``not_landed`` (uploaded, but the
     file is missing) or ``not_logged`` (a landed file with no poll line).
-    Columns: ``log_stream, feed, snapshot_time, path, log_time, fetched, landed_reports,
-    complete, status``.
+    Columns: ``log_stream, feed, file_name, snapshot_time, path, log_time, fetched,
+    landed_reports, complete, status`` (``path`` is NULL for a poll that never uploaded).
     """
     polls = poll_records(log)
     feeds = stream_feeds(log)
@@ -126,6 +126,7 @@ def fetched_vs_landed(log: DataFrame, heartbeat: DataFrame) -> DataFrame:
     return joined.select(
         "log_stream",
         F.coalesce("feed", "landed_feed").alias("feed"),
+        F.coalesce("file_name", F.regexp_extract("landed_path", r"([^/]+)$", 1)).alias("file_name"),
         F.coalesce("snapshot_time", "landed_time").alias("snapshot_time"),
         F.coalesce("landed_path", "uploaded_path").alias("path"),
         "log_time",
