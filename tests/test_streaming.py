@@ -116,3 +116,19 @@ def test_json_reader_matches_strict_landing_read(spark, folder):
     strict = queries.positions(read_landing_folder(spark, folder))
     assert _rows(via_json, cols) == _rows(strict, cols)
     assert via_json.count() == 3
+
+
+def test_status_and_heartbeat_streams_restart_without_loss_or_repeats(spark, folder, tmp_dir):
+    status_sink, status_ckpt = os.path.join(tmp_dir, "status"), os.path.join(tmp_dir, "status-ckpt")
+    beat_log, beat_ckpt = os.path.join(tmp_dir, "beat"), os.path.join(tmp_dir, "beat-ckpt")
+    jobs.run_network_status(landing_folder_stream(spark, folder, max_files_per_trigger=1), status_sink, status_ckpt)
+    jobs.run_heartbeat(landing_folder_stream(spark, folder, max_files_per_trigger=1), beat_log, beat_ckpt)
+    _land(folder, 60, [_report("V3", "R2", 5.0, BASE + 55)], 62)
+    _land(folder, 61, [_report("V4", "R2", 0.0, BASE + 50)], 300)   # lands late, same window as 60
+    status = jobs.run_network_status(landing_folder_stream(spark, folder, max_files_per_trigger=1),
+                                     status_sink, status_ckpt)
+    beat = jobs.run_heartbeat(landing_folder_stream(spark, folder, max_files_per_trigger=1), beat_log, beat_ckpt)
+    times = sorted(_epoch(r.snapshot_time) - BASE for r in status.collect())
+    assert times == [0, 30, 60, 61]
+    windows = {_epoch(r.window_start) - BASE: (r.snapshots, r.reports) for r in beat.collect()}
+    assert windows == {0: (1, 2), 30: (1, 1), 60: (2, 2)}
