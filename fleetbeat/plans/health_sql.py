@@ -45,3 +45,24 @@ since AS (
 SELECT s.vehicle_id, s.route_id, s.trip_id, s.last_update, since.stopped_since,
        (epoch_us(s.last_update) - epoch_us(since.stopped_since)) / 1e6 AS dwell_seconds
 FROM stopped_now s JOIN since USING (vehicle_id)"""
+
+POSITION_JUMPS_SQL = f"""WITH {flat_cte()},
+fixes AS (
+  SELECT DISTINCT vehicle_id, event_time, latitude, longitude FROM flat
+  WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+prev AS (
+  SELECT *, max({{'t': event_time, 'lat': latitude, 'lon': longitude}}) OVER (
+           PARTITION BY vehicle_id ORDER BY epoch_us(event_time)
+           RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+  FROM fixes),
+d AS (
+  SELECT vehicle_id, event_time, latitude, longitude, p.t AS prev_time, p.lat AS prev_latitude,
+         p.lon AS prev_longitude,
+         2 * 6371008.8 * asin(sqrt(pow(sin((radians(latitude) - radians(p.lat)) / 2), 2)
+           + cos(radians(p.lat)) * cos(radians(latitude))
+             * pow(sin((radians(longitude) - radians(p.lon)) / 2), 2))) AS distance_m,
+         (epoch_us(event_time) - epoch_us(p.t)) / 1e6 AS secs
+  FROM prev WHERE p IS NOT NULL)
+SELECT vehicle_id, event_time, latitude, longitude, prev_time, prev_latitude, prev_longitude, distance_m,
+       distance_m / secs * 3.6 AS implied_kmh
+FROM d WHERE distance_m > 1000 AND distance_m / secs * 3.6 > 150"""
