@@ -1,0 +1 @@
+"""Readers and writers: report tables, landed snapshots, protobuf payloads, published outputs."""
