@@ -132,3 +132,14 @@ def test_status_and_heartbeat_streams_restart_without_loss_or_repeats(spark, fol
     assert times == [0, 30, 60, 61]
     windows = {_epoch(r.window_start) - BASE: (r.snapshots, r.reports) for r in beat.collect()}
     assert windows == {0: (1, 2), 30: (1, 1), 60: (2, 2)}
+
+
+def test_refresh_stream_with_only_empty_polls_publishes_nothing(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "landing")
+    _land(root, 0, [], 1)
+    tables = jobs.run_refresh(landing_folder_stream(spark, root), os.path.join(tmp_dir, "out"),
+                              os.path.join(tmp_dir, "ckpt"))
+    assert set(tables) == {"vehicle_latest", "route_metrics", "trip_metrics"}
+    assert all(df.count() == 0 for df in tables.values())
+    assert tables["trip_metrics"].columns[:4] == ["trip_id", "route_id", "start_time", "start_date"]
+    assert not os.path.exists(os.path.join(tmp_dir, "out", "parquet"))
