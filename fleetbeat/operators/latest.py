@@ -1,45 +1,39 @@
 """Newest report per vehicle.
 
-Written as one aggregate rather than ``row_number()`` over a window: the minimum of a
-sort-key struct is associative, so every map task first reduces its rows to one per
-vehicle (partial aggregation) and only those survivors are shuffled. A hot key - all
-reports without a vehicle id form one group - therefore never lands whole on one task.
+Written as ``row_number() = 1`` over a window partitioned by vehicle. Spark plans it
+with a group limit on both sides of the shuffle: every map task first keeps only its
+newest row per vehicle, so only those survivors are shuffled, and a hot key - all
+reports without a vehicle id form one group - never lands whole on one task. (The
+plan test in the test suite checks that the limit stays below the shuffle.)
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbeat import schemas
 
 
-def _asc_nulls_last(c: str) -> list[Column]:
-    # Struct comparison puts NULL first; a leading is-null flag moves it last.
-    return [F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(c)]
-
-
 def newest_per_key(flat: DataFrame, keys: Sequence[str] = ("vehicle_id",), time_col: str = "event_time",
                    tie_columns: Sequence[str] = schemas.FLAT_COLUMNS,
                    carry: Sequence[str] = ()) -> DataFrame:
     """One row per ``keys`` (NULL is its own group): the row with the greatest ``time_col``
-    (NULL times last); ties go to the smallest ``tie_columns`` in order, NULLs last.
+    (NULL times last); ties go to the smallest ``tie_columns`` in order, NULLs last
+    (NaN sorts above every number).
 
     Returns ``keys``, ``tie_columns`` (plus ``carry``) and ``time_col``.
     """
     keys = list(keys)
-    order = [F.col(time_col).isNull().alias("_n_t"), (-F.unix_micros(time_col)).alias("_neg_t")]
-    for c in tie_columns:
-        order.extend(_asc_nulls_last(c) if c not in keys else [])
-    rest = [F.col(c) for c in carry if c not in tie_columns and c not in keys]
-    best = F.min(F.struct(*order, *rest, F.col(time_col).alias("_t"))).alias("_best")
-    out = flat.groupBy(*keys).agg(best)
-    cols = [F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in list(tie_columns)]
-    cols += [F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in carry if c not in tie_columns]
-    extra_keys = [F.col(k) for k in keys if k not in tie_columns]
-    return out.select(*extra_keys, *cols, F.col("_best._t").alias(time_col))
+    rest = [c for c in carry if c not in tie_columns and c not in keys]
+    order = ([F.col(time_col).desc_nulls_last()]
+             + [F.col(c).asc_nulls_last() for c in list(tie_columns) + rest if c not in keys])
+    newest_first = Window.partitionBy(*keys).orderBy(*order)
+    ranked = flat.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1)
+    extra_keys = [k for k in keys if k not in tie_columns]
+    return ranked.select(*extra_keys, *tie_columns, *rest, time_col)
 
 
 def vehicle_latest(flat: DataFrame, group: Sequence[str] = ()) -> DataFrame:

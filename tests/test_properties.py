@@ -61,3 +61,13 @@ def test_no_python_evaluation_in_plans(spark, data_root, job):
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas",
                    "PythonUDF"):
         assert marker not in plan, marker
+
+
+def test_newest_report_is_limited_before_the_shuffle(flat):
+    """Each map task keeps one row per vehicle before rows move between tasks."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        latest.vehicle_latest(flat).explain()
+    lines = [ln for ln in buf.getvalue().splitlines() if "WindowGroupLimit" in ln or "Exchange" in ln]
+    exchange = next(i for i, ln in enumerate(lines) if "Exchange hashpartitioning(vehicle_id" in ln)
+    assert any("WindowGroupLimit" in ln for ln in lines[exchange + 1:]), lines
