@@ -18,14 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbeat import schemas
-from fleetbeat.session import checkpoint_root
 
-# Distinct counts at or below this are recomputed exactly by the approximate variants.
-EXACT_BELOW = 200
-# Relative standard deviation asked of the HyperLogLog++ sketch. 0.02 gives 4096
-# registers (about 1.7% error, so 5% is about 3 sigma); 0.01 would quadruple the
-# registers and made the aggregation five times slower.
-APPROX_RSD = 0.02
+# log2 of the nominal entries of the theta sketches behind the approximate variants.
+# A sketch keeps up to 2^14 = 16384 distinct 64-bit hashes exactly, so smaller groups
+# are counted exactly (a hash collision among 16384 values has odds near 1e-11);
+# above that the relative standard error is 1/sqrt(16384), under 0.8%, so a 5% miss
+# is more than six standard errors away.
+THETA_LG_ENTRIES = 14
 
 
 def _speed_aggs() -> list[Column]:
@@ -73,59 +72,39 @@ def trip_metrics(flat: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     ).select(*group, *schemas.TRIP_METRICS_COLUMNS)
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def _sketched_count(c: str, dtype: str) -> Column:
+    """Distinct non-NULL values of ``c`` from one theta sketch per group.
 
+    The sketch skips empty strings, so strings are hashed behind a constant prefix
+    (``''`` stays a value and ``NULL`` stays skipped); timestamps are hashed as epoch
+    microseconds.
+    """
+    if dtype == "string":
+        value = F.concat(F.lit("#"), F.col(c))
+    elif dtype == "timestamp":
+        value = F.unix_micros(c)
+    else:
+        value = F.col(c)
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, THETA_LG_ENTRIES))
 
-def _approx_then_exact(rows: DataFrame, keys: Sequence[str], distinct_cols: dict[str, str],
-                       other_aggs: list[Column]) -> DataFrame:
-    """Group ``rows`` by ``keys``: HyperLogLog++ counts for every group, replaced by exact
-    distinct counts for groups whose sketch says they are small.
 
-    Large groups never pay for an exact distinct; small groups (where a sketch's
-    collisions would show) are exact. Only the rows of small groups are re-read.
-    """
-    approx = rows.groupBy(*keys).agg(
-        *[F.approx_count_distinct(src, APPROX_RSD).alias(out) for out, src in distinct_cols.items()],
-        *other_aggs,
-    )
-    # One row per group: checkpointed so the sketches are built once, not once for the
-    # result and again for choosing the small groups.
-    checkpoint_root(rows.sparkSession)
-    approx = approx.checkpoint(eager=True)
-    small_cond = None
-    for out in distinct_cols:
-        c = F.col(out) <= EXACT_BELOW
-        small_cond = c if small_cond is None else small_cond | c
-    small = approx.where(small_cond).select(*keys)
-    small_rows = rows.join(small, _null_safe_keys(rows, small, keys), "left_semi")
-    exact = small_rows.groupBy(*keys).agg(
-        *[F.count_distinct(src).alias(f"_exact_{out}") for out, src in distinct_cols.items()])
-    joined = approx.join(exact, _null_safe_keys(approx, exact, keys), "left")
-    cols = []
-    for c in approx.columns:
-        if c in distinct_cols:
-            exact_c = exact[f"_exact_{c}"]
-            cols.append(F.when(approx[c] <= EXACT_BELOW, exact_c).otherwise(approx[c]).alias(c))
-        else:
-            cols.append(approx[c])
-    return joined.select(*cols)
+def _sketched_counts(rows: DataFrame, distinct_cols: dict[str, str]) -> list[Column]:
+    types = dict(rows.dtypes)
+    return [_sketched_count(src, types[src]).alias(out) for out, src in distinct_cols.items()]
 
 
 def route_metrics_approx(flat: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """:func:`route_metrics` with sketched distinct counts for very large histories.
 
-    Counts are within a few percent for large groups and exact for small ones; speeds
-    and last update are exact.
+    One aggregation, no ``Expand`` and no second pass: each map task folds its rows
+    into a small theta sketch per route, and reducers merge sketches, so a hot route
+    costs one sketch per task rather than its rows. Counts are exact below 16384
+    distinct values and within about 1% above; speeds and last update are exact.
     """
-    keys = list(group) + ["route_id"]
-    out = _approx_then_exact(
-        flat, keys, {"vehicle_count": "vehicle_id", "trip_count": "trip_id"},
-        _speed_aggs() + [F.max("event_time").alias("last_update")])
+    out = flat.groupBy(*group, "route_id").agg(
+        *_sketched_counts(flat, {"vehicle_count": "vehicle_id", "trip_count": "trip_id"}),
+        *_speed_aggs(),
+        F.max("event_time").alias("last_update"))
     return out.select(*group, *schemas.ROUTE_METRICS_COLUMNS)
 
 
@@ -133,8 +112,8 @@ def trip_metrics_approx(flat: DataFrame, group: Sequence[str] = ()) -> DataFrame
     """:func:`trip_metrics` with sketched vehicle and GPS-point counts (see
     :func:`route_metrics_approx`)."""
     keyed = _trip_keyed(flat, group)
-    keys = list(group) + list(TRIP_KEYS)
-    out = _approx_then_exact(
-        keyed, keys, {"vehicle_count": "vehicle_id", "gps_points": "event_time"},
-        _speed_aggs() + [F.max("event_time").alias("last_update")])
+    out = keyed.groupBy(*group, *TRIP_KEYS).agg(
+        *_sketched_counts(keyed, {"vehicle_count": "vehicle_id", "gps_points": "event_time"}),
+        *_speed_aggs(),
+        F.max("event_time").alias("last_update"))
     return out.select(*group, *schemas.TRIP_METRICS_COLUMNS)
