@@ -35,8 +35,10 @@ def _layouts(df):
     lambda f: rankings.route_list(fleet.located_vehicles(latest.vehicle_latest(f))),
     lambda f: rankings.long_stopped(fleet.with_age(fleet.located_vehicles(latest.vehicle_latest(f)), AS_OF)),
     lambda f: rankings.delay_risk_trips(rankings.trip_view(metrics.trip_metrics(f))),
+    lambda f: metrics.route_metrics_approx(f),
+    lambda f: metrics.trip_metrics_approx(f),
 ], ids=["vehicle_latest", "route_metrics", "trip_metrics", "network_status", "route_list", "long_stopped",
-        "delay_risk_trips"])
+        "delay_risk_trips", "route_metrics_approx", "trip_metrics_approx"])
 def test_results_ignore_order_and_partitioning(flat, build):
     want = spark_rows(build(flat))
     for layout in _layouts(flat):
@@ -48,7 +50,7 @@ JVM_ONLY = [
     reports.network_status_per_snapshot, reports.route_list, reports.long_stopped, reports.validated_reports,
     sweeps.stale_threshold_sweep, landing.read_all_snapshots, landing.late_snapshots, landing.launcher_picks,
     landing.fetched_vs_landed, landing.poll_gaps, refresh.refresh_vehicle_latest, dashboard.serve_dashboard,
-    health.frozen_transponders, health.feed_lateness,
+    health.frozen_transponders, health.feed_lateness, reports.route_metrics_approx, reports.trip_metrics_approx,
 ]
 
 
