@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetbeat.session import checkpoint_root
+
 DAY_MICROS = 86_400 * 1_000_000
 
 
@@ -30,9 +32,11 @@ def ordered_row_number(df: DataFrame, order_by: Sequence[Column | str], name: st
     bounded by the partition count and it is safe to broadcast) supplies the offsets.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)  # names the checkpoint folder if the session has none yet
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Range bounds are sampled anew whenever the split runs, so it runs once and is kept.
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

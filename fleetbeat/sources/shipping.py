@@ -1,40 +1,29 @@
-"""Making the package importable by the Python workers that run its Arrow functions.
-
-Only the protobuf decoder runs Python on executors. When the package is not
-installed on the cluster, it is zipped once per session into the checkpoint root
-(a shared folder) and added with ``addPyFile``.
-"""
+"""Making the package importable by the Python workers that run its Arrow functions."""
 
 from __future__ import annotations
 
 import os
+import tempfile
 import zipfile
 
 from pyspark.sql import SparkSession
 
-from fleetbeat.session import scratch_path
-
 _SHIPPED_CONF = "spark.fleetbeat.shippedPackage"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Add this package to the workers' Python path, once per session."""
-    if spark.conf.get(_SHIPPED_CONF, "") == "true":
-        return
-    pkg_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target = scratch_path(spark, "pyfiles")
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local_target:
-        # A remote checkpoint root: rely on the package being installed on the workers.
-        spark.conf.set(_SHIPPED_CONF, "true")
+    """Add this package to the workers' Python path, once per application. The driver zips
+    it and Spark's own file server hands it out, so no shared folder is needed."""
+    app = spark.sparkContext.applicationId
+    if spark.conf.get(_SHIPPED_CONF, "") == app:
         return
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "fleetbeat.zip")
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = os.path.join(tempfile.mkdtemp(prefix="fleetbeat-package-"), "fleetbeat.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package)))
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_CONF, "true")
+    spark.conf.set(_SHIPPED_CONF, app)
