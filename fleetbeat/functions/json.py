@@ -13,24 +13,30 @@ def _col(c: Column | str) -> Column:
 
 
 def is_complete_array(content: Column | str) -> Column:
-    """Whether the text is one complete JSON array (``[]`` included).
+    """Whether the text is one complete JSON array (``[]`` included) and nothing else.
 
-    ``json_array_length`` is NULL for anything that is not an array, including a
-    file cut off mid-array; the anchors reject a single object and trailing text.
+    ``json_array_length`` is NULL for anything that does not start with an array or is cut
+    off in it, but stops at the array's end. Text after the end shows when the content is
+    put inside another array and inside an object: only a single value leaves the one with
+    one element and the other with one key.
     """
     c = _col(content)
-    shaped = c.rlike(r"^\s*\[") & c.rlike(r"\]\s*$")
-    return F.coalesce(shaped & F.json_array_length(c).isNotNull(), F.lit(False))
+    alone = ((F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
+             & (F.size(F.json_object_keys(F.concat(F.lit('{"content":'), c, F.lit("}")))) == 1))
+    return F.coalesce(F.json_array_length(c).isNotNull() & alone, F.lit(False))
 
 
 def snapshot_reports(content: Column | str) -> Column:
     """The reports of a snapshot as ``array<report>``; an empty array unless complete.
 
     Parsed with one explicit schema; elements that are not objects are dropped, so a
-    broken file never becomes a phantom all-NULL report.
+    broken file never becomes a phantom all-NULL report. The parser gives up on arrays with
+    such elements, so those are taken apart first.
     """
     c = _col(content)
-    parsed = F.from_json(c, schemas.SNAPSHOT, {"mode": "PERMISSIVE"})
+    objects = F.filter(F.from_json(c, "array<variant>"), lambda v: F.schema_of_variant(v).startswith("OBJECT"))
+    parsed = F.coalesce(F.from_json(c, schemas.SNAPSHOT, {"mode": "PERMISSIVE"}),
+                        F.transform(objects, lambda v: F.from_json(v.cast("string"), schemas.REPORT)))
     kept = F.filter(parsed, lambda r: r.isNotNull())
     return F.when(is_complete_array(c), F.coalesce(kept, F.array().cast(schemas.SNAPSHOT))) \
         .otherwise(F.array().cast(schemas.SNAPSHOT))

@@ -15,7 +15,7 @@ from fleetbeat.functions.times import stamp_time
 
 # File name of a snapshot (or, with extension pb, of a raw payload); the stamp is
 # characters 19-34 of the name.
-NAME_REGEX = r"^vehicle_positions_[0-9]{8}T[0-9]{6}Z\.%s$"
+NAME_REGEX = r"^vehicle_positions_[0-9]{8}T[0-9]{6}Z\.%s\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,14 +35,12 @@ def folder_name(path: Column | str) -> Column:
 
 
 def is_snapshot_name(path: Column | str, ext: str = "json") -> Column:
-    """Whether the file name is ``vehicle_positions_<stamp>.<ext>`` inside a feed folder."""
-    p = _col(path)
-    return file_name(p).rlike(NAME_REGEX % ext) & folder_name(p).isNotNull()
+    """Whether the file name is ``vehicle_positions_<stamp>.<ext>``."""
+    return file_name(path).rlike(NAME_REGEX % ext)
 
 
 def snapshot_stamp_text(path: Column | str, ext: str = "json") -> Column:
-    """The stamp text of a snapshot path, NULL when the name is not a snapshot name or
-    the file has no feed folder."""
+    """The stamp text of a snapshot path, NULL when the name is not a snapshot name."""
     return F.when(is_snapshot_name(path, ext), F.substring(file_name(path), 19, 16))
 
 

@@ -11,9 +11,6 @@ from fleetbeat.params import epoch_seconds
 # Largest epoch second that is still a valid timestamp (9999-12-31T23:59:59Z).
 MAX_EPOCH_SECONDS = 253402300799
 
-# Format of the UTC stamp in a snapshot file name, e.g. 20240101T000030Z.
-STAMP_PATTERN = "yyyyMMdd'T'HHmmss'Z'"
-
 
 def epoch_seconds_value(text: Column | str) -> Column:
     """The trimmed text as a whole number of epoch seconds, or NULL.
@@ -22,7 +19,7 @@ def epoch_seconds_value(text: Column | str) -> Column:
     exponents, empty or non-numeric text give NULL and never raise.
     """
     t = F.trim(F.col(text) if isinstance(text, str) else text)
-    n = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    n = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
     return F.when(n.between(F.lit(0), F.lit(MAX_EPOCH_SECONDS)), n)
 
 
@@ -58,11 +55,13 @@ def seconds_since_update(ts: Column | str, as_of) -> Column:
 def snapshot_stamp(ts: Column | str) -> Column:
     """Timestamp to the UTC file-name stamp ``YYYYMMDDTHHMMSSZ``.
 
-    Built from UTC fields so the session time zone does not matter.
+    Built from epoch seconds, so neither the session time zone nor its clock changes matter.
     """
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    utc_wall_clock = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(utc_wall_clock, STAMP_PATTERN)
+    seconds = F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts)
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string")
+    clock = [F.lpad(F.pmod(F.floor(seconds / unit), F.lit(size)).cast("string"), 2, "0")
+             for unit, size in ((3600, 24), (60, 60), (1, 60))]
+    return F.concat(F.replace(day, F.lit("-"), F.lit("")), F.lit("T"), *clock, F.lit("Z"))
 
 
 def stamp_time(stamp: Column | str) -> Column:
@@ -72,7 +71,6 @@ def stamp_time(stamp: Column | str) -> Column:
     return F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmssX"))
 
 
-
 def coerce_utc(df, name: str) -> Column:
     """Column ``name`` of ``df`` as a timestamp read in UTC, whatever it arrives as: a
     timestamp stays as it is, a wall-clock (NTZ) value is taken as UTC, and text (the
@@ -83,7 +81,7 @@ def coerce_utc(df, name: str) -> Column:
     if isinstance(dtype, T.TimestampType):
         return v
     if isinstance(dtype, T.TimestampNTZType):
-        return F.convert_timezone(F.lit("UTC"), F.current_timezone(), v).cast("timestamp")
+        return F.concat(v.cast("string"), F.lit("Z")).cast("timestamp")
     text = F.trim(v.cast("string"))
     has_zone = text.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
     with_zone = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))

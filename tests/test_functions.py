@@ -70,12 +70,28 @@ def test_snapshot_stamp_round_trip_in_any_time_zone(spark):
     assert row.bad is None
 
 
+def test_stamps_and_wall_clock_times_where_clocks_change(spark):
+    from fleetbeat.functions import coerce_utc
+
+    stamps = ["20251102T053000Z", "20251102T063000Z", "20250309T023000Z", "20250309T073000Z", "19691231T235959Z"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(s,) for s in stamps], "s string").select(
+            "s", stamp_time("s").alias("t"), F.to_timestamp_ntz("s", F.lit("yyyyMMdd'T'HHmmss'Z'")).alias("wall"))
+        rows = df.select("s", snapshot_stamp("t").alias("again"),
+                         (F.unix_micros("t") == F.unix_micros(coerce_utc(df, "wall"))).alias("same")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert all(r.again == r.s and r.same for r in rows)
+
+
 @pytest.mark.parametrize("path,is_snap", [
     ("/landing/input/zone-0008/vehicle_positions_20250602T121430Z.json", True),
     ("/landing/input/zone-0008/vehicle_positions_20250602T121430Z.json.tmp", False),
     ("/landing/input/zone-0008/_manifest.txt", False),
     ("/landing/input/zone-0008/vehicle_positions_20251302T121430Z.json", False),
-    ("vehicle_positions_20250602T121430Z.json", False),
+    ("vehicle_positions_20250602T121430Z.json", True),
 ])
 def test_snapshot_names(spark, path, is_snap):
     assert (_one(spark, snapshot_time(F.col("p")), path, "p string") is not None) == is_snap
@@ -133,6 +149,13 @@ def test_speed_band(spark, speed, band):
     ('[{"timestamp": "1"}] trailing', False, 0),
     ("vehicle positions, one JSON array per poll\n", False, 0),
     ('[null, {"timestamp": "1"}]', True, 1),
+    ('[{"timestamp": "1"}][{"timestamp": "2"}]', False, 0),
+    ('[{"timestamp": "1"}] x ]', False, 0),
+    ('[{"timestamp": "1"}]]', False, 0),
+    ('[{"timestamp": "1"}], [2]', False, 0),
+    ('[{"timestamp": "1"}], "more": [2]', False, 0),
+    ('[5, {"timestamp": "1"}]', True, 1),
+    ('["{\\"timestamp\\": \\"1\\"}", [{}], {"timestamp": "2"}]', True, 1),
 ])
 def test_snapshot_content(spark, content, complete, n):
     row = spark.createDataFrame([(content,)], "c string").select(
