@@ -9,7 +9,7 @@ shipped its batch, and a batch is sometimes shipped twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbeat.functions.paths import folder_name
@@ -18,6 +18,8 @@ from fleetbeat.operators.ordering import max_before
 
 POLLER_GROUP = "/transit/poller"
 LAUNCHER_GROUP = "/transit/launcher"
+# The log agent ships lines in batches this far apart.
+SHIPPING_SECONDS = 15
 TRACEBACK_LINE = "Traceback (most recent call last):"
 
 FETCHED_REGEX = r"^\[INFO\] Vehicles fetched: ([0-9]+)$"
@@ -57,35 +59,42 @@ def poll_error_counts(log: DataFrame) -> DataFrame:
             .groupBy("log_stream", "hour", "kind").agg(F.count(F.lit(1)).alias("lines")))
 
 
+def without_repeats(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """``lines`` without those that the agent shipped a second time, in the same batch or
+    the next. Of equal lines in a row of batches every other one is a repeat, as the poller
+    writes a line at most every second batch."""
+    same = Window.partitionBy(*keys).orderBy("log_time")
+    gap = F.unix_seconds("log_time") - F.unix_seconds(F.lag("log_time").over(same))
+    runs = (lines.distinct().withColumn("_first", F.coalesce(gap > SHIPPING_SECONDS, F.lit(True)).cast("int"))
+            .withColumn("_run", F.sum("_first").over(same)))
+    place = F.row_number().over(Window.partitionBy(*keys, "_run").orderBy("log_time"))
+    return runs.withColumn("_place", place).where("_place % 2 = 1").drop("_first", "_run", "_place")
+
+
 def poll_records(log: DataFrame) -> DataFrame:
     """One row per logged poll: ``log_stream, log_time, file_name, snapshot_time,
     uploaded_path, vehicles``.
 
-    A poll is keyed by the file name its "Saved locally" line names; the fetched count
-    and upload line shipped in the same batch belong to it. A batch shipped twice
-    yields the same poll twice, so polls keep their first shipment.
+    A poll is known by the file its "Saved locally" line names and keeps that line's first
+    shipment. ``vehicles`` is the count shipped with it; NULL if there is none, or if
+    several polls went out in one batch with different counts.
     """
-    poller = log.where(F.col("log_group") == POLLER_GROUP)
-    lines = poller.select(
+    lines = log.where(F.col("log_group") == POLLER_GROUP).select(
         "log_stream", "log_time",
         _extract(FETCHED_REGEX).try_cast("bigint").alias("vehicles"),
         _extract(SAVED_REGEX).alias("file_name"),
         _extract(UPLOADED_REGEX).alias("uploaded_path"))
-    batches = lines.groupBy("log_stream", "log_time").agg(
-        F.count("file_name").alias("polls"),
-        F.max("file_name").alias("file_name"),
-        F.max("vehicles").alias("vehicles"),
-        F.count("vehicles").alias("fetch_lines"),
-        F.max("uploaded_path").alias("uploaded_path"))
-    single = batches.where((F.col("polls") == 1))
-    firsts = single.groupBy("log_stream", "file_name").agg(
-        F.min(F.struct("log_time", "vehicles", "fetch_lines", "uploaded_path")).alias("p"))
+    saved = lines.where("file_name is not null").groupBy("log_stream", "file_name").agg(F.min("log_time").alias("log_time"))
+    uploads = (lines.where("uploaded_path is not null")
+               .groupBy("log_stream", F.regexp_extract("uploaded_path", r"([^/]+)$", 1).alias("file_name"))
+               .agg(F.min("uploaded_path").alias("uploaded_path")))
+    fetched = without_repeats(lines.where("vehicles is not null").select("log_stream", "log_time", "vehicles"),
+                              ["log_stream", "vehicles"])
+    counts = fetched.groupBy("log_stream", "log_time").agg(F.min("vehicles").alias("least"), F.max("vehicles").alias("most"))
     stamp = F.regexp_extract("file_name", STAMP_IN_NAME_REGEX, 1)
-    return firsts.select(
-        "log_stream", F.col("p.log_time").alias("log_time"), "file_name",
-        stamp_time(F.when(stamp != "", stamp)).alias("snapshot_time"),
-        F.col("p.uploaded_path").alias("uploaded_path"),
-        F.when(F.col("p.fetch_lines") == 1, F.col("p.vehicles")).alias("vehicles"))
+    return (saved.join(uploads, ["log_stream", "file_name"], "left").join(counts, ["log_stream", "log_time"], "left")
+            .select("log_stream", "log_time", "file_name", stamp_time(F.when(stamp != "", stamp)).alias("snapshot_time"),
+                    "uploaded_path", F.when(F.col("least") == F.col("most"), F.col("least")).alias("vehicles")))
 
 
 def stream_feeds(log: DataFrame) -> DataFrame:
@@ -103,7 +112,8 @@ def fetched_vs_landed(log: DataFrame, heartbeat: DataFrame) -> DataFrame:
     ``heartbeat`` is :func:`fleetbeat.operators.landing.feed_heartbeat` of the landing
     folder. ``status``: ``match``, ``count_mismatch``, ``not_uploaded`` (the poll was
     fetched and saved but no upload line follows), ``not_landed`` (uploaded, but the
-    file is missing) or ``not_logged`` (a landed file with no poll line).
+    file is missing), ``ambiguous`` (the log doesn't tell which count is the poll's) or
+    ``not_logged`` (a landed file with no poll line).
     Columns: ``log_stream, feed, file_name, snapshot_time, path, log_time, fetched,
     landed_reports, complete, status`` (``path`` is NULL for a poll that never uploaded).
     """
@@ -121,6 +131,7 @@ def fetched_vs_landed(log: DataFrame, heartbeat: DataFrame) -> DataFrame:
     status = (F.when(F.col("log_stream").isNull(), F.lit("not_logged"))
               .when(F.col("uploaded_path").isNull(), F.lit("not_uploaded"))
               .when(F.col("landed_path").isNull(), F.lit("not_landed"))
+              .when(F.col("vehicles").isNull(), F.lit("ambiguous"))
               .when(F.col("vehicles") == F.col("reports"), F.lit("match"))
               .otherwise(F.lit("count_mismatch")))
     return joined.select(
@@ -137,42 +148,38 @@ def fetched_vs_landed(log: DataFrame, heartbeat: DataFrame) -> DataFrame:
 
 
 def launcher_picks(log: DataFrame, snaps: DataFrame) -> DataFrame:
-    """For every job submission (``Latest GTFS file: <file>``), the newest snapshot of the
-    host's feed that had landed by then, and whether the launcher picked it.
-
-    An as-of lookup written as a running maximum over one timeline per feed: landing
-    events (at their modification time) carry ``(snapshot_time, path)``, launcher
-    lines look up the greatest one at or before their own time.
-    Columns: ``log_stream, log_time, feed, picked_file, picked_time, newest_path,
-    newest_time, picked_newest, behind_seconds``.
+    """For every job submission (``Latest GTFS file: <file>``), whether it picked the newest
+    snapshot that had landed.
+
+    A line is shipped up to 15 seconds after the pick, so the newest snapshot is looked up
+    at both ends of that time. ``verdict``: ``newest`` (the picked file is the newest at both
+    ends), ``behind`` (it is older than the newest even at the earlier end) or
+    ``undecidable`` (a poll landed in between, or the host's feed is unknown).
+    Columns: ``log_stream, log_time, feed, picked_file, picked_time, newest_before,
+    newest_time, verdict, behind_seconds`` (how far the pick is behind ``newest_before``).
+
+    The lookups are running maxima over one timeline per feed: landings carry their poll
+    time, picks look up the greatest one so far.
     """
-    feeds = stream_feeds(log)
-    picks = (log.where(F.col("log_group") == LAUNCHER_GROUP)
+    lines = (log.where(F.col("log_group") == LAUNCHER_GROUP)
              .select("log_stream", "log_time", _extract(PICKED_REGEX).alias("picked_file"))
-             .where(F.col("picked_file").isNotNull())
-             .join(feeds, "log_stream"))
-    events = picks.select(
-        "feed", "log_stream", "log_time", "picked_file",
-        F.unix_micros("log_time").alias("at"), F.lit(False).alias("is_landing"),
-        F.lit(None).cast("struct<snapshot_time:timestamp,path:string>").alias("landed"))
-    landings = snaps.select(
-        "feed", F.lit(None).cast("string").alias("log_stream"), F.lit(None).cast("timestamp").alias("log_time"),
-        F.lit(None).cast("string").alias("picked_file"),
-        F.unix_micros("modification_time").alias("at"), F.lit(True).alias("is_landing"),
-        F.struct("snapshot_time", "path").alias("landed"))
-    timeline = events.unionByName(landings)
-    looked = max_before(timeline, ["feed"], "at", "landed", "newest", inclusive=True,
-                        counts=F.col("is_landing"))
-    out = looked.where(~F.col("is_landing"))
-    picked_stamp = F.regexp_extract("picked_file", STAMP_IN_NAME_REGEX, 1)
-    picked_time = stamp_time(F.when(picked_stamp != "", picked_stamp))
-    newest_time = F.col("newest.snapshot_time")
-    return out.select(
-        "log_stream", "log_time", "feed", "picked_file",
-        picked_time.alias("picked_time"),
-        F.col("newest.path").alias("newest_path"),
-        newest_time.alias("newest_time"),
-        F.coalesce(F.regexp_extract("newest.path", r"([^/]+)$", 1) == F.col("picked_file"),
-                   F.lit(False)).alias("picked_newest"),
-        (F.unix_seconds(newest_time) - F.unix_seconds(picked_time)).alias("behind_seconds"))
-
+             .where(F.col("picked_file").isNotNull()))
+    picks = without_repeats(lines, ["log_stream", "picked_file"]).join(stream_feeds(log), "log_stream", "left")
+    ends = picks.select("*", F.explode(F.array(F.lit(0), F.lit(SHIPPING_SECONDS))).alias("earlier"))
+    events = ends.withColumn("at", F.unix_micros("log_time") - F.col("earlier") * 1_000_000).withColumn(
+        "landed", F.lit(None).cast("timestamp"))
+    landings = snaps.select("feed", F.unix_micros("modification_time").alias("at"), F.col("snapshot_time").alias("landed"))
+    looked = max_before(events.unionByName(landings, allowMissingColumns=True), ["feed"], "at", "landed", "newest",
+                        inclusive=True, counts=F.col("landed").isNotNull())
+    at = lambda seconds: F.max(F.when(F.col("earlier") == seconds, F.col("newest")))
+    both = (looked.where("earlier is not null").groupBy("log_stream", "log_time", "feed", "picked_file")
+            .agg(at(SHIPPING_SECONDS).alias("newest_before"), at(0).alias("newest_time")))
+    stamp = F.regexp_extract("picked_file", STAMP_IN_NAME_REGEX, 1)
+    picked, before, after = stamp_time(F.when(stamp != "", stamp)), F.col("newest_before"), F.col("newest_time")
+    verdict = (F.when(picked < before, "behind").when((picked == before) & (picked == after), "newest")
+               .otherwise("undecidable"))
+    return both.select("log_stream", "log_time", "feed", "picked_file", picked.alias("picked_time"), "newest_before",
+                       "newest_time", verdict.alias("verdict"),
+                       F.when(picked.isNotNull() & before.isNotNull(),
+                              F.greatest(F.unix_seconds(before) - F.unix_seconds(picked), F.lit(0)))
+                       .alias("behind_seconds"))

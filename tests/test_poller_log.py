@@ -73,15 +73,34 @@ def test_fetched_vs_landed_statuses(log_and_files):
     }
 
 
-def test_launcher_picks_against_brute_force(log_and_files):
+def _log(spark, lines):
+    return spark.createDataFrame(lines, "log_time timestamp, log_group string, log_stream string, message string")
+
+
+def test_lines_shipped_twice_and_polls_shipped_together(spark):
+    twice = _poll(0, 0, 107)                                       # "Saved" twice in one batch
+    twice.append(twice[1])
+    late = [(t + dt.timedelta(seconds=15), g, h, m) for t, g, h, m in _poll(1, 0, 109)]
+    together = late + [(late[0][0], *line[1:]) for line in _poll(1, 30, 112)]  # two polls in one batch
+    repeated = _poll(3, 0, 5) + [(_t(3, 28), "/transit/poller", HOST, "[INFO] Vehicles fetched: 5")] + _poll(3, 30, 5)
+    files = [(f"{FEED_DIR}/{_name(m, s)}", _t(m, s + 1), _content(n))
+             for m, s, n in ((0, 0, 107), (1, 0, 109), (1, 30, 112), (3, 0, 5), (3, 30, 5))]
+    snaps = landing.snapshots(spark.createDataFrame(
+        [(p, m, len(c), c) for p, m, c in files], "path string, modification_time timestamp, length bigint, content string"))
+    rows = poller_log.fetched_vs_landed(_log(spark, twice + together + repeated), landing.feed_heartbeat(snaps)).collect()
+    assert {r.file_name: (r.fetched, r.status) for r in rows} == {
+        _name(0, 0): (107, "match"), _name(1, 0): (None, "ambiguous"), _name(1, 30): (None, "ambiguous"),
+        _name(3, 0): (5, "match"), _name(3, 30): (5, "match")}
+
+
+def test_launcher_picks_are_judged_over_the_shipping_delay(spark, log_and_files):
     log, snaps = log_and_files
-    rows = sorted(poller_log.launcher_picks(log, snaps).collect(), key=lambda r: r.log_time)
-    landed = [(r.modification_time, r.snapshot_time, r.path) for r in snaps.collect()]
-    assert len(rows) == 2
-    for r in rows:
-        seen = [(st, p) for mt, st, p in landed if mt <= r.log_time]
-        want_time, want_path = max(seen)
-        assert (r.newest_time, r.newest_path) == (want_time, want_path)
-        assert r.picked_newest == want_path.endswith(r.picked_file)
-    assert [r.picked_newest for r in rows] == [True, False]   # the 12:02 poll landed at 12:03:00
-    assert rows[1].behind_seconds == 90
+    pick = lambda m, s, file, host=HOST: (_t(m, s), "/transit/launcher", host, f"Latest GTFS file: {file}")
+    more = [pick(3, 0, _name(0, 30)), pick(3, 0, _name(0, 30)), pick(5, 0, _name(2, 0)), pick(5, 15, _name(2, 0)),
+            pick(5, 0, _name(2, 0), "i-new")]
+    rows = poller_log.launcher_picks(log.unionByName(_log(spark, more)), snaps).collect()
+    got = {(r.log_stream, r.log_time.minute, r.log_time.second): (r.verdict, r.behind_seconds) for r in rows}
+    assert len(rows) == len(got)                                  # repeated lines are one pick
+    assert got == {(HOST, 2, 16): ("newest", 0),
+                   (HOST, 3, 0): ("undecidable", 0),               # the 12:02 poll landed at 12:03:00
+                   (HOST, 3, 16): ("behind", 90), (HOST, 5, 0): ("newest", 0), ("i-new", 5, 0): ("undecidable", None)}
