@@ -3,7 +3,8 @@
 * :func:`positions` - every report of every landed snapshot as a flat row (stateless,
   append to a Parquet file sink: exactly once across restarts).
 * :func:`heartbeat_windows` - reports fetched per feed in 30-second windows of poll
-  time; a watermark on poll time bounds the state.
+  time, counted per micro-batch and added up on read, so a late file always counts and
+  the query keeps no state.
 * :func:`network_status_batches` - the KPI row of every snapshot from its own reports,
   with the poll time as the clock; computed per micro-batch in ``foreachBatch``
   because exact distinct counts and top-1-per-vehicle are batch operators.
@@ -21,8 +22,6 @@ from fleetbeat.params import DEFAULT, Thresholds
 from fleetbeat.streaming.state import exists
 
 HEARTBEAT_WINDOW = "30 seconds"
-# How late (in poll time) a file may land and still count in its window.
-DEFAULT_LATE_TOLERANCE = "2 hours"
 
 POSITION_COLUMNS = ["feed", "snapshot_time", *schemas.FLAT_COLUMNS, "event_time"]
 
@@ -36,25 +35,21 @@ def positions(files: DataFrame) -> DataFrame:
     return rows.select(*POSITION_COLUMNS)
 
 
-def heartbeat_windows(files: DataFrame, late_tolerance: str = DEFAULT_LATE_TOLERANCE) -> DataFrame:
+def heartbeat_windows(files: DataFrame) -> DataFrame:
     """Snapshots and reports per feed and 30-second window of poll time (epoch-aligned).
     Empty, cut-off and ``[]`` files count as snapshots with 0 reports."""
     snaps = landing.with_reports(landing.snapshots(files))
     counted = snaps.select("feed", "snapshot_time", F.size("reports").cast("bigint").alias("reports"))
-    win = (counted.withWatermark("snapshot_time", late_tolerance)
-           .groupBy("feed", F.window("snapshot_time", HEARTBEAT_WINDOW))
+    win = (counted.groupBy("feed", F.window("snapshot_time", HEARTBEAT_WINDOW))
            .agg(F.count(F.lit(1)).alias("snapshots"), F.sum("reports").alias("reports")))
     return win.select("feed", F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "snapshots", "reports")
 
 
-def latest_heartbeat(changes: DataFrame) -> DataFrame:
-    """Collapse the heartbeat change log (update-mode rows tagged with ``batch_id``) to
-    the newest value of every (feed, window)."""
-    best = changes.groupBy("feed", "window_start").agg(
-        F.max(F.struct("batch_id", "window_end", "snapshots", "reports")).alias("b"))
-    return best.select("feed", "window_start", F.col("b.window_end").alias("window_end"),
-                       F.col("b.snapshots").alias("snapshots"), F.col("b.reports").alias("reports"))
+def total_heartbeat(counts: DataFrame) -> DataFrame:
+    """Adds up the counts that micro-batches wrote for the same feed and window."""
+    return counts.groupBy("feed", "window_start", "window_end").agg(
+        F.sum("snapshots").alias("snapshots"), F.sum("reports").alias("reports"))
 
 
 def network_status_batches(files: DataFrame, thresholds: Thresholds = DEFAULT) -> DataFrame:

@@ -15,52 +15,57 @@ is lost or processed twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbeat.operators import landing
 from fleetbeat.plans.refresh import publish, refresh_tables
+from fleetbeat.session import checkpoint_root
 from fleetbeat.streaming import state
 
 
 class RefreshBatchWriter:
-    """``foreachBatch`` function keeping each feed's newest reporting snapshot published."""
+    """``foreachBatch`` function keeping each feed's newest reporting snapshot published.
+
+    Every batch's files are parsed once. Of the versions that a writer has written it keeps
+    the newest two, so the state folder stays as small as two ticks.
+    """
 
     def __init__(self, out_root: str, state_root: str | None = None):
         self.out_root = out_root.rstrip("/")
         self.state_root = (state_root or f"{self.out_root}/_state").rstrip("/")
+        self.written: list[str] = []
 
     def __call__(self, batch_files: DataFrame, batch_id: int) -> None:
         spark = batch_files.sparkSession
-        snaps = landing.snapshots(batch_files)
-        candidates = landing.newest_reporting_snapshots(snaps)
-        versions = [v for v in state.committed_versions(spark, self.state_root) if v != batch_id]
-        previous = versions[-1] if versions else None
-        if previous is not None:
-            prev_path = state.version_path(self.state_root, previous)
-            stamps = spark.read.parquet(f"{prev_path}/published").select(
-                "feed", F.col("snapshot_time").alias("published_time"))
-            winners = (candidates.join(stamps, "feed", "left")
-                       .where(F.col("published_time").isNull()
-                              | (F.col("snapshot_time") > F.col("published_time")))
-                       .select("feed", "path", "snapshot_time"))
-        else:
-            winners = candidates
+        checkpoint_root(spark)
+        newest_first = Window.partitionBy("feed").orderBy(F.col("snapshot_time").desc(), F.col("path").desc())
+        winners = (landing.with_reports(landing.snapshots(batch_files)).where(F.size("reports") > 0)
+                   .withColumn("place", F.row_number().over(newest_first)).where("place = 1")
+                   .select("feed", "path", "snapshot_time", "reports"))
+        number, previous = state.newest_version(spark, self.state_root)
+        if previous:
+            stamps = spark.read.parquet(f"{previous}/published").select("feed", F.col("snapshot_time").alias("published_time"))
+            winners = (winners.join(stamps, "feed", "left")
+                       .where(F.col("published_time").isNull() | (F.col("snapshot_time") > F.col("published_time")))
+                       .drop("published_time"))
+        winners = winners.checkpoint()
         if winners.isEmpty():
             return
-        new_rows = landing.report_rows(landing.with_reports(snaps.join(winners.select("path"), "path", "left_semi")))
-        if previous is not None:
-            kept = spark.read.parquet(f"{prev_path}/current").join(winners.select("feed"), "feed", "left_anti")
-            current = kept.unionByName(new_rows)
-        else:
-            current = new_rows
-        version = state.version_path(self.state_root, batch_id)
-        current.write.mode("overwrite").parquet(f"{version}/current")
+        current = landing.report_rows(winners)
+        if previous:
+            kept = spark.read.parquet(f"{previous}/current").join(winners.select("feed"), "feed", "left_anti")
+            current = kept.unionByName(current)
+        version = state.new_version(self.state_root, number + 1)
+        current.write.parquet(f"{version}/current")
         current = spark.read.parquet(f"{version}/current")
         publish(spark, refresh_tables(current), self.out_root, register=False)
         stamps = current.groupBy("feed").agg(F.max(F.struct("snapshot_time", "path")).alias("p"))
         (stamps.select("feed", F.col("p.snapshot_time").alias("snapshot_time"), F.col("p.path").alias("path"))
-         .write.mode("overwrite").parquet(f"{version}/published"))
+         .write.parquet(f"{version}/published"))
+        self.written.append(version)
+        while len(self.written) > 2:
+            state.remove_version(spark, self.written.pop(0))
 
 
 def start_refresh(files_stream: DataFrame, out_root: str, checkpoint: str, trigger: str = "30 seconds"):

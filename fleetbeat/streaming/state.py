@@ -1,16 +1,17 @@
 """Versioned state for the continuous refresh, kept as Parquet tables in a shared folder.
 
 Each micro-batch that changes the published snapshots writes a new version
-``<state>/v=<batch_id>/``: ``current`` (the flat reports of every feed's published
+``<state>/v=<number>-<attempt>/``: ``current`` (the flat reports of every feed's published
 snapshot) and, last of all, ``published`` (one row per feed: its published stamp and
 path). A version counts only once its ``published`` table is complete, so stamps are
-recorded after the table writes, and a batch replayed after a failure simply rewrites
-its own version.
+recorded after the table writes. Numbers go up with every commit, whatever the stream's own
+batch ids do, so a lost stream checkpoint never brings an old version back.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -27,18 +28,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, state_root: str) -> list[int]:
-    """Batch ids whose ``published`` table was completely written, ascending."""
+def newest_version(spark: SparkSession, state_root: str) -> tuple[int, str | None]:
+    """Number and path of the newest version whose ``published`` table was completely
+    written; 0 and None if there is none."""
     fs, root = _fs(spark, state_root)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
-        if m and fs.exists(_fs(spark, f"{status.getPath().toString()}/published/_SUCCESS")[1]):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def version_path(state_root: str, batch_id: int) -> str:
-    return f"{state_root.rstrip('/')}/v={batch_id}"
+    found = (0, None)
+    for status in fs.listStatus(root) if fs.exists(root) else []:
+        path = status.getPath()
+        m = re.fullmatch(r"v=(\d+)-\w+", path.getName())
+        if m and int(m[1]) > found[0] and exists(spark, f"{path.toString()}/published/_SUCCESS"):
+            found = (int(m[1]), path.toString())
+    return found
+
+
+def new_version(state_root: str, number: int) -> str:
+    """Path of a new attempt at version ``number``."""
+    return f"{state_root.rstrip('/')}/v={number:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def remove_version(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

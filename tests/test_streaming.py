@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetbeat.operators import landing
 from fleetbeat.plans.refresh import refresh
 from fleetbeat.streaming import jobs, queries
+from fleetbeat.streaming.refresh import start_refresh
 from fleetbeat.streaming.sources import landing_folder_stream
 
 BASE = 1748865600  # 2025-06-02T12:00:00Z
@@ -86,6 +87,34 @@ def test_refresh_stream_keeps_newest_reporting_snapshot(spark, folder, tmp_dir):
     assert _rows(tables["route_metrics"], cols) == _rows(batch["route_metrics"], cols)
 
 
+def test_refresh_ticks_keep_little_state_and_survive_a_lost_checkpoint(spark, folder, tmp_dir):
+    out = os.path.join(tmp_dir, "out")
+
+    def tick(name, offsets):
+        query = start_refresh(landing_folder_stream(spark, folder, max_files_per_trigger=1), out,
+                              os.path.join(tmp_dir, name), trigger="1 second")
+        try:
+            for offset in offsets:
+                _land(folder, offset, [_report(f"V{offset}", "R1", 3.0, BASE + offset)], offset + 1)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        return {r.vehicle_id for r in spark.read.parquet(f"{out}/parquet/vehicle_latest").collect()}
+
+    assert tick("ckpt", [60, 90, 120, 150, 180]) == {"V180"}
+    assert len(os.listdir(f"{out}/_state")) <= 2
+    # The new stream reads all files again, with batch ids from 0; nothing older comes back.
+    assert tick("new-ckpt", [210]) == {"V210"}
+    assert len(os.listdir(f"{out}/_state")) <= 4
+
+
+def test_a_file_three_hours_late_still_counts(spark, folder, tmp_dir):
+    _land(folder, -3 * 3600, [_report("V1", "R1", 12.0, BASE)], 7200)
+    got = jobs.run_heartbeat(landing_folder_stream(spark, folder, max_files_per_trigger=1),
+                             os.path.join(tmp_dir, "counts"), os.path.join(tmp_dir, "ckpt"))
+    assert {_epoch(r.window_start) - BASE: r.reports for r in got.collect()} == {-3 * 3600: 1, 0: 2, 30: 1}
+
+
 def test_heartbeat_stream_counts_files_and_reports_per_window(spark, folder, tmp_dir):
     _land(folder, 31, [_report("V1", "R1", 12.0, BASE + 25)], 40)   # same window as the 30 s poll
     _land(folder, 60, [], 61)
