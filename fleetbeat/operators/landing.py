@@ -17,8 +17,6 @@ from fleetbeat.functions.times import event_time, snapshot_stamp
 from fleetbeat.operators.flatten import flat_columns
 from fleetbeat.operators.ordering import max_before
 
-HOUR_MICROS = 3_600 * 1_000_000
-
 
 class NoSnapshotError(RuntimeError):
     """Raised when a landing folder holds no snapshot file at all."""
@@ -31,7 +29,7 @@ def snapshots(files: DataFrame) -> DataFrame:
     """
     return (files.withColumn("feed", snapshot_feed("path"))
             .withColumn("snapshot_time", snapshot_time("path"))
-            .where(F.col("snapshot_time").isNotNull()))
+            .where(F.col("snapshot_time").isNotNull() & F.col("feed").isNotNull()))
 
 
 def with_reports(snaps: DataFrame) -> DataFrame:
@@ -95,31 +93,28 @@ def newest_reporting_snapshots(snaps: DataFrame) -> DataFrame:
     return best.select("feed", F.col("b.path").alias("path"), F.col("b.snapshot_time").alias("snapshot_time"))
 
 
-def late_snapshots(snaps: DataFrame, band_micros: int = HOUR_MICROS) -> DataFrame:
+def late_snapshots(snaps: DataFrame) -> DataFrame:
     """Snapshots that landed after a newer poll of the same feed had already landed,
     with ``newer_landed`` = how many such newer polls.
 
-    A snapshot is late exactly when the greatest stamp among files landed before it is
-    newer than its own (a running maximum, see :func:`max_before`). Only late files are
-    then counted: each is matched with the polls stamped between its own stamp and
-    that greatest earlier stamp - an equi-join on hour buckets of the stamp - so the
-    work is proportional to how late files are, not to the square of a feed's history.
+    Running maxima (see :func:`max_before`) tell which snapshots landed in order with all
+    others of their feed. No late one and no poll it missed can lie on different sides of
+    such a snapshot, so they part a feed's history into short stretches, and only
+    snapshots out of order in one stretch are compared. The work follows the number of
+    those, however far ahead a stamp is.
     """
     s = snaps.select("feed", "path", "snapshot_time", "modification_time",
                      F.unix_micros("snapshot_time").alias("t"),
                      F.unix_micros("modification_time").alias("m"))
-    s = max_before(s, ["feed"], "m", "t", "newest_before")
-    late = s.where(F.col("newest_before") > F.col("t"))
-    probes = late.select(
-        "feed", "path", "t", "m", "newest_before",
-        F.explode(F.sequence(F.floor(F.col("t") / band_micros),
-                             F.floor(F.col("newest_before") / band_micros))).alias("bucket"))
-    others = s.select("feed", F.col("t").alias("t2"), F.col("m").alias("m2"),
-                      F.floor(F.col("t") / band_micros).alias("bucket"))
-    matched = probes.join(others, ["feed", "bucket"]).where(
-        (F.col("t2") > F.col("t")) & (F.col("t2") <= F.col("newest_before")) & (F.col("m2") < F.col("m")))
-    counts = matched.groupBy("path").agg(F.count(F.lit(1)).alias("newer_landed"))
-    return late.join(counts, "path").select("feed", "path", "snapshot_time", "modification_time", "newer_landed")
+    s = max_before(s, ["feed"], "m", "t", "newest_landed", inclusive=True)
+    s = max_before(s, ["feed"], -F.col("m"), -F.col("t"), "oldest_to_land", inclusive=True)
+    late, early = F.col("newest_landed") > F.col("t"), -F.col("oldest_to_land") < F.col("t")
+    s = max_before(s, ["feed"], "m", "m", "stretch", inclusive=True, counts=~late & ~early)
+    missed = s.where(early).select("feed", "stretch", F.col("t").alias("t2"), F.col("m").alias("m2"))
+    same = (F.col("s.feed") == F.col("o.feed")) & F.col("s.stretch").eqNullSafe(F.col("o.stretch"))
+    pairs = s.where(late).alias("s").join(missed.alias("o"), same & (F.col("t2") > F.col("t")) & (F.col("m2") < F.col("m")))
+    return (pairs.groupBy("s.feed", "path", "snapshot_time", "modification_time")
+            .agg(F.count(F.lit(1)).alias("newer_landed")))
 
 
 def duplicate_snapshots(snaps: DataFrame) -> DataFrame:
@@ -131,7 +126,7 @@ def duplicate_snapshots(snaps: DataFrame) -> DataFrame:
     file are shuffled, never the content itself.
     """
     c = F.col("content")
-    keyed = (snaps.where(~F.trim(c).isin("", "[]"))
+    keyed = (snaps.where(~c.isin("", "[]"))
              .select("feed", "path", "snapshot_time",
                      F.sha2(c, 256).alias("digest"), F.octet_length(c).alias("bytes")))
     groups = (keyed.groupBy("feed", "digest", "bytes")

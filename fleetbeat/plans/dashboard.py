@@ -15,7 +15,7 @@ from fleetbeat.functions.times import coerce_utc
 from fleetbeat.operators import fleet, rankings
 from fleetbeat.params import DEFAULT, Thresholds
 from fleetbeat.plans.refresh import refresh_tables, reporting_input
-from fleetbeat.session import checkpoint_root, report_clock
+from fleetbeat.session import report_clock, scratch_path
 from fleetbeat.sources import outputs
 from fleetbeat.sources.tables import snapshot_files
 
@@ -54,16 +54,25 @@ def dashboard(spark: SparkSession, files: DataFrame, as_of=None, thresholds: Thr
               route: str | None = None, pattern: str | None = None) -> dict[str, DataFrame]:
     """Every dashboard panel over the newest reporting snapshot of each feed.
 
-    The chosen reports are checkpointed once so the panels share one parse of the files.
+    The panels share one parse of the files.
     """
-    checkpoint_root(spark)
-    flat = reporting_input(files).checkpoint(eager=True)
-    tables = refresh_tables(flat)
+    tables = refresh_tables(reporting_input(files))
     return dashboard_from_tables(spark, tables["vehicle_latest"], tables["route_metrics"],
                                  tables["trip_metrics"], as_of, thresholds, route, pattern)
 
 
+def publish_panels(spark: SparkSession, panels: dict[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
+    """Writes each panel as Parquet under ``out_root`` and registers it as the SQL view
+    ``dashboard_<panel>``, so a page reads rows that are already computed."""
+    served = {}
+    for name, panel in panels.items():
+        served[name] = spark.read.parquet(outputs.write_parquet(panel, out_root, name))
+        served[name].createOrReplaceTempView(f"dashboard_{name}")
+    return served
+
+
 def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPI row of the dashboard over ``<data_dir>/snapshot_files``; the other panels
-    are available from :func:`dashboard`."""
-    return dashboard(spark, snapshot_files(spark, data_dir))["network_status"]
+    """Writes every panel of the dashboard over ``<data_dir>/snapshot_files`` as a table (see
+    :func:`publish_panels`) and returns the KPI row."""
+    panels = dashboard(spark, snapshot_files(spark, data_dir))
+    return publish_panels(spark, panels, scratch_path(spark, "dashboard"))["network_status"]

@@ -59,10 +59,16 @@ def land_snapshots(decoded: DataFrame, root: str) -> str:
     return root
 
 
+def landed_texts(spark: SparkSession, root: str) -> DataFrame:
+    """``value, feed, snapshot`` of every landed file. The folder names stay text: without a
+    schema, a feed named ``0008`` would be read as the number 8."""
+    return spark.read.schema("value string, feed string, snapshot string").option("wholetext", "true").text(root)
+
+
 def read_landed_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Landed snapshots read back as landed files: ``path`` (``<root>/<feed>/<snapshot>``),
     ``modification_time``, ``length``, ``content`` - the shape every landing operator takes."""
-    t = spark.read.option("wholetext", "true").text(root)
+    t = landed_texts(spark, root)
     return t.select(
         F.concat_ws("/", F.lit(root.rstrip("/")), F.col("feed"), F.col("snapshot")).alias("path"),
         F.col("_metadata.file_modification_time").alias("modification_time"),
@@ -97,7 +103,6 @@ def land_json_snapshots(spark: SparkSession, data_dir: str, landing_root: str |
     """Land each decoded payload as one JSON array snapshot and return, read back from
     the landed files, ``feed, snapshot_name, reports`` (reports each file holds)."""
     root = landing_root or scratch_path(spark, "landed")
-    land_snapshots(_decoded(spark, data_dir), root)
-    landed = spark.read.option("wholetext", "true").text(root)
-    return landed.select("feed", F.col("snapshot").alias("snapshot_name"),
+    land_snapshots(decode_payloads(feed_payloads(spark, data_dir)), root)
+    return landed_texts(spark, root).select("feed", F.col("snapshot").alias("snapshot_name"),
                          F.size(snapshot_reports("value")).cast("bigint").alias("reports"))

@@ -7,12 +7,12 @@ _POLL = ("try_strptime(regexp_extract(source_file, '/[^/]+/vehicle_positions_([0
          "'%Y%m%dT%H%M%SZ') AS poll_time, nullif(regexp_extract(source_file, '/([^/]+)/[^/]*$', 1), '') AS feed, ")
 
 FROZEN_TRANSPONDERS_SQL = f"""WITH {flat_cte(_POLL)}
-SELECT feed, vehicle_id, event_time, latitude, longitude, count(DISTINCT source_file) AS polls,
+SELECT feed, vehicle_id, event_time, latitude, longitude, count(DISTINCT round(epoch(poll_time) / 30)) AS polls,
        min(poll_time) AS first_poll, max(poll_time) AS last_poll,
        CAST(epoch(max(poll_time)) - epoch(min(poll_time)) AS BIGINT) AS frozen_seconds
 FROM flat WHERE vehicle_id IS NOT NULL AND event_time IS NOT NULL
 GROUP BY feed, vehicle_id, event_time, latitude, longitude
-HAVING count(DISTINCT source_file) >= 3"""
+HAVING count(DISTINCT round(epoch(poll_time) / 30)) >= 3"""
 
 ROUTE_SPEED_TIMELINE_SQL = f"""WITH {flat_cte()}
 SELECT route_id, make_timestamp(CAST(floor(epoch(event_time) / 300) * 300 AS BIGINT) * 1000000) AS window_start,

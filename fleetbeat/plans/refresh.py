@@ -19,75 +19,42 @@ from fleetbeat.session import checkpoint_root, scratch_path
 from fleetbeat.sources import outputs
 from fleetbeat.sources.tables import snapshot_files
 
-# Largest number of chosen snapshot paths filtered by literal (pushed into the scan);
-# beyond it the chosen paths are applied with a semi-join instead.
-MAX_INLINE_PATHS = 10_000
-# Newest snapshots per feed whose content is parsed first when choosing what to publish.
-CANDIDATES_PER_FEED = 8
-
-
-def _bounded_rows(df: DataFrame, limit: int) -> list | None:
-    """The rows of ``df`` when there are at most ``limit``, else ``None``."""
-    rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
-
-def chosen_paths(snaps: DataFrame, candidates_per_feed: int = CANDIDATES_PER_FEED,
-                 max_inline_paths: int = MAX_INLINE_PATHS) -> list[str] | DataFrame:
-    """The path of each feed's newest snapshot holding a report.
-
-    Only the newest ``candidates_per_feed`` snapshots of each feed (chosen from file
-    names, without reading content) are parsed; a feed whose candidates are all empty
-    or broken falls back to parsing its older snapshots. A refresh therefore reads a
-    few files per feed, not the whole landing history. The answer is a list of paths
-    (one per feed) when the candidates fit in ``max_inline_paths``, else a DataFrame
-    of ``path``. Raises :class:`~fleetbeat.operators.landing.NoSnapshotError` when
-    there is no snapshot at all.
+
+def newest_reporting(snaps: DataFrame) -> DataFrame:
+    """``feed, path, snapshot_time, complete, reports`` of each feed's newest snapshot that
+    holds a report.
+
+    Each feed is searched from its newest file back: first the newest file of every feed,
+    then, only for feeds without a report so far, the next two, the next four and so on.
+    File names alone decide what is read next, each file is parsed once, and the scan is
+    told the oldest landing time it needs. Raises
+    :class:`~fleetbeat.operators.landing.NoSnapshotError` when there is no snapshot at all.
     """
+    checkpoint_root(snaps.sparkSession)
     newest_first = Window.partitionBy("feed").orderBy(F.col("snapshot_time").desc(), F.col("path").desc())
-    top = (snaps.select("feed", "path", "snapshot_time")
-           .withColumn("_n", F.row_number().over(newest_first))
-           .where(F.col("_n") <= candidates_per_feed).select("feed", "path"))
-    top_rows = _bounded_rows(top, max_inline_paths)
-    if top_rows is None:
-        return landing.newest_reporting_snapshots(snaps).select("path")
-    if not top_rows:
+    ranked = (snaps.select("feed", "path", "snapshot_time", F.unix_micros("modification_time").alias("landed"))
+              .withColumn("place", F.row_number().over(newest_first)).checkpoint())
+    if ranked.isEmpty():
         raise landing.NoSnapshotError("no vehicle_positions_<stamp>.json snapshot found")
-    top_paths = [r.path for r in top_rows]
-    found = landing.newest_reporting_snapshots(snaps.where(F.col("path").isin(top_paths))).collect()
-    missing = sorted({r.feed for r in top_rows} - {r.feed for r in found})
-    paths = [r.path for r in found]
-    if missing:
-        older = landing.newest_reporting_snapshots(
-            snaps.where(F.col("feed").isin(missing) & ~F.col("path").isin(top_paths)))
-        paths += [r.path for r in older.collect()]
-    return paths
-
-
-def chosen_snapshots(snaps: DataFrame, **kwargs) -> DataFrame:
-    """``feed, path, snapshot_time`` of each feed's newest snapshot holding a report."""
-    chosen = chosen_paths(snaps, **kwargs)
-    if isinstance(chosen, list):
-        return snaps.where(F.col("path").isin(chosen)).select("feed", "path", "snapshot_time")
-    return snaps.join(chosen, "path", "left_semi").select("feed", "path", "snapshot_time")
-
-
-def reporting_input(files: DataFrame, max_inline_paths: int = MAX_INLINE_PATHS) -> DataFrame:
+    found, left, tried = None, ranked, 0
+    while True:
+        step = left.where((F.col("place") > tried) & (F.col("place") <= 2 * tried + 1))
+        oldest = step.agg(F.min("landed")).first()[0]
+        if oldest is None:
+            return found
+        read = (snaps.where(F.col("modification_time") >= F.timestamp_micros(F.lit(oldest)))
+                .join(step.select("path"), "path", "left_semi"))
+        hits = (landing.with_reports(read).where(F.size("reports") > 0)
+                .withColumn("place", F.row_number().over(newest_first)).where("place = 1")
+                .select("feed", "path", "snapshot_time", "complete", "reports").checkpoint())
+        found = hits if found is None else found.unionByName(hits)
+        left, tried = left.join(hits.select("feed"), "feed", "left_anti"), 2 * tried + 1
+
+
+def reporting_input(files: DataFrame) -> DataFrame:
     """Flat reports of each feed's newest snapshot with at least one report:
-    ``feed, snapshot_time, path``, the ten flat names and ``event_time``.
-
-    The choice (:func:`chosen_paths`) reads few files. The chosen paths, one per feed,
-    are applied as a literal ``IN`` filter that reaches the file scan, so only those
-    files are parsed again; with too many feeds a semi-join is used instead. Raises
-    :class:`~fleetbeat.operators.landing.NoSnapshotError` when there is no snapshot.
-    """
-    snaps = landing.snapshots(files)
-    chosen = chosen_paths(snaps, max_inline_paths=max_inline_paths)
-    if isinstance(chosen, list):
-        selected = snaps.where(F.col("path").isin(chosen))
-    else:
-        selected = snaps.join(chosen, "path", "left_semi")
-    return landing.report_rows(landing.with_reports(selected))
+    ``feed, snapshot_time, path``, the ten flat names and ``event_time``."""
+    return landing.report_rows(newest_reporting(landing.snapshots(files)))
 
 
 def refresh_tables(flat: DataFrame) -> dict[str, DataFrame]:
@@ -115,12 +82,10 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
 def refresh(spark: SparkSession, files: DataFrame, out_root: str) -> dict[str, DataFrame]:
     """Run one refresh of ``files`` into ``out_root`` and return the published tables.
 
-    The chosen reports are checkpointed once (a reliable checkpoint in the session's
-    checkpoint folder) so the three tables and six writes do not re-read the folder.
-    When no snapshot holds a report, nothing is published and empty tables return.
+    The chosen reports are kept in the session's checkpoint folder, so the three tables and
+    six writes do not re-read the landing folder. When no snapshot holds a report, nothing is published and empty tables return.
     """
-    checkpoint_root(spark)
-    flat = reporting_input(files).checkpoint(eager=True)
+    flat = reporting_input(files)
     if flat.isEmpty():
         return refresh_tables(flat)
     return publish(spark, refresh_tables(flat), out_root)

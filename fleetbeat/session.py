@@ -28,6 +28,8 @@ def build_session(app_name: str = "fleetbeat", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Payloads and texts can be megabytes each; a Python worker holds a batch of them.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
         # Partitioned writes with few partition values (clean/quarantine, feed folders)
         # keep one open writer per value instead of sorting each task's rows first.
         "spark.sql.maxConcurrentOutputFileWriters": "8",

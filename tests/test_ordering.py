@@ -16,6 +16,16 @@ def test_ordered_row_number_matches_sorted_position(spark):
     assert got == {v: i + 1 for i, v in enumerate(distinct)}
 
 
+def test_ranks_do_not_depend_on_exchange_reuse(spark):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    try:
+        spark.conf.set("spark.sql.exchange.reuse", "false")
+        df = spark.range(200_000).select((F.col("id") * 7919 % 200_000).alias("v"))
+        assert ordered_row_number(df, ["v"], "rank").where("rank <> v + 1").count() == 0
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
 def test_max_before_matches_brute_force_across_buckets(spark):
     rng = random.Random(11)
     rows = []
