@@ -50,7 +50,7 @@ def responses(net: Net, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarra
         if shift:
             rows[last] = -np.inf  # these would run into the next text
         rows = rows.reshape(n, CHUNK // WIDTH, FILTERS)
-        at = rows.argmax(1) if place is not None or shift == 0 else None
+        at = rows.argmax(1)
         top = np.take_along_axis(rows, at[:, None], 1)[:, 0]
         at = at * WIDTH + shift
         if best is None:

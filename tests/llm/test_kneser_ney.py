@@ -7,9 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from fleetbeat.llm.kneser_ney import discounts, score_texts, train_bigrams
+from fleetbeat.llm.kneser_ney import discounts, score_texts
 
 
 def tokens(text):
