@@ -174,7 +174,7 @@ def find_personal_data(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE,
                                                             F.lit(1 << 30).alias("rank"), s.alias("span"))))
     spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(
         F.array_join(F.transform(F.array_sort(merged), lambda s: s["span"]), ","))
-    return (base.withColumn("row_id", F.when(F.col("spans") != "", F.xxhash64("doc_id", "text_hash")))
+    return (base.withColumn("row_id", F.xxhash64("doc_id", "text_hash"))
             .join(terms, "row_id", "left")
             .select("doc_id", *[f"n_{k}" for k in KINDS[:4]], "base_sha256", spans.alias("spans"),
                     F.coalesce(F.size("terms"), F.lit(0)).cast("long").alias("n_term")))
