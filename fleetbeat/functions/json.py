@@ -26,6 +26,20 @@ def is_complete_array(content: Column | str) -> Column:
     return F.coalesce(F.json_array_length(c).isNotNull() & alone, F.lit(False))
 
 
+def _objects(content: Column) -> Column:
+    return F.filter(F.from_json(content, "array<variant>"), lambda v: F.schema_of_variant(v).startswith("OBJECT"))
+
+
+def snapshot_texts(content: Column | str) -> Column:
+    """The JSON text of every report in :func:`snapshot_reports`, in the same order and with
+    all its fields, those outside the schema too."""
+    c = _col(content)
+    plain = F.from_json(c, schemas.SNAPSHOT).isNotNull()
+    texts = F.when(plain, F.filter(F.from_json(c, "array<string>"), lambda t: t.isNotNull())) \
+        .otherwise(F.transform(_objects(c), lambda v: v.cast("string")))
+    return F.when(is_complete_array(c), texts).otherwise(F.array().cast("array<string>"))
+
+
 def snapshot_reports(content: Column | str) -> Column:
     """The reports of a snapshot as ``array<report>``; an empty array unless complete.
 
@@ -34,9 +48,8 @@ def snapshot_reports(content: Column | str) -> Column:
     such elements, so those are taken apart first.
     """
     c = _col(content)
-    objects = F.filter(F.from_json(c, "array<variant>"), lambda v: F.schema_of_variant(v).startswith("OBJECT"))
     parsed = F.coalesce(F.from_json(c, schemas.SNAPSHOT, {"mode": "PERMISSIVE"}),
-                        F.transform(objects, lambda v: F.from_json(v.cast("string"), schemas.REPORT)))
+                        F.transform(_objects(c), lambda v: F.from_json(v.cast("string"), schemas.REPORT)))
     kept = F.filter(parsed, lambda r: r.isNotNull())
     return F.when(is_complete_array(c), F.coalesce(kept, F.array().cast(schemas.SNAPSHOT))) \
         .otherwise(F.array().cast(schemas.SNAPSHOT))

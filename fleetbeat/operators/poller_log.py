@@ -48,15 +48,24 @@ def utc_hour(ts) -> "F.Column":
     return F.timestamp_seconds(F.floor(secs / 3600) * 3600)
 
 
-def poll_error_counts(log: DataFrame) -> DataFrame:
-    """Poller error lines per host, UTC hour and error kind (the text before the first
-    ``:``), repeats included. INFO lines and traceback headers are not errors."""
+def error_lines(log: DataFrame) -> DataFrame:
+    """The poller's error lines with their ``kind``, the text before the first ``:``. INFO
+    lines and traceback headers are not errors."""
     msg = F.col("message")
     errors = log.where((F.col("log_group") == POLLER_GROUP) & ~msg.startswith("[INFO]")
                        & (msg != TRACEBACK_LINE))
-    kind = F.substring_index(msg, ":", 1)
-    return (errors.select("log_stream", utc_hour("log_time").alias("hour"), kind.alias("kind"))
-            .groupBy("log_stream", "hour", "kind").agg(F.count(F.lit(1)).alias("lines")))
+    return errors.withColumn("kind", F.substring_index(msg, ":", 1))
+
+
+def poll_error_counts(log: DataFrame) -> DataFrame:
+    """Poller error lines per host, UTC hour and error kind, repeats included."""
+    return (error_lines(log).groupBy("log_stream", utc_hour("log_time").alias("hour"), "kind")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
+def upload_paths(log: DataFrame) -> DataFrame:
+    """``log_stream, path``: the files that each host says it uploaded."""
+    return log.select("log_stream", _extract(UPLOADED_REGEX).alias("path")).where(F.col("path").isNotNull())
 
 
 def without_repeats(lines: DataFrame, keys: list[str]) -> DataFrame:

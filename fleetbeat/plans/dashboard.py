@@ -9,17 +9,27 @@ route filter; the delay-risk list takes both the route filter and the trip searc
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetbeat.functions.times import coerce_utc
 from fleetbeat.operators import fleet, rankings
 from fleetbeat.params import DEFAULT, Thresholds
-from fleetbeat.plans.refresh import refresh_tables, reporting_input
+from fleetbeat.plans.refresh import refresh, refresh_tables, reporting_input
 from fleetbeat.session import report_clock, scratch_path
 from fleetbeat.sources import outputs
 from fleetbeat.sources.tables import snapshot_files
 
 
+# The lists of the page, in one table: every column that any of them has.
+LISTS = ("route_list", "map_points", "long_stopped", "route_freshness", "delay_risk_trips")
+LIST_COLUMNS = {"rank": "int", "route_id": "string", "trip_id": "string", "vehicle_id": "string", "latitude": "double",
+                "longitude": "double", "seconds_since_update": "double", "status": "string", "avg_speed": "double",
+                "last_update": "timestamp"}
+
+
 def dashboard_from_tables(spark: SparkSession, vehicle_latest: DataFrame, route_metrics: DataFrame,
                           trip_metrics: DataFrame, as_of=None, thresholds: Thresholds = DEFAULT,
                           route: str | None = None, pattern: str | None = None) -> dict[str, DataFrame]:
@@ -76,3 +86,23 @@ def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`publish_panels`) and returns the KPI row."""
     panels = dashboard(spark, snapshot_files(spark, data_dir))
     return publish_panels(spark, panels, scratch_path(spark, "dashboard"))["network_status"]
+
+
+def panel_rows(panels: dict[str, DataFrame]) -> DataFrame:
+    """The page's lists as rows of one table: ``panel`` and :data:`LIST_COLUMNS`, NULL where a
+    list has no such column."""
+    def rows(name: str) -> DataFrame:
+        own = panels[name].withColumnsRenamed({"lat": "latitude", "lon": "longitude"})
+        return own.select(F.lit(name).alias("panel"), *[(F.col(c) if c in own.columns else F.lit(None)).cast(kind).alias(c)
+                                                        for c, kind in LIST_COLUMNS.items()])
+
+    return reduce(DataFrame.unionByName, map(rows, LISTS))
+
+
+def published_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshes the published tables, builds every panel from them alone and leaves each as a
+    table; returns the five lists as rows (see :func:`panel_rows`)."""
+    root = scratch_path(spark, "published")
+    tables = refresh(spark, snapshot_files(spark, data_dir), root)
+    panels = dashboard_from_tables(spark, tables["vehicle_latest"], tables["route_metrics"], tables["trip_metrics"])
+    return panel_rows(publish_panels(spark, panels, f"{root}/panels"))

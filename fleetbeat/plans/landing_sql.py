@@ -179,3 +179,45 @@ SELECT feed, snapshot_time, total_buses, pct_stopped, pct_stale, congested_route
 FROM k"""
 
 STREAM_REFRESH_TABLES_SQL = REFRESH_VEHICLE_LATEST_SQL
+
+ARCHIVE_LANDING_SQL = _with(SNAPS, COUNTS) + """SELECT feed, date_trunc('hour', snapshot_time) AS hour, count(*) AS snapshots,
+       count(*) FILTER (complete AND reports = 0) AS empty, count(*) FILTER (NOT complete) AS broken,
+       CAST(sum(reports) AS BIGINT) AS reports
+FROM counts GROUP BY ALL"""
+
+# Every tick looks through all files that landed by then.
+REFRESH_TICK_LOG_SQL = _with(SNAPS, COUNTS, REPORTS, """vehicles AS (
+  SELECT path, count(DISTINCT vehicle_id) AS vehicles FROM reports GROUP BY path)""", """usable AS (
+  SELECT c.*, v.vehicles FROM counts c JOIN vehicles v USING (path) WHERE reports > 0)""", """ticks AS (
+  SELECT make_timestamp(30000000 * unnest(range(
+    CAST(floor(epoch(min(modification_time)) / 30) AS BIGINT), CAST(ceil(epoch(max(modification_time)) / 30) AS BIGINT) + 1))) AS tick
+  FROM usable)""", """published AS (
+  SELECT * FROM ticks JOIN usable ON modification_time <= tick
+  QUALIFY row_number() OVER (PARTITION BY feed, tick ORDER BY snapshot_time DESC, path) = 1)""", """changes AS (
+  SELECT * FROM published QUALIFY path IS DISTINCT FROM lag(path) OVER (PARTITION BY feed ORDER BY tick))""") + """
+SELECT feed, tick, snapshot_time, reports, vehicles, CAST(epoch(tick) - epoch(snapshot_time) AS BIGINT) AS age_seconds,
+       CAST(epoch(lead(tick) OVER (PARTITION BY feed ORDER BY tick)) - epoch(tick) AS BIGINT) AS shown_seconds
+FROM changes"""
+
+FEED_OUTAGES_SQL = _with(SNAPS, COUNTS, """times AS (
+  SELECT DISTINCT feed, snapshot_time FROM counts WHERE reports > 0)""", """stretches AS (
+  SELECT feed, snapshot_time AS outage_start, lead(snapshot_time) OVER (PARTITION BY feed ORDER BY snapshot_time) AS next
+  FROM times)""", """outages AS (
+  SELECT feed, outage_start, coalesce(next, TIMESTAMP '2025-06-02 15:00:00') AS outage_end, next IS NULL AS ongoing
+  FROM stretches WHERE epoch(coalesce(next, TIMESTAMP '2025-06-02 15:00:00')) - epoch(outage_start) > 45)""", """lines AS (
+  SELECT DISTINCT log_stream, timezone('UTC', log_time) AS log_time, message FROM poller_log
+  WHERE log_group = '/transit/poller' AND NOT starts_with(message, '[INFO]')
+    AND message <> 'Traceback (most recent call last):')""", """errors AS (
+  SELECT DISTINCT h.feed, l.log_time, split_part(l.message, ':', 1) AS kind
+  FROM lines l JOIN (SELECT log_stream, feed FROM poller_log JOIN snaps ON message = '[INFO] Uploaded to: ' || path) h
+    USING (log_stream)
+  WHERE NOT EXISTS (FROM lines e WHERE e.log_stream = l.log_stream AND e.message = l.message
+                                   AND e.log_time = l.log_time - INTERVAL 15 SECOND))""") + """
+SELECT feed, outage_start, outage_end, CAST(epoch(outage_end) - epoch(outage_start) AS BIGINT) AS outage_seconds, ongoing,
+       (SELECT count(*) FROM counts c WHERE c.feed = o.feed AND c.snapshot_time > outage_start
+          AND c.snapshot_time < outage_end AND complete) AS empty_polls,
+       (SELECT count(*) FROM counts c WHERE c.feed = o.feed AND c.snapshot_time > outage_start
+          AND c.snapshot_time < outage_end AND NOT complete) AS broken_polls,
+       coalesce((SELECT list(DISTINCT kind ORDER BY kind) FROM errors e WHERE e.feed = o.feed AND log_time > outage_start
+          AND log_time <= outage_end), []) AS errors
+FROM outages o"""

@@ -6,7 +6,7 @@ all pairs of a file, and areas grow cell by cell.
 
 from fleetbeat.plans.reports_sql import flat_cte, latest_cte
 
-_POLL = ("try_strptime(regexp_extract(source_file, '/[^/]+/vehicle_positions_([0-9]{8}T[0-9]{6}Z)\\.json$', 1), "
+POLL = ("try_strptime(regexp_extract(source_file, '/[^/]+/vehicle_positions_([0-9]{8}T[0-9]{6}Z)\\.json$', 1), "
          "'%Y%m%dT%H%M%SZ') AS poll_time, nullif(regexp_extract(source_file, '/([^/]+)/[^/]*$', 1), '') AS feed, ")
 _ON_EARTH = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)"
 
@@ -16,7 +16,7 @@ def _metres(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
             f" * cos(radians({lat2})) * pow(sin((radians({lon1}) - radians({lon2})) / 2), 2))))")
 
 
-DEPARTURE_DELAYS_SQL = f"""WITH {flat_cte(_POLL)},
+DEPARTURE_DELAYS_SQL = f"""WITH {flat_cte(POLL)},
 planned AS (
   SELECT *, try_strptime(trip_start_date, '%Y%m%d') + to_seconds(
               3600 * (5 + CAST(trip_start_time[1:2] AS INT)) + 60 * CAST(trip_start_time[4:5] AS INT)
@@ -48,7 +48,7 @@ SELECT vehicle_id, trip_id, trip_start_date, count(*) AS fixes, min(event_time)
        count(*) FILTER (km / hours > 150) AS skipped_legs, sum(speed_sum) / nullif(sum(speeds), 0) AS reported_speed
 FROM legs GROUP BY ALL"""
 
-CONGESTION_AREAS_SQL = f"""WITH RECURSIVE {flat_cte(_POLL)},
+CONGESTION_AREAS_SQL = f"""WITH RECURSIVE {flat_cte(POLL)},
 placed AS (
   SELECT date_trunc('hour', poll_time) AS hour, CAST(floor(latitude * 128) AS INT) AS y,
          CAST(floor(longitude * 128) AS INT) AS x, vehicle_id, speed

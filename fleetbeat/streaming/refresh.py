@@ -19,9 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbeat.operators import landing
+from fleetbeat.operators.ordering import max_before
 from fleetbeat.plans.refresh import publish, refresh_tables
 from fleetbeat.session import checkpoint_root
 from fleetbeat.streaming import state
+from fleetbeat.streaming.sources import batch_sink_write
+
+TICK_SECONDS = 30
+# A feed's changes are put in order a day at a time.
+BUCKET_SECONDS = 86_400
 
 
 class RefreshBatchWriter:
@@ -68,9 +74,62 @@ class RefreshBatchWriter:
             state.remove_version(spark, self.written.pop(0))
 
 
+def tick_candidates(files: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """What the files of one micro-batch could publish: for each feed and tick the newest
+    snapshot with reports that landed since the tick before. Of equal stamps the smallest
+    path counts. Columns: ``feed, tick, snapshot_time, path, reports, vehicles``."""
+    ids = F.transform("reports", lambda r: r["vehicle"]["id"])
+    usable = (landing.with_reports(landing.snapshots(files)).where(F.size("reports") > 0)
+              .select("feed", F.ceil(F.unix_micros("modification_time") / (tick_seconds * 1e6)).alias("tick"),
+                      "snapshot_time", "path", F.size("reports").cast("bigint").alias("reports"),
+                      F.size(F.array_distinct(F.array_compact(ids))).cast("bigint").alias("vehicles"))
+              .withColumn("tick", F.timestamp_seconds(F.col("tick") * tick_seconds)))
+    return first_of_tick(usable)
+
+
+def first_of_tick(candidates: DataFrame) -> DataFrame:
+    """The candidate that a feed's tick publishes."""
+    order = Window.partitionBy("feed", "tick").orderBy(F.col("snapshot_time").desc(), "path")
+    return candidates.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+
+
+def tick_log(candidates: DataFrame) -> DataFrame:
+    """When each feed's published snapshot changed: ``feed, tick, snapshot_time, reports,
+    vehicles, age_seconds`` (at the tick) and ``shown_seconds`` (until the next change, NULL
+    for the last).
+
+    A tick publishes its candidate only if no earlier tick had a newer one. Micro-batches may
+    split a tick or come late: the log is worked out from all their candidates.
+    """
+    best = first_of_tick(candidates).withColumn("t", F.unix_seconds("tick"))
+    newest = max_before(best, ["feed"], "t", "snapshot_time", "newest", bucket_micros=BUCKET_SECONDS)
+    ties = newest.where("newest is null or snapshot_time >= newest")
+    # The smallest path published so far under the same stamp.
+    order = Window.partitionBy("feed", "snapshot_time").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    shown = ties.withColumn("_path", F.min("path").over(order)).where("_path is null or path < _path")
+    changes = max_before(shown, ["feed"], -F.col("t"), -F.col("t"), "next", bucket_micros=BUCKET_SECONDS)
+    return changes.select("feed", "tick", "snapshot_time", "reports", "vehicles",
+                          (F.col("t") - F.unix_seconds("snapshot_time")).alias("age_seconds"),
+                          (-F.col("next") - F.col("t")).alias("shown_seconds"))
+
+
+class TickLogWriter:
+    """``foreachBatch`` function that refreshes the published tables and keeps each tick's
+    candidates. A repeated batch replaces its own rows."""
+
+    def __init__(self, out_root: str):
+        self.log = f"{out_root.rstrip('/')}/ticks"
+        self.refresh, self.write = RefreshBatchWriter(out_root), batch_sink_write(self.log)
+
+    def __call__(self, batch_files: DataFrame, batch_id: int) -> None:
+        self.write(tick_candidates(batch_files), batch_id)
+        self.refresh(batch_files, batch_id)
+
+
 def start_refresh(files_stream: DataFrame, out_root: str, checkpoint: str, trigger: str = "30 seconds"):
     """Start the continuous refresh of ``files_stream`` (a landed-files stream) into
-    ``out_root``, ticking every ``trigger``. Returns the running query."""
-    return (files_stream.writeStream.foreachBatch(RefreshBatchWriter(out_root))
+    ``out_root``, ticking every ``trigger`` and logging what each tick could publish under
+    ``out_root/ticks`` (see :func:`tick_log`). Returns the running query."""
+    return (files_stream.writeStream.foreachBatch(TickLogWriter(out_root))
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=trigger).start())
