@@ -19,6 +19,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 TILE = 1024
+# Groups of fingerprints beyond this size are divided before they are compared.
+GROUP_ROWS = 1 << 14
 
 
 def shingle_hashes(text: bytes, width: int) -> list[int]:
@@ -109,22 +111,41 @@ def link_groups(group: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndar
     return labels
 
 
-def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def shared_bits(free: list[int], max_bits: int) -> list[int]:
+    """Bit masks (as signed 64-bit numbers) over the bit positions ``free``. Fingerprints that
+    differ there in at most ``max_bits`` bits agree on all bits of one of the masks."""
+    runs = np.array_split(free, max_bits + 2)
+    masks = [sum(1 << int(i) for i in np.concatenate(pair)) for pair in combinations(runs, 2)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def candidate_groups(prints: DataFrame, max_bits: int, group_rows: int) -> DataFrame:
+    """``key, ones, node, print``: every fingerprint in each group where it is to be compared."""
+    masks = shared_bits(list(range(64)), max_bits)
+    finer = [shared_bits([i for i in range(64) if not m >> i & 1], max_bits) for m in masks]
+    common = lambda m: F.col("print").bitwiseAND(m)
+    rows = prints.select("node", "print", F.posexplode(F.array(*[F.xxhash64(F.lit(i), common(F.lit(m)))
+                                                                for i, m in enumerate(masks)])).alias("cut", "key"))
+    large = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > group_rows)
+             .select("key", F.lit(True).alias("large")))
+    within = F.array(*[F.array(*map(F.lit, own)) for own in finer])[F.col("cut")]
+    keys = F.when(F.col("large"), F.transform(within, lambda m: F.xxhash64("key", m, common(m)))).otherwise(F.array("key"))
+    return (rows.join(large, "key", "left")
+            .select(F.explode(keys).alias("key"), F.bit_count("print").alias("ones"), "node", "print"))
+
+
+def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Links ``a, b`` that join all rows of ``prints`` (``node`` BIGINT, ``print`` BIGINT,
     distinct) whose fingerprints differ in at most ``max_bits`` bits.
 
     Fingerprints are cut into ``max_bits + 2`` runs of bits. Two that differ in at most
     ``max_bits`` bits agree in two runs or more, so comparing only fingerprints that
-    agree in a pair of runs loses no link. Links inside a group come out as a tree, never
-    as all pairs.
+    agree in a pair of runs loses no link. A group of over ``group_rows`` is divided once
+    more by the same rule over its remaining bits. At two bits that leaves 16 free bits, so
+    no task ever compares more than 65,536 fingerprints with each other. Links inside a
+    group come out as a tree, never as all pairs.
     """
     ship_package(prints.sparkSession)
-    runs = max_bits + 2
-    cuts = [64 * i // runs for i in range(runs + 1)]
-    masks = [sum(((1 << cuts[i + 1]) - (1 << cuts[i])) for i in pair) for pair in combinations(range(runs), 2)]
-    signed = lambda m: m - (1 << 64) if m >> 63 else m
-    keys = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(signed(m)))) for i, m in enumerate(masks)])
-    rows = prints.select("node", "print", F.bit_count("print").alias("ones"), F.explode(keys).alias("key"))
 
     def link(batches):
         held = []
@@ -150,8 +171,8 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
         if held:
             yield joined(held)
 
-    return (rows.repartition("key").sortWithinPartitions("key", "ones")
-            .select("key", "ones", "node", "print").mapInArrow(link, "a bigint, b bigint"))
+    return (candidate_groups(prints, max_bits, group_rows).repartition("key").sortWithinPartitions("key", "ones")
+            .mapInArrow(link, "a bigint, b bigint"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
