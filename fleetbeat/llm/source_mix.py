@@ -17,10 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fleetbeat.llm.texts import word_count
+from fleetbeat.llm.texts import count_words, describe_texts, with_word_count
 from fleetbeat.operators.ordering import ordered_row_number
-from fleetbeat.sources.shipping import ship_package
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -106,8 +106,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     taken as often as their source is on average, rounded. Rows that repeat ``doc_id``,
     source and size are drawn together and get the same number of copies.
     """
-    ship_package(docs.sparkSession)
-    units = (docs.select("doc_id", "source", word_count("text").alias("size"))
+    units = (describe_texts(docs, ["doc_id", "source"], [("size", T.LongType())], lambda texts: [count_words(texts)])
              .groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("times")).checkpoint())
     per_source = units.groupBy("source").agg(F.sum(F.col("size") * F.col("times")).alias("source_size"),
                                              F.count(F.lit(1)).alias("n"))
@@ -152,5 +151,6 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share:
              .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
                      F.col("copies").alias("_copies")).distinct())
     same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-            & (word_count("text") == F.col("_size")))
-    return docs.join(drawn, same).select(*[docs[c] for c in docs.columns], F.col("_copies").alias("copies"))
+            & (F.col("_words") == F.col("_size")))
+    return (with_word_count(docs, "_words").join(drawn, same)
+            .select(*docs.columns, F.col("_copies").alias("copies")))

@@ -10,8 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -21,11 +20,6 @@ from fleetbeat.sources.shipping import ship_package
 SLICE_BYTES = 4 << 20
 
 
-def word_count(text: Column | str) -> Column:
-    """Number of words of a text; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-
-
 def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES
                 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cuts record batches with a ``text`` column into slices of about ``max_bytes`` of
@@ -68,3 +62,19 @@ def filter_texts(docs: DataFrame, keep: Callable[[list[bytes]], Sequence]) -> Da
             yield part.filter(pa.array(keep(texts), type=pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
+
+
+def count_words(texts: list[bytes]) -> list[int]:
+    return [len(text.split()) for text in texts]
+
+
+def with_word_count(docs: DataFrame, name: str) -> DataFrame:
+    """The documents with one more column, ``name``: the number of words, 0 for NULL."""
+    ship_package(docs.sparkSession)
+    schema = T.StructType([*docs.schema.fields, T.StructField(name, T.LongType())])
+
+    def run(batches):
+        for part, texts in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(count_words(texts), pa.int64())], names=schema.names)
+
+    return docs.mapInArrow(run, schema)
