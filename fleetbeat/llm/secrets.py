@@ -25,9 +25,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 6, 20, 24
-# A credential word, then ":", "=" or "=>", then the value.
+# A credential word, then ":", "=" or "=>", then the value: all that the quotes around it hold
+# on that line, or else what comes before the next space or separator.
 CONTEXT = re.compile(r"""(?:passphrase|password|passwd|passcode|pwd|secret|token|api[_ -]?key|access[_ -]?key|credentials?)"""
-                     r"""["']?\x20*(?:=>|[:=])\x20*["'`]?([^\s"'`,;<>]{4,})""", re.ASCII | re.IGNORECASE)
+                     r"""["']?\x20*(?:=>|[:=])\x20*(?:(["'`])((?:\\[^\r\n]|(?!\1)[^\\\r\n]){4,}+)\1|["'`]?([^\s"'`,;<>]{4,}))""",
+                     re.ASCII | re.IGNORECASE)
 CONTEXT_WORDS = (b"pass", b"pwd", b"secret", b"token", b"key", b"credential")
 # Values that take more guesses than ten to this power are secrets.
 MIN_GUESSES = 8.0
@@ -113,7 +115,8 @@ def secret_spans(raw: bytes, min_guesses: float = MIN_GUESSES) -> list[tuple[int
     found = []
     if context:
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
-        found += [(m.start(1), 3, m.end(1)) for m in CONTEXT.finditer(text) if hard_to_guess(m[1], min_guesses)]
+        found += [(m.start(m.lastindex), 3, m.end(m.lastindex)) for m in CONTEXT.finditer(text)
+                  if hard_to_guess(m[m.lastindex], min_guesses)]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     if long_hex:
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]

@@ -40,6 +40,14 @@ def test_hard_values_in_context_are_secrets_and_placeholders_are_not():
     assert secret_spans(TEXTS[9].encode()) == []
 
 
+@pytest.mark.parametrize("text, value", [
+    ('secret: "blue tiger lamp 93"', "blue tiger lamp 93"), ("passphrase => 'correct horse, battery; staple' ok", "correct horse, battery; staple"),
+    (r'{"pwd": "one \" lamp <tree>", "id": "7"}', r'one \" lamp <tree>'), ('pwd: "tR7#kQ9!vX2z\nnext" line', "tR7#kQ9!vX2z")])
+def test_quoted_values_are_costed_and_marked_whole(text, value):
+    # The values are made up for the test.
+    assert [text[a:b] for a, kind, b in secret_spans(text.encode()) if kind == 3] == [value]
+
+
 @pytest.mark.parametrize("easy, hard", [("password", "pqzsvowk"), ("qwertyuiop", "qmwzeprtio"), ("aaaaaaaaaa", "akqpzmxwro"),
                                         ("1999-12-31", "1973528460"), ("abcabcabcabc", "abckqzmwpxyo"), ("p4ssw0rd", "p4kzw0qm")])
 def test_guess_cost_finds_the_pattern(easy, hard):
