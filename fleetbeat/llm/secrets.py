@@ -33,7 +33,8 @@ CONTEXT = re.compile(r"""(?:passphrase|password|passwd|passcode|pwd|secret|token
 CONTEXT_WORDS = (b"pass", b"pwd", b"secret", b"token", b"key", b"credential")
 # Values that take more guesses than ten to this power are secrets.
 MIN_GUESSES = 8.0
-STRETCH = 64
+# How far back one segment of a value may reach, other than a repeat.
+REACH = 64
 HEX_BYTES = bytes(48 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 # Words that people build passwords and placeholders from, most common first.
 COMMON_WORDS = (
@@ -53,13 +54,15 @@ DATE = re.compile(r"(?:19|20)\d\d[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d
 LEET = str.maketrans("013457$@!", "oieastsai")
 
 
-def guess_cost(value: str, ranks: dict[str, int] = RANKS) -> float:
+def guess_cost(value: str, ranks: dict[str, int] = RANKS, enough: float = float("inf")) -> float:
     """Log10 of the guesses needed for ``value`` under its cheapest segmentation.
 
     Costs: a common word its rank (twice that with capitals or digits for letters), a date
     the days of two centuries, a repeat what it repeats times the number of repeats, a
     keyboard walk its starts and length, anything else 10, 26, 62 or 95 to the number of
-    characters. Every further segment doubles the guesses.
+    characters. Every further segment doubles the guesses. Segments are at most ``REACH``
+    long, but something shorter may repeat any number of times, so the work is in proportion
+    to the value's length. It ends early once no way on can cost less than ``enough``.
     """
     n, lower = len(value), value.lower()
     plain, longest = lower.translate(LEET), max(map(len, ranks), default=0)
@@ -72,37 +75,36 @@ def guess_cost(value: str, ranks: dict[str, int] = RANKS) -> float:
         if m := DATE.match(value, i):
             dates.setdefault(m.end(), []).append(i)
     cost = [0.0] * (n + 1)
+    same = [0] * (REACH // 2 + 1)  # for each width: how many characters up to here equal the one that far before
+    cheap = 0  # the last place that costs less than enough
     for end in range(1, n + 1):
         best, alphabet = float("inf"), 0
-        for start in range(end - 1, -1, -1):
+        for start in range(end - 1, max(0, end - REACH) - 1, -1):
             alphabet = max(alphabet, kind[start])
             best = min(best, cost[start] + (end - start) * log10(alphabet) + (0.3 if start else 0))
         for start in range(max(0, end - longest), end - 1):
             rank = min(ranks.get(lower[start:end], 1 << 40), 2 * ranks.get(plain[start:end], 1 << 40))
             if rank < 1 << 40:
                 best = min(best, cost[start] + log10(rank * (1 if value[start:end].islower() else 2)) + (0.3 if start else 0))
-        for length in range(3, walk[end - 1] + 1):
+        for length in range(3, min(walk[end - 1], REACH) + 1):
             best = min(best, cost[end - length] + log10(40 * length) + 0.3)
         for start in dates.get(end, ()):
             best = min(best, cost[start] + log10(73_000 if end - start > 4 else 200) + 0.3)
-        for width in range(1, end // 2 + 1):
-            times = 1
-            while end - (times + 1) * width >= 0 and value[end - (times + 1) * width:end - times * width] == value[end - width:end]:
-                times += 1
+        for width in range(1, min(end - 1, REACH // 2) + 1):
+            same[width] = same[width] + 1 if value[end - 1] == value[end - 1 - width] else 0
+            times = same[width] // width + 1
             if times > 1 and width * times > 2:
                 start = end - times * width
                 unit = sum(log10(k) for k in kind[start:start + width])
                 best = min(best, cost[start] + unit + log10(times) + 0.3)
         cost[end] = best
+        if best < enough:
+            cheap = end
+        elif end - cheap >= REACH:
+            return best
     return cost[n]
 
 
-def hard_to_guess(value: str, min_guesses: float) -> bool:
-    """Whether some stretch of ``value`` takes that many guesses. Long values are costed in
-    stretches, which keeps the work in proportion to their length."""
-    return any(guess_cost(value[i:i + STRETCH]) >= min_guesses for i in range(0, len(value), STRETCH))
-
-
 def secret_spans(raw: bytes, min_guesses: float = MIN_GUESSES) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every secret in a text, in code points and sorted; kinds
     as numbered in ``KINDS``."""
@@ -116,7 +118,7 @@ def secret_spans(raw: bytes, min_guesses: float = MIN_GUESSES) -> list[tuple[int
     if context:
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
         found += [(m.start(m.lastindex), 3, m.end(m.lastindex)) for m in CONTEXT.finditer(text)
-                  if hard_to_guess(m[m.lastindex], min_guesses)]
+                  if guess_cost(m[m.lastindex], enough=min_guesses) >= min_guesses]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     if long_hex:
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]

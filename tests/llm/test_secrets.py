@@ -54,6 +54,15 @@ def test_guess_cost_finds_the_pattern(easy, hard):
     assert guess_cost(easy) + 1 < guess_cost(hard)
 
 
+def test_long_values_are_costed_whole_in_linear_time():
+    # Values made up for the test: each run is easy to guess, all of them together are not.
+    runs = "".join(c * 64 for c in "kqzmx")
+    assert guess_cost(runs[:64]) < 8 < guess_cost(runs)
+    assert [s[1:] for s in secret_spans(f"pwd: {runs}".encode())] == [(3, 5 + len(runs))]
+    assert secret_spans(b"pwd: " + b"k" * 5_000) == []
+    assert len(secret_spans(b"pwd: " + bytes(33 + i * i % 89 for i in range(500_000)).translate(None, b"\"',;<>`"))) == 1
+
+
 def test_masking(documents, odd_documents):
     docs = documents(TEXTS)
     rows = {r.doc_id: r for r in mask_secrets(docs).collect()}
