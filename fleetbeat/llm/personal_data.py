@@ -1,9 +1,10 @@
 """Personal data in texts, and words that give it away.
 
-E-mail addresses, IP addresses, card and phone numbers are found by pattern. A word near
-such a value can disclose it too: a name that the corpus uses only beside one address says
+E-mail addresses, IP addresses, card and phone numbers are found by pattern. A word can
+disclose such a value too: a name that the corpus uses only in texts with one address says
 as much as the address. How much a word reveals is the mutual information between word and
-value, as a share of the value's own information; both are counted over all documents.
+value, as a share of the value's own information; both are counted in whole documents. A
+word that discloses a value counts as personal wherever it occurs.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +23,10 @@ from xxhash import xxh64_intdigest
 
 from fleetbeat.llm.decontamination import benchmark_words
 from fleetbeat.llm.secrets import span_text
+from fleetbeat.llm.shared_numbers import SharedNumbers
+from fleetbeat.llm.simhash import close_fingerprints, simhash
 from fleetbeat.llm.texts import describe_texts, text_slices
+from fleetbeat.operators.components import connected_components
 from fleetbeat.sources.shipping import ship_package
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -31,10 +37,8 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TERM = re.compile(r"[0-9A-Za-z\u0080-\U0010FFFF]+")
 NOT_DIGITS = bytes(b for b in range(256) if not 48 <= b <= 57)
-# Words on each side of a value that count as near it.
-NEAR_WORDS = 5
-# A word discloses a value from this share of the value's information on, if it stands
-# beside it in at least this many different surroundings (copies of a text are one).
+# A word discloses a value from this share of the value's information on, if both occur in
+# at least this many different texts (copies and near-copies of a text are one).
 MIN_DISCLOSURE = 0.8
 MIN_CONTEXTS = 3
 
@@ -82,58 +86,120 @@ def personal_spans(raw: bytes) -> tuple[str, list[tuple[int, int, int]]]:
     return text, sorted(found)
 
 
-def signed(number: int) -> int:
-    return number - (1 << 64) if number >> 63 else number
+def hashes(words: Iterable[bytes]) -> np.ndarray:
+    return np.array([xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
 
 
-def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The words around each value: which value, which word, where, and a hash of the
-    surroundings. Words that are part of a value don't count."""
-    out = []
-    for k, (start, kind, end) in enumerate(spans):
-        value = signed(xxh64_intdigest(f"{kind}:{text[start:end].lower()}".encode()))
-        low = max([0, start - 200, *[b for _, _, b in spans[max(0, k - 3):k] if b <= start]])
-        high = min([len(text), end + 200, *[a for a, _, _ in spans[k + 1:k + 4] if a >= end]])
-        before = [m for m in TERM.finditer(text, low, start) if m.start() > low or low == 0][-NEAR_WORDS:]
-        after = [m for m in TERM.finditer(text, end, high) if m.end() < high or high == len(text)][:NEAR_WORDS]
-        words = [m[0].encode().lower() for m in before + after]
-        context = signed(xxh64_intdigest(b" ".join(words)))
-        out += [{"value": value, "term": signed(xxh64_intdigest(w)), "context": context, "start": m.start(), "end": m.end()}
-                for m, w in zip(before + after, words) if len(w) > 2 and not w.isdigit()]
-    return out
+def value_hashes(text: str, spans: list[tuple[int, int, int]]) -> np.ndarray:
+    """Of each different value in a text."""
+    return hashes(sorted({f"{kind}:{text[a:b].lower()}".encode() for a, kind, b in spans}))
+
+
+def blanked(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """``text`` with spaces in place of its values, which leaves all other words in place."""
+    out, at = [], 0
+    for start, _, end in spans:
+        if end > at:
+            start = max(start, at)
+            out += [text[at:start], " " * (end - start)]
+            at = end
+    return "".join(out) + text[at:]
+
+
+def other_words(raw: bytes, text: str, spans: list[tuple[int, int, int]]) -> set[bytes]:
+    """The different words of a text that are not part of a value and could disclose one."""
+    return {w for w in benchmark_words(blanked(text, spans).encode() if spans else raw) if len(w) > 2 and not w.isdigit()}
 
 
 def document_frequencies(docs: DataFrame) -> DataFrame:
-    """``term, n``: in how many documents each word occurs. Counts are added up within a
-    slice of texts before they are shuffled."""
+    """``key, number``: in how many documents each word occurs outside values. Counts are
+    added up within a slice of texts before they are shuffled."""
     ship_package(docs.sparkSession)
 
     def count(batches):
         for _, texts in text_slices(batches, 32 << 20):
             seen: Counter = Counter()
-            for text in texts:
-                seen.update(set(benchmark_words(text)))
-            yield pa.RecordBatch.from_arrays([pa.array([signed(xxh64_intdigest(w)) for w in seen], pa.int64()),
-                                              pa.array(list(seen.values()), pa.int64())], names=["term", "n"])
-
-    return docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-
-
-def disclosing_terms(docs: DataFrame, near: DataFrame, min_disclosure: float = MIN_DISCLOSURE,
-                     min_contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """``value, term`` pairs in which the word gives the value away. ``near``: a row for
-    each word near a value (``row_id, value, term, context``)."""
-    per_value = near.groupBy("value").agg(F.count_distinct("row_id").alias("n_value"))
-    pairs = (near.groupBy("value", "term")
-             .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row_id").alias("n_both"))
-             .where(F.col("contexts") >= min_contexts).checkpoint())
-    if pairs.isEmpty():  # no word can qualify, so the corpus needn't be counted
-        return pairs.select("value", "term")
-    total = docs.count()
-    shared = F.log(F.col("n_both") * float(total) / (F.col("n_value") * F.col("n")))
+            for raw in texts:
+                seen.update(other_words(raw, *personal_spans(raw)))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes(seen)), pa.array(list(seen.values()), pa.int64())],
+                                             names=["key", "number"])
+
+    return docs.select("text").mapInArrow(count, "key long, number long").groupBy("key").agg(F.sum("number").alias("number"))
+
+
+def text_groups(prints: DataFrame) -> DataFrame:
+    """``print, component``: one number for all fingerprints of near-copies."""
+    unique = prints.select("print").distinct().select(F.col("print").alias("node"), "print").checkpoint()
+    return (unique.join(connected_components(close_fingerprints(unique)), "node", "left")
+            .select("print", F.coalesce("component", "node").alias("component")))
+
+
+def disclosing_terms(docs: DataFrame, values: DataFrame, total: int, min_disclosure: float = MIN_DISCLOSURE,
+                     min_contexts: int = MIN_CONTEXTS) -> SharedNumbers | None:
+    """Hashes of the words that give a value away, or None if there cannot be any.
+    ``values``: a row for each document and value in it (``value``, and the document's
+    fingerprint ``print``); ``total``: the number of documents."""
+    per_text = values.groupBy("value", "print").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    # No word can share more texts with a value than the value has.
+    if per_text.groupBy("value").count().where(F.col("count") >= min_contexts).isEmpty():
+        return None
+    groups = text_groups(per_text).checkpoint()
+    often = (per_text.join(groups, "print").groupBy("value")
+             .agg(F.sum("n").alias("number"), F.count_distinct("component").alias("contexts"))
+             .where((F.col("contexts") >= min_contexts) & (F.col("number") < total)))
+    value_counts = SharedNumbers(often.select(F.col("value").alias("key"), "number"), "value-counts")
+    if not value_counts.size:
+        return None
+    word_counts = SharedNumbers(document_frequencies(docs), "word-counts")
+    group_of = SharedNumbers(groups.select(F.col("print").alias("key"), F.col("component").alias("number")), "text-groups")
+
+    def share(n_both, n_value, n_word):
+        return np.log(n_both * (total / n_value) / n_word) / np.log(total / n_value)
+
+    def pairs(batches):
+        for _, texts in text_slices(batches):
+            found = [(raw, *personal_spans(raw)) for raw in texts]
+            found = [f for f in found if f[2]]
+            own = [value_hashes(text, spans) for _, text, spans in found]
+            counts = np.split(value_counts.get(np.concatenate([*own, np.zeros(0, np.int64)])), np.cumsum([len(v) for v in own]))
+            held = [(f, v[n > 0], n[n > 0]) for f, v, n in zip(found, own, counts) if n.any()]
+            if not held:
+                continue
+            words = [hashes(other_words(*f)) for f, _, _ in held]
+            n_words = np.split(word_counts.get(np.concatenate(words)), np.cumsum([len(w) for w in words]))
+            group = group_of.get(simhash([f[0] for f, _, _ in held]).view(np.int64))
+            for (_, values, n_values), terms, n_terms, component in zip(held, words, n_words, group):
+                terms, n_terms = terms[n_terms >= min_contexts], n_terms[n_terms >= min_contexts]
+                for value, n_value in zip(values, n_values):
+                    # Only words that would disclose the value if they shared as many documents as they can.
+                    able = share(np.minimum(n_value, n_terms), n_value, n_terms) >= min_disclosure - 1e-9
+                    if not (n := int(able.sum())):
+                        continue
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(n, value)), pa.array(terms[able]), pa.array(np.full(n, component)),
+                         pa.array(np.full(n, n_value)), pa.array(n_terms[able])],
+                        names=["value", "term", "component", "n_value", "n_term"])
+
     own = F.log(F.lit(float(total)) / F.col("n_value"))
-    return (pairs.join(per_value, "value").join(document_frequencies(docs), "term")
-            .where((own > 0) & (shared >= min_disclosure * own)).select("value", "term"))
+    shared = F.log(F.col("n_both") * float(total) / (F.col("n_value") * F.col("n_term")))
+    found = (docs.select("text").mapInArrow(pairs, "value long, term long, component long, n_value long, n_term long")
+             .groupBy("value", "term", "n_value", "n_term", "component").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("value", "term", "n_value", "n_term").agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("contexts"))
+             .where((F.col("contexts") >= min_contexts) & (shared >= min_disclosure * own)))
+    terms = SharedNumbers(found.select(F.col("term").alias("key")).distinct().withColumn("number", F.lit(1).cast("long")),
+                          "disclosing-words")
+    return terms if terms.size else None
+
+
+def term_spans(texts: list[bytes], found: list[tuple[str, list[tuple[int, int, int]]]],
+               disclosing: SharedNumbers) -> list[list[tuple[int, int, int]]]:
+    """Every occurrence of a disclosing word in each text, outside the values in ``found``."""
+    words = [other_words(raw, *own) for raw, own in zip(texts, found)]
+    distinct = list(set().union(*words))
+    known = {w for w, n in zip(distinct, disclosing.get(hashes(distinct))) if n}
+    return [[] if known.isdisjoint(own) else
+            [(m.start(), 4, m.end()) for m in TERM.finditer(blanked(text or raw.decode(), spans)) if m[0].encode().lower() in known]
+            for raw, own, (text, spans) in zip(texts, words, found)]
 
 
 def find_personal_data(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE,
@@ -146,38 +212,30 @@ def find_personal_data(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE,
     NULL and empty texts have none. Spans of different kinds may overlap. Repeated rows
     are each described, and alike.
     """
-    near_type = T.ArrayType(T.StructType.fromDDL("value long, term long, context long, start long, end long"))
+    fields = [*[(f"n_{k}", T.LongType()) for k in KINDS[:4]], ("base_sha256", T.StringType()),
+              ("spans", T.StringType()), ("n_term", T.LongType())]
 
-    def describe(texts):
-        found = [personal_spans(t) for t in texts]
+    def describe(texts, found, disclosing=None):
         spans = [own for _, own in found]
-        base = [span_text(own, KINDS) for own in spans]
+        terms = term_spans(texts, found, disclosing) if disclosing else [[] for _ in texts]
         return [*[[sum(s[1] == k for s in own) for own in spans] for k in range(4)],
-                [hashlib.sha256(b.encode()).hexdigest() for b in base], base,
-                [signed(xxh64_intdigest(t)) if own else 0 for t, own in zip(texts, spans)],
-                [nearby_terms(text, own) for text, own in found]]
+                [hashlib.sha256(span_text(own, KINDS).encode()).hexdigest() for own in spans],
+                [span_text(sorted(own + more), KINDS) for own, more in zip(spans, terms)], [len(t) for t in terms]]
 
-    fields = [*[(f"n_{k}", T.LongType()) for k in KINDS[:4]], ("base_sha256", T.StringType()),
-              ("spans", T.StringType()), ("text_hash", T.LongType()), ("near", near_type)]
-    base = describe_texts(docs, ["doc_id"], fields, describe).checkpoint()
-    near = base.select(F.xxhash64("doc_id", "text_hash").alias("row_id"), F.inline("near"))
-    pairs = disclosing_terms(docs, near, min_disclosure, min_contexts)
-    terms = (near.join(pairs, ["value", "term"]).groupBy("row_id")
-             .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms")))
-    # Spans come sorted by start, then kind as listed; terms are last of their start.
-    listed = F.filter(F.split("spans", ","), lambda s: s != "")
-    added = F.transform("terms", lambda t: F.concat_ws(":", F.lit("term"), t["start"], t["end"]))
-    merged = F.concat(F.transform(F.sequence(F.lit(0), F.size(listed) - 1),
-                                  lambda i: F.struct(F.split(listed[i], ":")[1].cast("long").alias("at"),
-                                                     i.alias("rank"), listed[i].alias("span"))),
-                      F.transform(added, lambda s: F.struct(F.split(s, ":")[1].cast("long").alias("at"),
-                                                            F.lit(1 << 30).alias("rank"), s.alias("span"))))
-    spans = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(
-        F.array_join(F.transform(F.array_sort(merged), lambda s: s["span"]), ","))
-    return (base.withColumn("row_id", F.xxhash64("doc_id", "text_hash"))
-            .join(terms, "row_id", "left")
-            .select("doc_id", *[f"n_{k}" for k in KINDS[:4]], "base_sha256", spans.alias("spans"),
-                    F.coalesce(F.size("terms"), F.lit(0)).cast("long").alias("n_term")))
+    def describe_values(texts):
+        found = [personal_spans(t) for t in texts]
+        held = np.array([bool(own) for _, own in found], bool)
+        prints = np.zeros(len(texts), np.int64)
+        prints[held] = simhash([t for t, own in zip(texts, held) if own]).view(np.int64)
+        return [*describe(texts, found), [value_hashes(*own) for own in found], prints]
+
+    base = describe_texts(docs, ["doc_id"], [*fields, ("values", T.ArrayType(T.LongType())), ("print", T.LongType())],
+                          describe_values).checkpoint()
+    disclosing = disclosing_terms(docs, base.select("print", F.explode("values").alias("value")), base.count(),
+                                  min_disclosure, min_contexts)
+    if disclosing is None:
+        return base.drop("values", "print")
+    return describe_texts(docs, ["doc_id"], fields, lambda texts: describe(texts, [personal_spans(t) for t in texts], disclosing))
 
 
 def sanitise(docs: DataFrame, found: DataFrame) -> DataFrame:

@@ -56,6 +56,19 @@ def test_words_that_disclose_an_address_are_found_and_removed(documents):
     assert clean[0] == "ask   at [EMAIL] about case 0 today" and clean[10] == texts[10]
 
 
+def test_disclosing_words_are_found_far_from_the_address_and_without_it(documents):
+    # Letters made up for the test.
+    topics = ["roof tiles leak", "garden walls crack", "kitchen sinks drip", "cellar doors jam", "attic stairs creak"]
+    texts = [f"Quibblewick writes: {(topic + ' and ') * 80} so answer q.w@mail.example" for topic in topics]
+    texts += ["yesterday QUIBBLEWICK met quibblewick's aunt"]
+    texts += [f"a neighbour writes: so answer and {topic} says number {i}" for i in range(20) for topic in topics]
+    texts += [f"the zanzibar note {'goes on and ' * 200} to zed@mail.example, copy {i}" for i in range(5)]  # near-copies are one text
+    rows = {r.doc_id: r for r in find_personal_data(documents(texts)).collect()}
+    assert all(rows[i].spans.startswith("term:0:11,email:") and rows[i].n_term == 1 for i in range(5))
+    assert rows[5].spans == "term:10:21,term:26:37"
+    assert all(rows[i].n_term == 0 for i in range(6, len(texts)))
+
+
 def test_odd_documents(odd_documents):
     assert find_personal_data(odd_documents).count() == odd_documents.count()
     assert find_personal_data(odd_documents.limit(0)).count() == 0
