@@ -1,8 +1,9 @@
 """A bigram language model with interpolated modified Kneser-Ney smoothing.
 
 Counting runs in Spark: tasks count what they read, sort it and send it, packed as arrays,
-to the shard that owns the range of keys; shards merge and write their part of the model as
-sorted arrays to the shared checkpoint folder. Scoring tasks map those files into memory and
+to the shard that owns the keys; shards merge and write their part of the model as sorted
+arrays to the shared checkpoint folder. Pairs are dealt by both their words, so the
+successors of a frequent word are spread over all shards. Scoring tasks map those files into memory and
 look up the tokens of many texts at once, so a worker holds only the pages it touches.
 """
 
@@ -27,6 +28,7 @@ from fleetbeat.sources.shipping import ship_package
 BATCH_TOKENS = 4 << 20
 END = xxh64_intdigest(b"")
 PACKED = "shard int, keys binary, counts binary"
+PAIR_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,9 +61,32 @@ def packed_rows(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.
                                                 pa.binary())], names=["shard", "keys", "counts"])
 
 
-def unpacked(rows: pa.Table, dtype=np.uint64) -> tuple[np.ndarray, np.ndarray]:
-    return merged(np.frombuffer(b"".join(rows["keys"].to_pylist()), dtype),
-                  np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32))
+def merge_lists(rows: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The shard of packed rows, its distinct keys and the sums of their counts. Lists are merged
+    as they come, so that memory follows the distinct keys and not the number of lists."""
+    keys, counts, held, size, shard = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0, -1
+    for batch in rows:
+        for number, own, n in zip(*(batch.column(c) for c in ("shard", "keys", "counts"))):
+            shard = number.as_py()
+            held.append((np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(n.as_buffer(), np.uint32)))
+            size += len(held[-1][0])
+            if size > max(len(keys), BATCH_TOKENS):
+                keys, counts = merged(*map(np.concatenate, zip((keys, counts), *held)))
+                held, size = [], 0
+    return shard, *merged(*map(np.concatenate, zip((keys, counts), *held)))
+
+
+def by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard number that occurs, and the places where it does, in order."""
+    order = np.argsort(shard, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+        if len(part):
+            yield int(shard[part[0]]), part
+
+
+def pair_shards(pairs: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each pair, by a hash of both words."""
+    return (((pairs * PAIR_MIXER) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
 def sorted_lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,12 +166,11 @@ def count_words(docs: DataFrame, folder: str, shards: int) -> Vocabulary:
         for hashes, _ in batched_tokens(batches):
             yield packed_rows(*merged(hashes, np.ones(len(hashes), np.uint32)), bounds)
 
-    def write(rows: pa.Table) -> pa.Table:
-        shard = rows["shard"][0].as_py()
-        keys, counts = unpacked(rows)
+    def write(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, keys, counts = merge_lists(rows)
         save_array(folder, f"words-{shard}", keys)
         save_array(folder, f"word-counts-{shard}", counts)
-        return pa.table({"shard": pa.array([shard], pa.int32()), "words": [len(keys)], "tokens": [int(counts.sum())]})
+        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "words": [len(keys)], "tokens": [int(counts.sum())]})
 
     made = {r["shard"]: r for r in docs.select("text").mapInArrow(count, PACKED).groupBy("shard")
             .applyInArrow(write, "shard int, words long, tokens long").collect()}  # a row for each shard
@@ -185,7 +209,8 @@ class BigramModel:
 
     @cached_property
     def shards(self) -> list[tuple[np.ndarray, ...]]:
-        kinds = (("pairs", np.uint64), ("pair-counts", np.uint32), ("contexts", np.uint32), ("continuations", np.uint32))
+        kinds = (("pairs", np.uint64), ("pair-counts", np.uint32), ("totals", np.int64), ("successors", np.uint32),
+                 ("continuations", np.uint32))
         return [tuple(open_array(self.words.folder, f"{name}-{i}", kind) for name, kind in kinds)
                 for i in range(len(self.words.starts) - 1)]
 
@@ -194,18 +219,18 @@ class BigramModel:
         before, word = (own >> np.uint64(32)).astype(np.int64), (own & np.uint64(0xFFFFFFFF)).astype(np.int64)
         bounds = id_bounds(self.words.size, len(self.shards))
         count, context, continued = np.zeros(len(own), np.int64), np.zeros((len(own), 4)), np.zeros(len(own), np.int64)
-        for which, ids in ((0, before), (1, word)):
-            shard = np.searchsorted(bounds, ids, side="right") - 1
-            for i in np.unique(shard):
-                part = np.flatnonzero(shard == i)
-                keys, counts, contexts, continuations = self.shards[i]
-                place = ids[part] - bounds[i]
-                if which == 0 and len(contexts):
-                    at, known = sorted_lookup(keys, own[part])
-                    count[part] = np.where(known, counts[at], 0)
-                    context[part] = contexts.reshape(-1, 4)[place]
-                elif which == 1 and len(continuations):
-                    continued[part] = continuations[place]
+        for i, part in by_shard(pair_shards(own, len(self.shards))):
+            keys, counts, *_ = self.shards[i]
+            at, known = sorted_lookup(keys, own[part])
+            count[part[known]] = counts[at[known]]
+        for i, part in by_shard(np.searchsorted(bounds, before, side="right") - 1):
+            _, _, totals, successors, _ = self.shards[i]
+            if len(totals):
+                place = before[part] - bounds[i]
+                context[part, 0], context[part, 1:] = totals[place], successors.reshape(-1, 3)[place]
+        for i, part in by_shard(np.searchsorted(bounds, word, side="right") - 1):
+            if len(continuations := self.shards[i][4]):
+                continued[part] = continuations[word[part] - bounds[i]]
         size = self.words.size + 1  # one more for words not seen in training
         single = (np.maximum(continued - self.word_discounts[np.minimum(continued, 3)], 0) / max(self.distinct_pairs, 1)
                   + (self.spare if self.distinct_pairs else 1.0) / size)
@@ -235,39 +260,59 @@ def train_bigrams(docs: DataFrame, shards: int | None = None) -> BigramModel:
     def count(batches):
         for hashes, lengths in batched_tokens(batches):
             pairs = words.pairs(hashes, lengths)[0]
-            yield packed_rows(*merged(pairs, np.ones(len(pairs), np.uint32)), bounds.astype(np.uint64) << np.uint64(32))
-
-    def write_pairs(rows: pa.Table) -> pa.Table:
-        """One shard's pairs and, for each first word: its successors' total count and how
-        many of them were seen once, twice and more often. Passes on, for each second word,
-        how many words of this shard it follows."""
-        shard = rows["shard"][0].as_py()
-        keys, counts = unpacked(rows)
+            keys, counts = merged(pairs, np.ones(len(pairs), np.uint32))
+            dealt = list(by_shard(pair_shards(keys, shards)))
+            yield pa.record_batch({"shard": pa.array([i for i, _ in dealt], pa.int32()),
+                                   "keys": pa.array([keys[part].tobytes() for _, part in dealt], pa.binary()),
+                                   "counts": pa.array([counts[part].astype(np.uint32).tobytes() for _, part in dealt],
+                                                      pa.binary())})
+
+    def write_pairs(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One shard's pairs. Passes on what they add to the sums of each word: 0 the words it
+        follows; 1 to 3 its successors seen once, twice and more often; 4 and 5 (low and
+        high half) how much its successors' total count exceeds those, taken as 1, 2 and 3."""
+        shard, keys, counts = merge_lists(rows)
         save_array(folder, f"pairs-{shard}", keys)
         save_array(folder, f"pair-counts-{shard}", np.minimum(counts, (1 << 32) - 1).astype(np.uint32))
-        before, span = (keys >> np.uint64(32)).astype(np.int64) - bounds[shard], int(ends[shard] - bounds[shard])
-        contexts = [np.bincount(before, counts, span)] + [np.bincount(before[np.minimum(counts, 3) == n], minlength=span)
-                                                          for n in (1, 2, 3)]
-        save_array(folder, f"contexts-{shard}", np.stack(contexts, 1).astype(np.uint32))
-        after, n = np.unique(keys.astype(np.uint32), return_counts=True)
-        summary = pa.table({"shard": pa.array([-1], pa.int32()), "keys": pa.array([b""], pa.binary()),
-                            "counts": pa.array([times_seen(counts).astype(np.int64).tobytes()], pa.binary())})
-        return pa.concat_tables([pa.Table.from_batches([packed_rows(after, n, bounds.astype(np.uint32))]), summary])
-
-    def write_continuations(rows: pa.Table) -> pa.Table:
-        shard = rows["shard"][0].as_py()
-        if shard < 0:
-            return pa.table({"kind": ["pairs"] * len(rows), "times": rows["counts"], "keys": pa.array([0] * len(rows))})
-        keys, counts = unpacked(rows, np.uint32)
-        dense = np.zeros(int(ends[shard] - bounds[shard]), np.uint32)
-        dense[keys.astype(np.int64) - bounds[shard]] = counts
-        save_array(folder, f"continuations-{shard}", dense)
+        before, first = np.unique((keys >> np.uint64(32)).astype(np.uint32), return_index=True)
+        excess = np.add.reduceat(counts - np.minimum(counts, 3), first)
+        sums = [np.unique(keys.astype(np.uint32), return_counts=True),
+                *[(before, np.add.reduceat((np.minimum(counts, 3) == n).astype(np.int64), first)) for n in (1, 2, 3)],
+                (before, excess & 0xFFFFFFFF), (before, excess >> 32)]
+        for kind, (ids, n) in enumerate(sums):
+            packed = packed_rows(ids[n > 0], n[n > 0], bounds.astype(np.uint32))
+            yield pa.RecordBatch.from_arrays([*packed.columns, pa.array([kind] * len(packed), pa.int32())], names=names)
+        yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([b""], pa.binary()),
+                                          pa.array([times_seen(counts).astype(np.int64).tobytes()], pa.binary()),
+                                          pa.array([0], pa.int32())], names=names)
+
+    def write_words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds up the sums of one range of words."""
+        sums = None
+        for batch in rows:
+            shard = batch.column("shard")[0].as_py()
+            if shard < 0:
+                yield pa.record_batch({"kind": ["pairs"] * len(batch), "times": batch.column("counts"),
+                                       "keys": pa.array([0] * len(batch))})
+                continue
+            if sums is None:
+                sums = np.zeros((6, int(ends[shard] - bounds[shard])), np.int64)
+            for ids, n, kind in zip(*(batch.column(c) for c in ("keys", "counts", "kind"))):
+                place = np.frombuffer(ids.as_buffer(), np.uint32).astype(np.int64) - bounds[shard]
+                sums[kind.as_py(), place] += np.frombuffer(n.as_buffer(), np.uint32)
+        if sums is None:
+            return
+        save_array(folder, f"continuations-{shard}", sums[0].astype(np.uint32))
+        save_array(folder, f"successors-{shard}", sums[1:4].T.astype(np.uint32))
+        save_array(folder, f"totals-{shard}", np.array([1, 2, 3, 1, 1 << 32]) @ sums[1:])
+        counts = sums[0][sums[0] > 0]
         groups = np.bincount(np.minimum(counts, 3), minlength=4)[1:]
-        return pa.table({"kind": ["words"], "times": pa.array([np.concatenate((times_seen(counts), groups)).astype(np.int64)
-                                                               .tobytes()], pa.binary()), "keys": [int(counts.sum())]})
+        yield pa.record_batch({"kind": ["words"], "times": pa.array([np.concatenate((times_seen(counts), groups)).astype(np.int64)
+                                                                     .tobytes()], pa.binary()), "keys": [int(counts.sum())]})
 
-    summaries = (docs.select("text").mapInArrow(count, PACKED).groupBy("shard").applyInArrow(write_pairs, PACKED)
-                 .groupBy("shard").applyInArrow(write_continuations, "kind string, times binary, keys long")
+    names = ["shard", "keys", "counts", "kind"]
+    summaries = (docs.select("text").mapInArrow(count, PACKED).groupBy("shard").applyInArrow(write_pairs, PACKED + ", kind int")
+                 .groupBy("shard").applyInArrow(write_words, "kind string, times binary, keys long")
                  .collect())  # two short rows for each shard
     total = lambda kind, n: sum((np.frombuffer(r["times"], np.int64) for r in summaries if r["kind"] == kind),
                                 np.zeros(n, np.int64))

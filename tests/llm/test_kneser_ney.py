@@ -5,10 +5,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetbeat.llm.kneser_ney import discounts, score_texts
+from fleetbeat.llm.kneser_ney import discounts, merge_lists, score_texts, train_bigrams
 
 
 def tokens(text):
@@ -60,6 +61,21 @@ def test_scores_equal_the_formulas(documents, texts):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)  # follows the order of words
 
 
+def test_successors_of_a_frequent_word_are_spread_over_shards(documents):
+    model = train_bigrams(documents([" ".join(f"the w{i}" for i in range(k, 4000, 4)) for k in range(4)]), shards=4)
+    sizes = [len(pairs) for pairs, *_ in model.shards]
+    assert sum(sizes) == model.distinct_pairs and max(sizes) < 1.2 * sum(sizes) / 4
+
+
+def test_lists_are_merged_as_they_come(monkeypatch):
+    monkeypatch.setattr("fleetbeat.llm.kneser_ney.BATCH_TOKENS", 3)
+    lists = [np.array([1, 5, k], np.uint64) for k in (7, 8, 9, 7)]
+    rows = (pa.record_batch({"shard": [2], "keys": [own.tobytes()], "counts": [np.array([1, 2, 3], np.uint32).tobytes()]})
+            for own in lists)
+    shard, keys, counts = merge_lists(rows)
+    assert (shard, keys.tolist(), counts.tolist()) == (2, [1, 5, 7, 8, 9], [4, 8, 6, 3, 3])
+
+
 def test_odd_and_no_training_documents(odd_documents):
     assert score_texts(odd_documents, F.lit(False)).count() == odd_documents.count()
     rows = score_texts(odd_documents, F.lit(True)).collect()
