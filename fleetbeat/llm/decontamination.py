@@ -2,8 +2,9 @@
 
 Each slice of documents (a shard) gets a suffix array over its words. Every suffix of a
 benchmark item is looked up there by binary search, which gives all places where the
-item's next words occur verbatim; each place is then followed word by word to find how
-far the match goes. Shards are searched where they are read: texts are never shuffled.
+item's next words occur verbatim; each place is then followed word by word, through a suffix
+array of the benchmark, to find how far the longest match goes. Shards are searched where
+they are read: texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -41,12 +42,48 @@ class Windows(NamedTuple):
     at: np.ndarray  # where each window first occurs in `words`
     width: np.ndarray  # its number of words
     items: list[list[str]]  # the items that hold it
+    suffixes: np.ndarray  # all places in `words`, in the order of the words from there on
+    low: np.ndarray  # the range of `suffixes` that start with each window
+    high: np.ndarray
+    owner: np.ndarray  # for each of `suffixes`, its item's place in `ids`
+    ids: list[str | None]  # all items, sorted; those without an id are last
+
+
+def suffix_order(words: np.ndarray, longest: int) -> np.ndarray:
+    """All places in the order of the ``longest`` words from there on, or more."""
+    rank, step = words, 1
+    while True:
+        later = np.concatenate((rank[step:], np.zeros(min(step, len(rank)), np.int64)))
+        order = np.lexsort((later, rank))
+        new = np.concatenate(([False], (np.diff(rank[order]) != 0) | (np.diff(later[order]) != 0)))
+        rank = np.empty(len(words), np.int64)
+        rank[order] = np.cumsum(new) + 1
+        step *= 2
+        if step >= longest or new[1:].all():
+            return order
+
+
+def narrow(words: np.ndarray, suffixes: np.ndarray, low: np.ndarray, high: np.ndarray, depth: np.ndarray | int,
+           wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each range of ``suffixes`` that goes on with the word ``wanted`` after ``depth`` words."""
+    ends = []
+    for least in (wanted, wanted + 1):
+        a, b = low.copy(), high.copy()
+        while (open_ := a < b).any():
+            mid = (a + b) >> 1
+            at = suffixes[np.minimum(mid, len(suffixes) - 1)] + depth
+            right = words[np.minimum(at, len(words) - 1)] < least
+            a, b = np.where(open_ & right, mid + 1, a), np.where(open_ & ~right, mid, b)
+        ends.append(a)
+    return ends[0], ends[1]
 
 
 def index_windows(items: Sequence[tuple[str | None, str | None]], window: int) -> Windows:
     vocabulary: dict[bytes, int] = {}
     words: list[int] = []
     found: dict[tuple[int, ...], tuple[int, set[str]]] = {}
+    items = sorted(items, key=lambda item: (item[0] is None, item[0] or ""))
+    lengths = []
     for item_id, text in items:
         own = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in benchmark_words((text or "").encode())]
         for i in range(max(1, len(own) - window + 1) if own else 0):
@@ -54,8 +91,17 @@ def index_windows(items: Sequence[tuple[str | None, str | None]], window: int) -
             if item_id is not None:
                 holders.add(item_id)
         words += [*own, 0]
-    return Windows(vocabulary, np.array(words + [0], np.int64), np.array([at for at, _ in found.values()], np.int64),
-                   np.array([len(k) for k in found], np.int64), [sorted(ids) for _, ids in found.values()])
+        lengths.append(len(own) + 1)
+    all_words, at = np.array(words + [0], np.int64), np.array([at for at, _ in found.values()], np.int64)
+    width = np.array([len(k) for k in found], np.int64)
+    suffixes = suffix_order(all_words, max(lengths, default=1))
+    low, high = np.zeros(len(at), np.int64), np.full(len(at), len(suffixes))
+    for i in range(window):
+        on = np.flatnonzero(width > i)
+        low[on], high[on] = narrow(all_words, suffixes, low[on], high[on], i, all_words[at[on] + i])
+    owner = np.repeat(np.arange(len(lengths) + 1), [*lengths, 1])[suffixes]
+    return Windows(vocabulary, all_words, at, width, [sorted(ids) for _, ids in found.values()], suffixes, low, high, owner,
+                   [item_id for item_id, _ in items])
 
 
 def suffix_keys(words: np.ndarray, at: np.ndarray, width: np.ndarray | int, window: int, bits: int,
@@ -88,8 +134,9 @@ def search(keys: list[np.ndarray], wanted: list[np.ndarray], after: bool) -> np.
 
 def find_windows(texts: list[bytes], known: Windows, window: int = WINDOW_WORDS):
     """Searches one shard. Returns the word count of each text, the shard's hit words (a
-    flag for each word, texts separated by one slot), the slot where each text starts, and
-    the occurrences as ``(text, window number, first word, matching words)`` arrays."""
+    flag for each word, texts separated by one slot), the slot where each text starts, the
+    range of benchmark suffixes that hold each occurrence's longest match, and the occurrences
+    as ``(text, window number, first word, words of the longest match)`` arrays."""
     split = [benchmark_words(t) for t in texts]
     counts = np.array([len(w) for w in split], np.int64)
     starts = np.concatenate(([0], np.cumsum(counts + 1)))
@@ -99,13 +146,13 @@ def find_windows(texts: list[bytes], known: Windows, window: int = WINDOW_WORDS)
     hit = np.zeros(len(words), bool)
     none = np.zeros(0, np.int64)
     if not len(known.at):
-        return counts, hit, starts, (none, none, none, none)
+        return counts, hit, starts, (none, none), (none, none, none, none)
     # How many words from each place on are words of the benchmark: no match goes further.
     gaps = np.flatnonzero(words == 0)
     run = np.repeat(gaps, np.diff(np.concatenate(([-1], gaps)))) - np.arange(len(words))
     places = np.flatnonzero(run >= known.width.min())
     if not len(places):
-        return counts, hit, starts, (none, none, none, none)
+        return counts, hit, starts, (none, none), (none, none, none, none)
     bits = len(known.vocabulary).bit_length()
     keys = suffix_keys(words, places, run[places], window, bits)
     order = np.lexsort(keys[::-1])
@@ -120,13 +167,21 @@ def find_windows(texts: list[bytes], known: Windows, window: int = WINDOW_WORDS)
     np.add.at(edge, at, 1)
     np.add.at(edge, at + length, -1)
     hit = np.cumsum(edge[:-1]) > 0
+    low, high = known.low[which], known.high[which]
     going = np.arange(len(at))
     while len(going):
-        ours, theirs = words[at[going] + length[going]], known.words[known.at[which[going]] + length[going]]
-        going = going[(ours == theirs) & (ours > 0)]
+        going = going[words[at[going] + length[going]] > 0]
+        ours = words[at[going] + length[going]]
+        a, b = low[going], high[going]
+        on = known.words[known.suffixes[a] + length[going]] == ours
+        several = np.flatnonzero(b - a > 1)
+        a[several], b[several] = narrow(known.words, known.suffixes, a[several], b[several], length[going[several]], ours[several])
+        on[several] = a[several] < b[several]
+        going = going[on]
+        low[going], high[going] = a[on], b[on]
         length[going] += 1
     text = np.searchsorted(starts, at, side="right") - 1
-    return counts, hit, starts, (text, which, at - starts[text], length)
+    return counts, hit, starts, (low, high), (text, which, at - starts[text], length)
 
 
 def benchmark_parts(benchmark: DataFrame, window: int, part_bytes: int = PART_BYTES) -> list[Windows]:
@@ -151,7 +206,7 @@ def search_parts(docs: DataFrame, parts: list[Windows], window: int, columns: li
         for part, texts in text_slices(batches):
             hit, items, longest = None, [set() for _ in texts], [(0, None, None)] * len(texts)
             for known in shared:
-                counts, own, starts, (text, which, at, length) = find_windows(texts, known.value, window)
+                counts, own, starts, (low, high), (text, which, at, length) = find_windows(texts, known.value, window)
                 hit = own if hit is None else hit | own
                 for t, w in np.unique(np.stack([text, which], 1), axis=0).tolist():
                     items[t].update(known.value.items[w])
@@ -159,7 +214,7 @@ def search_parts(docs: DataFrame, parts: list[Windows], window: int, columns: li
                 first = order[np.concatenate(([True], np.diff(text[order]) > 0))] if len(order) else order
                 for i in first:
                     if length[i] > longest[text[i]][0]:
-                        longest[text[i]] = (int(length[i]), int(at[i]), next(iter(known.value.items[which[i]]), None))
+                        longest[text[i]] = (int(length[i]), int(at[i]), known.value.ids[known.value.owner[low[i]:high[i]].min()])
             hits = np.add.reduceat(hit.astype(np.int64), starts[:-1])
             if clean_only:
                 yield part.filter(pa.array(hits == 0))

@@ -47,6 +47,15 @@ def test_longest_match_and_where_it_is():
     assert (texts[best], at[best], length[best], known.items[which[best]]) == (1, 3, 27, ["item"])
 
 
+def test_longest_match_goes_on_as_any_item_does(spark, documents):
+    shared = "read the text below and then choose the one best answer of these four"
+    items = [("a", f"{shared} apples grow here"), ("b", f"{shared} pears ripen late in autumn"), ("c", f"so {shared} pears ripen soon"),
+             (None, f"{shared} plums fall")]
+    texts = [f"x {shared} pears ripen late in winter", f"{shared} plums fall", f"{shared} figs", f"{shared} apples; so {shared} pears"]
+    rows = {r.doc_id: r[6:] for r in benchmark_overlap(documents(texts), spark.createDataFrame(items, "item_id string, text string")).collect()}
+    assert rows == {0: (18, 1, "b"), 1: (16, 0, None), 2: (14, 0, "a"), 3: (16, 15, "c")}
+
+
 def test_odd_documents_and_empty_tables(spark, odd_documents):
     items = spark.createDataFrame([(1, "x"), (2, None), (None, "same text here")], "item_id long, text string")
     clean = drop_contaminated(odd_documents, items)
