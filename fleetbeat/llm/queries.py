@@ -52,10 +52,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals after all documents were inserted as one batch of changes."""
-    counted = token_rollup.count_tokens(read_table(spark, data_dir, "documents"), token_rollup.rank_file())
+    """Token totals after the documents came in several batches: a quarter of them first as
+    drafts of half the text, which were then revised, or deleted and later replaced."""
+    docs = read_table(spark, data_dir, "documents")
+    part = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 8, F.lit(0))
+    half = F.expr("left(text, cast(length(text) / 2 as int))")
+
+    def count(*parts: int, draft: bool = False) -> DataFrame:
+        own = docs.where(part.isin(*parts))
+        return token_rollup.count_tokens(own.withColumn("text", half) if draft else own, token_rollup.rank_file())
+
     folder = scratch_path(spark, "token-rollup")
-    token_rollup.commit(token_rollup.changes(None, counted), folder, "documents")
+    revised = token_rollup.changes(count(3, draft=True), count(3))
+    for batch, changed in (("first", token_rollup.changes(None, count(0, 1, 2))),
+                           ("drafts", token_rollup.changes(None, count(3, 4, draft=True))),
+                           ("revisions", revised),
+                           ("deletes", token_rollup.changes(count(4, draft=True), None)),
+                           ("revisions", revised),  # sent again, which changes nothing
+                           ("last", token_rollup.changes(None, count(4, 5, 6, 7)))):
+        token_rollup.commit(changed, folder, batch)
     return token_rollup.totals(spark, folder)
 
 

@@ -1,6 +1,7 @@
 import pytest
 
-from fleetbeat.llm.token_rollup import changes, commit, count_tokens, rank_file, totals
+from fleetbeat.llm.queries import token_totals
+from fleetbeat.llm.token_rollup import changes, commit, count_tokens, rank_file, stored, totals
 
 COUNTS = "source string, lang string, tokenizer string, tokens long"
 
@@ -36,6 +37,17 @@ def test_two_writers_of_one_batch_count_once(spark, folder):
     assert as_dict(totals(spark, folder)) == {("a", "en", "v1"): (1, 10)}
 
 
+def test_totals_of_a_table_that_came_in_batches(spark, documents, odd_documents, tmp_path, folder, monkeypatch):
+    docs = documents([f"text number {i} " * i for i in range(60)], ["web", "books", "code"] * 20)
+    docs = docs.unionByName(odd_documents.select(docs.columns))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr("fleetbeat.llm.queries.scratch_path", lambda *_: folder)
+    assert as_dict(token_totals(spark, str(tmp_path))) == as_dict(changes(None, count_tokens(docs, rank_file())))
+    rows = stored(spark, folder).collect()
+    assert {r.batch for r in rows if r.documents < 0} == {"deletes"} and len({r.batch for r in rows}) == 5
+    assert len({r.attempt for r in rows}) == 5
+
+
 def test_tokens_of_whole_texts(odd_documents, documents):
     path = rank_file()
     counted = count_tokens(odd_documents, path)
