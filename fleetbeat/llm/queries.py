@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetbeat.llm import (decontamination, kneser_ney, personal_data, quality_net, quality_rules, secrets, simhash,
-                           source_mix, token_rollup, url_rules)
+from fleetbeat.llm import (decontamination, exact_copies, kneser_ney, personal_data, quality_net, quality_rules,
+                           secrets, simhash, source_divergence, source_mix, token_rollup, url_rules)
 from fleetbeat.session import scratch_path
 from fleetbeat.sources.tables import read_table
 
@@ -89,3 +89,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The byte network's quality score of every document."""
     return quality_net.rate_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"),
                                     fold(3, 1))
+
+
+def copies_kept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of all with the same text, for every document."""
+    return exact_copies.group_copies(read_table(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the words that set each apart."""
+    return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))
