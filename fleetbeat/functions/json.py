@@ -15,15 +15,16 @@ def _col(c: Column | str) -> Column:
 def is_complete_array(content: Column | str) -> Column:
     """Whether the text is one complete JSON array (``[]`` included) and nothing else.
 
-    ``json_array_length`` is NULL for anything that does not start with an array or is cut
-    off in it, but stops at the array's end. Text after the end shows when the content is
-    put inside another array and inside an object: only a single value leaves the one with
-    one element and the other with one key.
+    Parsing gives NULL for an array that is cut off or breaks the rules of JSON (single quotes,
+    line breaks in a text), but stops at the array's end. Text after the end shows when the
+    content is put inside another array and inside an object: only a single value leaves the
+    one with one element and the other with one key.
     """
     c = _col(content)
+    parsed = F.from_json(c, "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     alone = ((F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
              & (F.size(F.json_object_keys(F.concat(F.lit('{"content":'), c, F.lit("}")))) == 1))
-    return F.coalesce(F.json_array_length(c).isNotNull() & alone, F.lit(False))
+    return F.coalesce(c.rlike(r"^\s*\[") & parsed.isNotNull() & alone, F.lit(False))
 
 
 def _objects(content: Column) -> Column:

@@ -22,11 +22,11 @@ LAUNCHER_GROUP = "/transit/launcher"
 SHIPPING_SECONDS = 15
 TRACEBACK_LINE = "Traceback (most recent call last):"
 
-FETCHED_REGEX = r"^\[INFO\] Vehicles fetched: ([0-9]+)$"
-SAVED_REGEX = r"^\[INFO\] Saved locally: .*?([^/]+)$"
-UPLOADED_REGEX = r"^\[INFO\] Uploaded to: (.+)$"
-PICKED_REGEX = r"^Latest GTFS file: (.+)$"
-STAMP_IN_NAME_REGEX = r"^vehicle_positions_([0-9]{8}T[0-9]{6}Z)\.json$"
+FETCHED_REGEX = r"^\[INFO\] Vehicles fetched: ([0-9]+)\z"
+SAVED_REGEX = r"^\[INFO\] Saved locally: .*?([^/]+)\z"
+UPLOADED_REGEX = r"^\[INFO\] Uploaded to: (.+)\z"
+PICKED_REGEX = r"^Latest GTFS file: (.+)\z"
+STAMP_IN_NAME_REGEX = r"^vehicle_positions_([0-9]{8}T[0-9]{6}Z)\.json\z"
 
 
 def _extract(regex: str, group: int = 1):

@@ -11,12 +11,12 @@ never leave half-written snapshots): ``<root>/feed=<feed>/snapshot=vehicle_posit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetbeat import schemas
 from fleetbeat.functions.json import snapshot_json, snapshot_reports
-from fleetbeat.functions.paths import folder_name, snapshot_stamp_text
+from fleetbeat.functions.paths import folder_name, snapshot_feed, snapshot_stamp_text, snapshot_time
 from fleetbeat.operators.flatten import flat_columns
 from fleetbeat.session import checkpoint_root, scratch_path
 from fleetbeat.sources.gtfs_realtime import decode_payloads
@@ -59,6 +59,29 @@ def land_snapshots(decoded: DataFrame, root: str) -> str:
     return root
 
 
+def alert_showings(decoded: DataFrame) -> DataFrame:
+    """When each feed showed each service alert: ``feed, header, cause, effect, first_seen,
+    last_seen, polls, withdrawn_at``.
+
+    A showing is an unbroken series of the feed's valid payloads with the alert. It was
+    withdrawn at the feed's next poll, or not yet (NULL) if there is none. Payloads are
+    numbered by feed without their contents, so even years of polls are little to sort.
+    """
+    polls = (decoded.where(F.col("error").isNull())
+             .select(snapshot_feed("path", "pb").alias("feed"), snapshot_time("path", "pb").alias("poll"), "path", "service_alerts")
+             .where("feed is not null and poll is not null"))
+    by_time = Window.partitionBy("feed").orderBy("poll", "path")
+    later = Window.partitionBy("feed").orderBy(F.unix_micros("poll")).rangeBetween(1, Window.unboundedFollowing)
+    numbered = polls.select("path", "feed", "poll", F.row_number().over(by_time).alias("n"), F.min("poll").over(later).alias("next"))
+    alert = ["feed", "header", "cause", "effect"]
+    shown = (polls.select("path", F.explode(F.array_distinct("service_alerts")).alias("alert")).select("path", "alert.*")
+             .join(numbered, "path"))
+    in_alert = Window.partitionBy(*alert).orderBy("n")
+    return (shown.withColumn("series", F.col("n") - F.row_number().over(in_alert)).groupBy(*alert, "series")
+            .agg(F.min("poll").alias("first_seen"), F.max("poll").alias("last_seen"), F.count(F.lit(1)).alias("polls"),
+                 F.max_by("next", "n").alias("withdrawn_at")).drop("series"))
+
+
 def landed_texts(spark: SparkSession, root: str) -> DataFrame:
     """``value, feed, snapshot`` of every landed file. The folder names stay text: without a
     schema, a feed named ``0008`` would be read as the number 8."""
@@ -106,3 +129,8 @@ def land_json_snapshots(spark: SparkSession, data_dir: str, landing_root: str |
     land_snapshots(decode_payloads(feed_payloads(spark, data_dir)), root)
     return landed_texts(spark, root).select("feed", F.col("snapshot").alias("snapshot_name"),
                          F.size(snapshot_reports("value")).cast("bigint").alias("reports"))
+
+
+def service_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every showing of a service alert in ``<data_dir>/feed_payloads``."""
+    return alert_showings(_decoded(spark, data_dir))

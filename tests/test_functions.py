@@ -155,6 +155,10 @@ def test_speed_band(spark, speed, band):
     ('[{"timestamp": "1"}], [2]', False, 0),
     ('[{"timestamp": "1"}], "more": [2]', False, 0),
     ('[5, {"timestamp": "1"}]', True, 1),
+    ("[{'timestamp': '1'}]", False, 0),
+    ('[{"timestamp": "it\'s 1"}]', True, 1),
+    ('[{"timestamp": "1\t"}]', False, 0),
+    ('[{"timestamp": NaN}]', False, 0),
     ('["{\\"timestamp\\": \\"1\\"}", [{}], {"timestamp": "2"}]', True, 1),
 ])
 def test_snapshot_content(spark, content, complete, n):

@@ -104,3 +104,11 @@ def test_launcher_picks_are_judged_over_the_shipping_delay(spark, log_and_files)
     assert got == {(HOST, 2, 16): ("newest", 0),
                    (HOST, 3, 0): ("undecidable", 0),               # the 12:02 poll landed at 12:03:00
                    (HOST, 3, 16): ("behind", 90), (HOST, 5, 0): ("newest", 0), ("i-new", 5, 0): ("undecidable", None)}
+
+
+def test_only_whole_lines_count(spark):
+    messages = ["[INFO] Vehicles fetched: 12", "[INFO] Vehicles fetched: 007", "[INFO] Vehicles fetched: 12\n",
+                " [INFO] Vehicles fetched: 12", "[INFO] Vehicles fetched: 12 ", "[INFO] Vehicles fetched: -1", "[INFO] Vehicles fetched: "]
+    log = spark.createDataFrame([(_t(0), "/transit/poller", HOST, m) for m in messages + messages[:1]],
+                                "log_time timestamp, log_group string, log_stream string, message string")
+    assert sorted(r.vehicles for r in poller_log.fetched_counts(log).collect()) == [7, 12, 12]

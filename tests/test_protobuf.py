@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetbeat.functions.times import event_time
 from fleetbeat.operators import landing
 from fleetbeat.plans import feed_ingest
-from fleetbeat.sources.gtfs_realtime import feed_message_class
+from fleetbeat.sources.gtfs_realtime import decode_payloads, feed_message_class
 
 
 def _payload(entities, with_header=True, version="2.0", ts=1748865751):
@@ -35,9 +35,14 @@ def _payload(entities, with_header=True, version="2.0", ts=1748865751):
             if "timestamp" in fields:
                 vp.timestamp = fields["timestamp"]
         elif kind == "trip_update":
-            ent.trip_update = b"\n\x02T1"
+            ent.trip_update.trip.trip_id = "T1"
         elif kind == "alert":
-            ent.alert = b"\n\x00"
+            ent.alert.SetInParent()
+            for text in fields.get("header", []):
+                ent.alert.header_text.translation.add(text=text)
+            for name in ("cause", "effect"):
+                if name in fields:
+                    setattr(ent.alert, name, fields[name])
     return msg.SerializeToString() if with_header else msg.SerializePartialToString()
 
 
@@ -124,3 +129,43 @@ def test_real_payloads_land_and_read_back(spark, sf001, tmp_dir):
         *cols, F.col("event_time").alias("t"))
     assert want.count() > 0
     assert want.exceptAll(back).count() == 0 and back.exceptAll(want).count() == 0
+
+
+def _entity(body: bytes) -> bytes:
+    """A feed with one entity, whose fields after its id are ``body``."""
+    entity = b"\x0a\x01e" + body
+    return EMPTY_FEED + b"\x12" + bytes([len(entity)]) + entity
+
+
+@pytest.mark.parametrize("body, valid", [
+    (b"\x22\x05\x42\x03\x0a\x01B", True),  # vehicle 'B'
+    (b"\x22\x05\x42\x03\x0a\x01\xff", False),  # a vehicle id that is not UTF-8
+    (b"\x1a\x02\x0a\x00", True),  # a trip update with an empty trip
+    (b"\x1a\x00", False),  # a trip update without a trip
+    (b"\x1a\x04\x0a\x02T1", False),  # a trip that is no message
+    (b"\x2a\x00", True),
+    (b"\x2a\x04\x52\x02\x0a\x00", False),  # an alert text without its text
+], ids=lambda v: v.hex() if isinstance(v, bytes) else "")
+def test_invalid_parts_give_an_error_row(spark, body, valid):
+    payloads = spark.createDataFrame([("/z/bad.pb", bytearray(_entity(body))), ("/z/good.pb", bytearray(GOOD))],
+                                     "path string, content binary")
+    found = {r.path: r for r in feed_ingest.feed_summary(decode_payloads(payloads)).collect()}
+    assert found["/z/good.pb"].error is None
+    assert (found["/z/bad.pb"].error is None, found["/z/bad.pb"].entities) == ((True, 1) if valid else (False, None))
+
+
+def test_alert_showings(spark):
+    detour = ("alert", {"header": ["Detour", "Umleitung"], "effect": 4, "cause": 10})
+    other_case = ("alert", {"header": ["detour"], "effect": 4, "cause": 10})
+    polls = [("a", 0, [detour, detour]), ("a", 30, [detour, other_case]), ("a", 60, None), ("a", 90, [detour]), ("a", 120, []),
+             ("a", 150, [detour, ("alert", {})]), ("b", 0, [detour])]
+    rows = [(f"/in/{feed}/vehicle_positions_20250602T12{s // 60:02}{s % 60:02}Z.pb",
+             bytearray(b"broken" if alerts is None else _payload(alerts))) for feed, s, alerts in polls]
+    got = feed_ingest.alert_showings(decode_payloads(spark.createDataFrame(rows, "path string, content binary"))).collect()
+    second = lambda t: t and t.minute * 60 + t.second
+    assert {(r.feed, r.header, r.cause, r.effect, second(r.first_seen), second(r.last_seen), r.polls, second(r.withdrawn_at))
+            for r in got} == {
+        ("a", "Detour", "CONSTRUCTION", "DETOUR", 0, 90, 3, 120), ("a", "Detour", "CONSTRUCTION", "DETOUR", 150, 150, 1, None),
+        ("a", "detour", "CONSTRUCTION", "DETOUR", 30, 30, 1, 90), ("b", "Detour", "CONSTRUCTION", "DETOUR", 0, 0, 1, None),
+        ("a", None, "UNKNOWN_CAUSE", "UNKNOWN_EFFECT", 150, 150, 1, None)}
+    assert len(got) == 5
