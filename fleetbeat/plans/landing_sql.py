@@ -109,7 +109,7 @@ GROUP BY ALL"""
 CHOSEN = f"""chosen AS (
   SELECT * FROM reports WHERE path IN (
     SELECT path FROM (
-      SELECT path, row_number() OVER (PARTITION BY feed ORDER BY snapshot_time DESC, path DESC) AS rn
+      SELECT path, row_number() OVER (PARTITION BY feed ORDER BY snapshot_time DESC, path) AS rn
       FROM counts WHERE reports > 0) WHERE rn = 1))"""
 
 _REFRESH = _with(SNAPS, COUNTS, REPORTS, CHOSEN)
@@ -186,7 +186,7 @@ ARCHIVE_LANDING_SQL = _with(SNAPS, COUNTS) + """SELECT feed, date_trunc('hour',
 FROM counts GROUP BY ALL"""
 
 # Every tick looks through all files that landed by then.
-REFRESH_TICK_LOG_SQL = _with(SNAPS, COUNTS, REPORTS, """vehicles AS (
+_PUBLISHED = ["""vehicles AS (
   SELECT path, count(DISTINCT vehicle_id) AS vehicles FROM reports GROUP BY path)""", """usable AS (
   SELECT c.*, v.vehicles FROM counts c JOIN vehicles v USING (path) WHERE reports > 0)""", """ticks AS (
   SELECT make_timestamp(30000000 * unnest(range(
@@ -194,11 +194,19 @@ REFRESH_TICK_LOG_SQL = _with(SNAPS, COUNTS, REPORTS, """vehicles AS (
   FROM usable)""", """published AS (
   SELECT * FROM ticks JOIN usable ON modification_time <= tick
   QUALIFY row_number() OVER (PARTITION BY feed, tick ORDER BY snapshot_time DESC, path) = 1)""", """changes AS (
-  SELECT * FROM published QUALIFY path IS DISTINCT FROM lag(path) OVER (PARTITION BY feed ORDER BY tick))""") + """
+  SELECT * FROM published QUALIFY path IS DISTINCT FROM lag(path) OVER (PARTITION BY feed ORDER BY tick))"""]
+
+REFRESH_TICK_LOG_SQL = _with(SNAPS, COUNTS, REPORTS, *_PUBLISHED) + """
 SELECT feed, tick, snapshot_time, reports, vehicles, CAST(epoch(tick) - epoch(snapshot_time) AS BIGINT) AS age_seconds,
        CAST(epoch(lead(tick) OVER (PARTITION BY feed ORDER BY tick)) - epoch(tick) AS BIGINT) AS shown_seconds
 FROM changes"""
 
+PUBLISHED_VERSIONS_SQL = _with(SNAPS, COUNTS, REPORTS, *_PUBLISHED) + """
+SELECT p.tick, count(DISTINCT p.feed) AS feeds, min(p.snapshot_time) AS oldest_snapshot, max(p.snapshot_time) AS newest_snapshot,
+       count(DISTINCT {'v': r.vehicle_id}) AS vehicles, count(DISTINCT {'r': r.route_id}) AS routes,
+       count(DISTINCT {'t': r.trip_id, 'r': r.route_id, 'h': r.trip_start_time, 'd': r.trip_start_date}) AS trips
+FROM published p JOIN reports r USING (path) WHERE p.tick IN (SELECT tick FROM changes) GROUP BY p.tick"""
+
 FEED_OUTAGES_SQL = _with(SNAPS, COUNTS, """times AS (
   SELECT DISTINCT feed, snapshot_time FROM counts WHERE reports > 0)""", """stretches AS (
   SELECT feed, snapshot_time AS outage_start, lead(snapshot_time) OVER (PARTITION BY feed ORDER BY snapshot_time) AS next

@@ -2,8 +2,8 @@
 
 Steps: list the snapshots, fail if there are none; pick each feed's newest snapshot
 that holds reports; parse those files with the explicit schema; derive
-``vehicle_latest``, ``route_metrics`` and ``trip_metrics``; overwrite them as Parquet
-and as one headed CSV each; register them as SQL views.
+``vehicle_latest``, ``route_metrics`` and ``trip_metrics``; publish them as one version, as
+Parquet and as one headed CSV each; register them as SQL views.
 
 Vehicles absent from the newest snapshot of their feed disappear from the tables:
 each refresh describes the newest polls only.
@@ -18,11 +18,12 @@ from fleetbeat.operators import landing, latest, metrics
 from fleetbeat.session import checkpoint_root, scratch_path
 from fleetbeat.sources import outputs
 from fleetbeat.sources.tables import snapshot_files
+from fleetbeat.sources.versions import VersionWriter
 
 
 def newest_reporting(snaps: DataFrame) -> DataFrame:
     """``feed, path, snapshot_time, complete, reports`` of each feed's newest snapshot that
-    holds a report.
+    holds a report; of equal stamps the smallest path counts.
 
     Each feed is searched from its newest file back: first the newest file of every feed,
     then, only for feeds without a report so far, the next two, the next four and so on.
@@ -31,7 +32,7 @@ def newest_reporting(snaps: DataFrame) -> DataFrame:
     :class:`~fleetbeat.operators.landing.NoSnapshotError` when there is no snapshot at all.
     """
     checkpoint_root(snaps.sparkSession)
-    newest_first = Window.partitionBy("feed").orderBy(F.col("snapshot_time").desc(), F.col("path").desc())
+    newest_first = Window.partitionBy("feed").orderBy(F.col("snapshot_time").desc(), "path")
     ranked = (snaps.select("feed", "path", "snapshot_time", F.unix_micros("modification_time").alias("landed"))
               .withColumn("place", F.row_number().over(newest_first)).checkpoint())
     if ranked.isEmpty():
@@ -66,29 +67,21 @@ def refresh_tables(flat: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
-            csv: bool = True, register: bool = True) -> dict[str, DataFrame]:
-    """Overwrite each table as Parquet (and one headed CSV), then register the views.
-    Returns the tables as read back from Parquet."""
-    for name, df in tables.items():
-        outputs.write_parquet(df, out_root, name)
-        if csv:
-            outputs.write_csv(spark.read.parquet(outputs.parquet_path(out_root, name)), out_root, name)
-    if register:
-        return outputs.register_tables(spark, out_root, tables)
-    return {name: spark.read.parquet(outputs.parquet_path(out_root, name)) for name in tables}
-
-
 def refresh(spark: SparkSession, files: DataFrame, out_root: str) -> dict[str, DataFrame]:
     """Run one refresh of ``files`` into ``out_root`` and return the published tables.
 
     The chosen reports are kept in the session's checkpoint folder, so the three tables and
-    six writes do not re-read the landing folder. When no snapshot holds a report, nothing is published and empty tables return.
+    six writes do not re-read the landing folder. When no snapshot holds a report, nothing is
+    published and empty tables return.
     """
     flat = reporting_input(files)
     if flat.isEmpty():
         return refresh_tables(flat)
-    return publish(spark, refresh_tables(flat), out_root)
+    writer = VersionWriter(outputs.versions_root(out_root))
+    version = writer.begin(spark)
+    outputs.publish_tables(refresh_tables(flat), version)
+    writer.finish(spark, version)
+    return outputs.register_tables(spark, out_root)
 
 
 def _refresh_of(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -3,8 +3,7 @@
 * :func:`positions` - every report of every landed snapshot as a flat row (stateless,
   append to a Parquet file sink: exactly once across restarts).
 * :func:`heartbeat_windows` - reports fetched per feed in 30-second windows of poll
-  time, counted per micro-batch and added up on read, so a late file always counts and
-  the query keeps no state.
+  time, merged into one table (:func:`heartbeat_table`) in which late files still count.
 * :func:`network_status_batches` - the KPI row of every snapshot from its own reports,
   with the poll time as the clock; computed per micro-batch in ``foreachBatch``
   because exact distinct counts and top-1-per-vehicle are batch operators.
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 from fleetbeat import schemas
 from fleetbeat.operators import fleet, landing, latest, metrics
 from fleetbeat.params import DEFAULT, Thresholds
-from fleetbeat.streaming.state import exists
+from fleetbeat.sources.versions import exists
+from fleetbeat.streaming.merged import MergedTable
 
 HEARTBEAT_WINDOW = "30 seconds"
 
@@ -47,11 +47,17 @@ def heartbeat_windows(files: DataFrame) -> DataFrame:
 
 
 def total_heartbeat(counts: DataFrame) -> DataFrame:
-    """Adds up the counts that micro-batches wrote for the same feed and window."""
+    """Adds up the counts of the same feed and window."""
     return counts.groupBy("feed", "window_start", "window_end").agg(
         F.sum("snapshots").alias("snapshots"), F.sum("reports").alias("reports"))
 
 
+def heartbeat_table(root: str) -> MergedTable:
+    """The stored counts. Windows over ten minutes behind the newest poll leave the running
+    part hour by hour."""
+    return MergedTable(root, "window_start", total_heartbeat)
+
+
 def network_status_batches(files: DataFrame, thresholds: Thresholds = DEFAULT) -> DataFrame:
     """The KPI row of every snapshot with at least one report, from that snapshot's
     reports alone, with ages measured from its poll time (a batch DataFrame in, e.g.

@@ -17,6 +17,7 @@ from rowcompare import assert_same_rows, duck_connection, spark_rows
 CASES = {
     "archive_landing": (archive.archive_landing, landing_sql.ARCHIVE_LANDING_SQL),
     "feed_outages": (outages.feed_outages, landing_sql.FEED_OUTAGES_SQL),
+    "published_versions": (jobs.published_versions, landing_sql.PUBLISHED_VERSIONS_SQL),
     "refresh_tick_log": (jobs.refresh_tick_log, landing_sql.REFRESH_TICK_LOG_SQL),
     "standardise_reports": (standardise.standardise_reports, standardise_sql.STANDARDISE_REPORTS_SQL),
 }

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetbeat.operators import landing
 from fleetbeat.plans.refresh import refresh
+from fleetbeat.sources import outputs
 from fleetbeat.streaming import jobs, queries
 from fleetbeat.streaming.refresh import start_refresh
 from fleetbeat.streaming.sources import landing_folder_stream
@@ -99,13 +100,13 @@ def test_refresh_ticks_keep_little_state_and_survive_a_lost_checkpoint(spark, fo
                 query.processAllAvailable()
         finally:
             query.stop()
-        return {r.vehicle_id for r in spark.read.parquet(f"{out}/parquet/vehicle_latest").collect()}
+        return {r.vehicle_id for r in outputs.newest_tables(spark, out)["vehicle_latest"].collect()}
 
     assert tick("ckpt", [60, 90, 120, 150, 180]) == {"V180"}
-    assert len(os.listdir(f"{out}/_state")) <= 2
+    assert len(os.listdir(f"{out}/versions")) <= 2
     # The new stream reads all files again, with batch ids from 0; nothing older comes back.
     assert tick("new-ckpt", [210]) == {"V210"}
-    assert len(os.listdir(f"{out}/_state")) <= 4
+    assert len(os.listdir(f"{out}/versions")) <= 4
 
 
 def test_a_file_three_hours_late_still_counts(spark, folder, tmp_dir):
@@ -171,4 +172,48 @@ def test_refresh_stream_with_only_empty_polls_publishes_nothing(spark, tmp_dir):
     assert set(tables) == {"vehicle_latest", "route_metrics", "trip_metrics"}
     assert all(df.count() == 0 for df in tables.values())
     assert tables["trip_metrics"].columns[:4] == ["trip_id", "route_id", "start_time", "start_date"]
-    assert not os.path.exists(os.path.join(tmp_dir, "out", "parquet"))
+    assert not os.path.exists(os.path.join(tmp_dir, "out", "versions"))
+
+
+def test_many_batches_leave_few_files_and_late_ones_still_count(spark, tmp_dir):
+    root, counts, ckpt = (os.path.join(tmp_dir, n) for n in ("landing", "counts", "ckpt"))
+    run = lambda: jobs.run_heartbeat(landing_folder_stream(spark, root, max_files_per_trigger=1), counts, ckpt)
+    for minute in range(0, 200, 10):
+        _land(root, 60 * minute, [_report("V1", "R1", 1.0, BASE)] * 2, 60 * minute + 1)
+    run()
+    _land(root, 0, [], 9000, raw="[]")  # the poll of 12:00 lands again under another folder, after its hour closed
+    os.makedirs(f"{root}/again/zone-1")
+    os.rename(f"{root}/zone-1/vehicle_positions_20250602T120000Z.json", f"{root}/again/zone-1/vehicle_positions_20250602T120000Z.json")
+    _land(root, 60 * 250, [_report("V1", "R1", 1.0, BASE)], 15100)
+    got = {(_epoch(r.window_start) - BASE) // 60: (r.snapshots, r.reports) for r in run().collect()}
+    assert got == {0: (2, 2), **{m: (1, 2) for m in range(10, 200, 10)}, 250: (1, 1)}
+    stored = {folder: len(os.listdir(f"{counts}/{folder}")) for folder in ("running", "archive")}
+    assert stored["running"] <= 4 and stored["archive"] <= 5  # 22 batches, of which four closed an hour
+    with pytest.raises(Exception, match="another checkpoint"):
+        jobs.run_heartbeat(landing_folder_stream(spark, root), counts, ckpt + "-new")
+
+
+def test_readers_see_whole_versions_only(spark, folder, tmp_dir, monkeypatch):
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    stream = lambda: landing_folder_stream(spark, folder, max_files_per_trigger=1)
+    log = jobs.run_version_log(stream(), out, ckpt)
+    seen = outputs.newest_tables(spark, out)
+    _land(folder, 60, [_report("V3", "R2", 5.0, BASE + 55), _report("V4", "R3", 5.0, BASE + 55)], 62)
+    write = outputs.write_parquet
+
+    def die(df, root, name):
+        if name == "trip_metrics":
+            raise OSError("made up: the job dies between two tables")
+        return write(df, root, name)
+
+    monkeypatch.setattr(outputs, "write_parquet", die)
+    with pytest.raises(Exception, match="made up"):
+        jobs.run_version_log(stream(), out, ckpt)
+    monkeypatch.undo()
+    routes = lambda tables: {name: {r.route_id for r in df.collect()} for name, df in tables.items()}
+    assert routes(outputs.newest_tables(spark, out)) == routes(seen) == dict.fromkeys(seen, {"R1"})
+    log = jobs.run_version_log(stream(), out, ckpt)
+    assert routes(outputs.newest_tables(spark, out)) == dict.fromkeys(seen, {"R2", "R3"})
+    assert routes(seen) == dict.fromkeys(seen, {"R1"})  # still readable
+    assert [tuple(r)[1:] for r in log.orderBy("tick").select("tick", "feeds", "vehicles", "routes", "trips").collect()] == [
+        (1, 2, 1, 2), (1, 1, 1, 1), (1, 2, 2, 2)]
