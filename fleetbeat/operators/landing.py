@@ -15,7 +15,7 @@ from fleetbeat.functions.json import is_complete_array, snapshot_reports
 from fleetbeat.functions.paths import folder_name, snapshot_feed, snapshot_time
 from fleetbeat.functions.times import event_time, snapshot_stamp
 from fleetbeat.operators.flatten import flat_columns
-from fleetbeat.operators.ordering import max_before
+from fleetbeat.operators.ordering import count_overtaken, max_before
 
 
 class NoSnapshotError(RuntimeError):
@@ -100,8 +100,7 @@ def late_snapshots(snaps: DataFrame) -> DataFrame:
     Running maxima (see :func:`max_before`) tell which snapshots landed in order with all
     others of their feed. No late one and no poll it missed can lie on different sides of
     such a snapshot, so they part a feed's history into short stretches, and only
-    snapshots out of order in one stretch are compared. The work follows the number of
-    those, however far ahead a stamp is.
+    snapshots out of order in one stretch are counted (see :func:`count_overtaken`).
     """
     s = snaps.select("feed", "path", "snapshot_time", "modification_time",
                      F.unix_micros("snapshot_time").alias("t"),
@@ -110,11 +109,8 @@ def late_snapshots(snaps: DataFrame) -> DataFrame:
     s = max_before(s, ["feed"], -F.col("m"), -F.col("t"), "oldest_to_land", inclusive=True)
     late, early = F.col("newest_landed") > F.col("t"), -F.col("oldest_to_land") < F.col("t")
     s = max_before(s, ["feed"], "m", "m", "stretch", inclusive=True, counts=~late & ~early)
-    missed = s.where(early).select("feed", "stretch", F.col("t").alias("t2"), F.col("m").alias("m2"))
-    same = (F.col("s.feed") == F.col("o.feed")) & F.col("s.stretch").eqNullSafe(F.col("o.stretch"))
-    pairs = s.where(late).alias("s").join(missed.alias("o"), same & (F.col("t2") > F.col("t")) & (F.col("m2") < F.col("m")))
-    return (pairs.groupBy("s.feed", "path", "snapshot_time", "modification_time")
-            .agg(F.count(F.lit(1)).alias("newer_landed")))
+    return (count_overtaken(s.where(late | early), ["feed", "stretch"], "m", "t", "newer_landed").where("newer_landed > 0")
+            .select("feed", "path", "snapshot_time", "modification_time", "newer_landed"))
 
 
 def duplicate_snapshots(snaps: DataFrame) -> DataFrame:

@@ -78,3 +78,24 @@ def max_before(df: DataFrame, keys: Sequence[str], order_micros: Column | str, v
     cond = [F.col(k).eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)] + [F.col("_bucket") == F.col("_cb")]
     joined = d.join(carry, cond, "left")
     return joined.select(*df.columns, F.greatest("_within", "_carry").alias(out))
+
+
+def count_overtaken(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str) -> DataFrame:
+    """Adds ``out`` = how many rows with the same ``keys`` have a smaller ``order`` and a greater
+    ``value`` (both BIGINT; equal ones do not count). No two rows may be the same.
+
+    Values are replaced by their ranks. Two ranks compare like the first bit in which they
+    differ, so at each bit a running count of ones, among the rows that agree in all higher
+    bits, adds up to the answer: ``n log n`` small rows instead of ``n * n`` pairs.
+    """
+    group = Window.partitionBy(*keys)
+    ranked = (df.withColumn("_row", F.struct(*df.columns)).select("_row", *keys, F.col(order).alias("_order"),
+                                                                 (F.dense_rank().over(group.orderBy(value)) - 1).alias("_rank"))
+              .withColumn("_bits", F.length(F.bin(F.max("_rank").over(group)))))
+    each = (ranked.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)))
+            .withColumn("_higher", F.expr("shiftright(_rank, _bit + 1)")).withColumn("_one", F.expr("shiftright(_rank, _bit) & 1")))
+    earlier = (Window.partitionBy(*keys, "_bit", "_higher").orderBy("_order")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    counted = each.withColumn("_ones", F.when(F.col("_one") == 0, F.coalesce(F.sum("_one").over(earlier), F.lit(0))))
+    return (counted.groupBy("_row").agg(F.coalesce(F.sum("_ones"), F.lit(0)).cast("bigint").alias(out))
+            .select("_row.*", out))

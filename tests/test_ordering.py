@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fleetbeat.operators.ordering import max_before, ordered_row_number
+from fleetbeat.operators.ordering import count_overtaken, max_before, ordered_row_number
 
 
 def test_ordered_row_number_matches_sorted_position(spark):
@@ -42,3 +42,17 @@ def test_max_before_matches_brute_force_across_buckets(spark):
             cands = [v2 for (_, k2, t2, v2, u2) in rows
                      if k2 == k and u2 and (t2 <= t if inclusive else t2 < t)]
             assert got[i] == (max(cands) if cands else None), (i, inclusive)
+
+
+def test_overtaken_rows_equal_all_pairs(spark):
+    rng = random.Random(6)
+    rows = [(i, rng.choice("ab"), rng.randrange(40), rng.randrange(40)) for i in range(300)] + [(300, None, 2, 1), (301, None, 1, 2)]
+    df = spark.createDataFrame(rows, "id int, k string, m long, t long")
+    got = {r.id: r.n for r in count_overtaken(df, ["k"], "m", "t", "n").collect()}
+    assert got == {i: sum(k == k2 and m2 < m and t2 > t for _, k2, m2, t2 in rows) for i, k, m, t in rows}
+
+
+def test_a_hundred_thousand_rows_in_reverse_order(spark):
+    df = spark.range(100_000).selectExpr("id as m", "100000 - id as t")
+    wrong = count_overtaken(df, [], "m", "t", "n").where("n != m")
+    assert wrong.count() == 0
