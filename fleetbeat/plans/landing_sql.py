@@ -207,6 +207,16 @@ SELECT p.tick, count(DISTINCT p.feed) AS feeds, min(p.snapshot_time) AS oldest_s
        count(DISTINCT {'t': r.trip_id, 'r': r.route_id, 'h': r.trip_start_time, 'd': r.trip_start_date}) AS trips
 FROM published p JOIN reports r USING (path) WHERE p.tick IN (SELECT tick FROM changes) GROUP BY p.tick"""
 
+VEHICLE_SESSIONS_SQL = _with(SNAPS, REPORTS, """sent AS (
+  SELECT * FROM reports WHERE vehicle_id IS NOT NULL AND event_time <= snapshot_time)""", """times AS (
+  SELECT DISTINCT feed, vehicle_id, event_time FROM sent)""", """gaps AS (
+  SELECT *, coalesce(epoch(event_time) - epoch(lag(event_time) OVER w) > 180, true) AS begins FROM times
+  WINDOW w AS (PARTITION BY feed, vehicle_id ORDER BY event_time))""", """numbered AS (
+  SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY feed, vehicle_id ORDER BY event_time) AS n FROM gaps)""") + """
+SELECT feed, vehicle_id, min(event_time) AS session_start, max(event_time) AS session_end, count(DISTINCT event_time) AS fixes,
+       count(*) AS reports, count(DISTINCT trip_id) AS trips
+FROM numbered JOIN sent USING (feed, vehicle_id, event_time) GROUP BY feed, vehicle_id, n"""
+
 FEED_OUTAGES_SQL = _with(SNAPS, COUNTS, """times AS (
   SELECT DISTINCT feed, snapshot_time FROM counts WHERE reports > 0)""", """stretches AS (
   SELECT feed, snapshot_time AS outage_start, lead(snapshot_time) OVER (PARTITION BY feed ORDER BY snapshot_time) AS next

@@ -8,10 +8,10 @@ from fleetbeat.plans.reports_sql import flat_cte, latest_cte
 
 POLL = ("try_strptime(regexp_extract(source_file, '/[^/]+/vehicle_positions_([0-9]{8}T[0-9]{6}Z)\\.json$', 1), "
          "'%Y%m%dT%H%M%SZ') AS poll_time, nullif(regexp_extract(source_file, '/([^/]+)/[^/]*$', 1), '') AS feed, ")
-_ON_EARTH = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)"
+ON_EARTH = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)"
 
 
-def _metres(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def metres(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return (f"2 * 6371000 * asin(sqrt(least(1, pow(sin((radians({lat1}) - radians({lat2})) / 2), 2) + cos(radians({lat1}))"
             f" * cos(radians({lat2})) * pow(sin((radians({lon1}) - radians({lon2})) / 2), 2))))")
 
@@ -36,12 +36,12 @@ fixes AS (
   SELECT vehicle_id, trip_id, trip_start_date, event_time, min({{'lat': latitude, 'lon': longitude}}) AS pos,
          count(*) FILTER (speed >= 0 AND NOT isnan(speed)) AS speeds,
          sum(speed) FILTER (speed >= 0 AND NOT isnan(speed)) AS speed_sum
-  FROM flat WHERE vehicle_id IS NOT NULL AND trip_id IS NOT NULL AND event_time IS NOT NULL AND {_ON_EARTH}
+  FROM flat WHERE vehicle_id IS NOT NULL AND trip_id IS NOT NULL AND event_time IS NOT NULL AND {ON_EARTH}
   GROUP BY ALL),
 steps AS (
   SELECT *, lag(pos) OVER w AS last_pos, epoch(event_time) - epoch(lag(event_time) OVER w) AS seconds FROM fixes
   WINDOW w AS (PARTITION BY vehicle_id, trip_id, trip_start_date ORDER BY event_time)),
-legs AS (SELECT *, {_metres('pos.lat', 'pos.lon', 'last_pos.lat', 'last_pos.lon')} / 1000 AS km, seconds / 3600 AS hours FROM steps)
+legs AS (SELECT *, {metres('pos.lat', 'pos.lon', 'last_pos.lat', 'last_pos.lon')} / 1000 AS km, seconds / 3600 AS hours FROM steps)
 SELECT vehicle_id, trip_id, trip_start_date, count(*) AS fixes, min(event_time) AS first_fix, max(event_time) AS last_fix,
        coalesce(sum(km) FILTER (km / hours <= 150), 0) AS distance_km,
        sum(km) FILTER (km / hours <= 150) / sum(hours) FILTER (km / hours <= 150) AS travel_kmh,
@@ -52,7 +52,7 @@ CONGESTION_AREAS_SQL = f"""WITH RECURSIVE {flat_cte(POLL)},
 placed AS (
   SELECT date_trunc('hour', poll_time) AS hour, CAST(floor(latitude * 128) AS INT) AS y,
          CAST(floor(longitude * 128) AS INT) AS x, vehicle_id, speed
-  FROM flat WHERE {_ON_EARTH} AND speed >= 0 AND NOT isnan(speed) AND poll_time IS NOT NULL),
+  FROM flat WHERE {ON_EARTH} AND speed >= 0 AND NOT isnan(speed) AND poll_time IS NOT NULL),
 jammed AS (SELECT hour, y, x FROM placed GROUP BY ALL HAVING round(avg(speed), 6) < 15),
 reached AS (
   SELECT hour, y, x, y AS y0, x AS x0 FROM jammed
@@ -68,10 +68,10 @@ BUNCHED_BUSES_SQL = f"""WITH {flat_cte()}, {latest_cte('source_file')},
 buses AS (
   SELECT *, regexp_extract(source_file, '/([^/]+)/[^/]*$', 1) AS feed,
          try_strptime(regexp_extract(source_file, '_([0-9]{{8}}T[0-9]{{6}}Z)\\.json$', 1), '%Y%m%dT%H%M%SZ') AS poll_time
-  FROM latest WHERE vehicle_id IS NOT NULL AND speed > 0 AND NOT isnan(speed) AND {_ON_EARTH}),
+  FROM latest WHERE vehicle_id IS NOT NULL AND speed > 0 AND NOT isnan(speed) AND {ON_EARTH}),
 pairs AS (
   SELECT a.feed, a.route_id, a.vehicle_id, b.vehicle_id AS other_vehicle_id, a.poll_time,
-         {_metres('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS metres
+         {metres('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS metres
   FROM buses a JOIN buses b ON a.source_file = b.source_file AND a.route_id = b.route_id AND a.vehicle_id < b.vehicle_id)
 SELECT feed, route_id, vehicle_id, other_vehicle_id, count(DISTINCT floor(epoch(poll_time) / 30)) AS polls,
        min(poll_time) AS first_seen, max(poll_time) AS last_seen, min(metres) AS nearest_m

@@ -18,6 +18,7 @@ CASES = {
     "archive_landing": (archive.archive_landing, landing_sql.ARCHIVE_LANDING_SQL),
     "feed_outages": (outages.feed_outages, landing_sql.FEED_OUTAGES_SQL),
     "published_versions": (jobs.published_versions, landing_sql.PUBLISHED_VERSIONS_SQL),
+    "vehicle_sessions": (jobs.vehicle_sessions, landing_sql.VEHICLE_SESSIONS_SQL),
     "refresh_tick_log": (jobs.refresh_tick_log, landing_sql.REFRESH_TICK_LOG_SQL),
     "standardise_reports": (standardise.standardise_reports, standardise_sql.STANDARDISE_REPORTS_SQL),
 }

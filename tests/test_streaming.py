@@ -217,3 +217,20 @@ def test_readers_see_whole_versions_only(spark, folder, tmp_dir, monkeypatch):
     assert routes(seen) == dict.fromkeys(seen, {"R1"})  # still readable
     assert [tuple(r)[1:] for r in log.orderBy("tick").select("tick", "feeds", "vehicles", "routes", "trips").collect()] == [
         (1, 2, 1, 2), (1, 1, 1, 1), (1, 2, 2, 2)]
+
+
+def test_a_late_file_joins_two_sessions(spark, tmp_dir):
+    root, fixes, ckpt = (os.path.join(tmp_dir, n) for n in ("landing", "fixes", "ckpt"))
+    send = lambda stamp, landed, *ages: _land(root, stamp, [_report("V1", "R1", 1.0, BASE + stamp - a) for a in ages], landed)
+    run = lambda files: sorted((_epoch(r.session_start) - BASE, _epoch(r.session_end) - BASE, r.fixes, r.reports, r.trips)
+                               for r in jobs.run_sessions(landing_folder_stream(spark, root, max_files_per_trigger=files), fixes, ckpt).collect())
+    send(30, 31, 30)
+    send(210, 211, 30, 30)  # 180 seconds after the last fix: still the same session
+    send(600, 601, 0, -5)  # a fix from the future does not count
+    send(9000, 9001, 0, 8400)  # another hour, which repeats the fix of 600
+    assert run(1) == [(0, 180, 2, 3, 1), (600, 600, 1, 2, 1), (9000, 9000, 1, 1, 1)]
+    send(390, 9100, 30, 0)
+    send(9030, 9101, 0)
+    assert run(5) == [(0, 390, 4, 5, 1), (600, 600, 1, 2, 1), (9000, 9030, 2, 2, 1)]
+    send(570, 9200, 0)
+    assert run(1) == [(0, 600, 6, 8, 1), (9000, 9030, 2, 2, 1)]
