@@ -2,6 +2,10 @@
 
 A batch of changes is turned into signed differences, and the totals are the sum of all
 batches. So a total never needs the documents again, only what was added and taken away.
+
+A batch counts from the moment it is marked as finished, in a table of its own that gets one
+row (one file) when all its differences are written. What a writer that died left behind
+never counts, and the batch can be sent again.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 KEYS = ["source", "lang", "tokenizer"]
 STORED = "batch string, attempt string, source string, lang string, tokenizer string, documents long, tokens long"
 
+FINISHED = "batch string, attempt string"
+
 
 def rank_file(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
     """Path of a byte-pair rank file in ``folder`` (default: the folder that the
@@ -62,30 +68,33 @@ def changes(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
     return both.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
-def stored(spark: SparkSession, folder: str) -> DataFrame:
+def stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(STORED).parquet(folder)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], STORED)
+        return spark.createDataFrame([], schema)
 
 
 def commit(changed: DataFrame, folder: str, batch: str) -> None:
-    """Adds a batch of differences to the rollup in ``folder``, once: a batch that is there
+    """Adds a batch of differences to the rollup in ``folder``, once: a batch that is finished
     already stays as it is. If two writers commit the same batch at once, :func:`totals`
     counts one of them."""
-    if not stored(changed.sparkSession, folder).where(F.col("batch") == batch).isEmpty():
+    spark, attempt = changed.sparkSession, uuid.uuid4().hex
+    if not stored(spark, f"{folder}/finished", FINISHED).where(F.col("batch") == batch).isEmpty():
         return
-    (changed.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), *KEYS, "documents", "tokens")
-     .write.mode("append").parquet(folder))
+    (changed.select(F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"), *KEYS, "documents", "tokens")
+     .write.mode("append").parquet(f"{folder}/changes"))
+    spark.createDataFrame([(batch, attempt)], FINISHED).coalesce(1).write.mode("append").parquet(f"{folder}/finished")
 
 
 def totals(spark: SparkSession, folder: str) -> DataFrame:
     """``source, lang, tokenizer, documents, tokens`` over all committed batches. Groups
-    whose documents are all deleted are left out."""
-    rows = stored(spark, folder)
-    valid = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    whose documents are all deleted are left out; NULL sources and languages are groups of
+    their own. Without any batch the table is empty."""
+    rows = stored(spark, f"{folder}/changes", STORED)
+    valid = stored(spark, f"{folder}/finished", FINISHED).groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return (rows.join(valid, ["batch", "attempt"]).groupBy(*KEYS)
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
             .where("documents <> 0 or tokens <> 0"))

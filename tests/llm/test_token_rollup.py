@@ -1,7 +1,7 @@
 import pytest
 
 from fleetbeat.llm.queries import token_totals
-from fleetbeat.llm.token_rollup import changes, commit, count_tokens, rank_file, stored, totals
+from fleetbeat.llm.token_rollup import STORED, changes, commit, count_tokens, rank_file, stored, totals
 
 COUNTS = "source string, lang string, tokenizer string, tokens long"
 
@@ -33,17 +33,27 @@ def test_two_writers_of_one_batch_count_once(spark, folder):
     changed = changes(None, spark.createDataFrame([("a", "en", "v1", 10)], COUNTS))
     commit(changed, f"{folder}-other", "1")
     commit(changed, folder, "1")
-    spark.read.parquet(f"{folder}-other").write.mode("append").parquet(folder)
+    for part in ("changes", "finished"):
+        spark.read.parquet(f"{folder}-other/{part}").write.mode("append").parquet(f"{folder}/{part}")
     assert as_dict(totals(spark, folder)) == {("a", "en", "v1"): (1, 10)}
 
 
+def test_a_commit_that_broke_off_half_way_is_repeated(spark, folder):
+    build = lambda rows: changes(None, spark.createDataFrame(rows, COUNTS))
+    commit(build([("a", "en", "v1", 10)]), f"{folder}-half", "1")  # its driver died before the batch was finished
+    spark.read.parquet(f"{folder}-half/changes").write.parquet(f"{folder}/changes")
+    assert as_dict(totals(spark, folder)) == {}
+    commit(build([("a", "en", "v1", 10), ("b", "en", "v1", 5)]), folder, "1")
+    assert as_dict(totals(spark, folder)) == {("a", "en", "v1"): (1, 10), ("b", "en", "v1"): (1, 5)}
+
+
 def test_totals_of_a_table_that_came_in_batches(spark, documents, odd_documents, tmp_path, folder, monkeypatch):
     docs = documents([f"text number {i} " * i for i in range(60)], ["web", "books", "code"] * 20)
     docs = docs.unionByName(odd_documents.select(docs.columns))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     monkeypatch.setattr("fleetbeat.llm.queries.scratch_path", lambda *_: folder)
     assert as_dict(token_totals(spark, str(tmp_path))) == as_dict(changes(None, count_tokens(docs, rank_file())))
-    rows = stored(spark, folder).collect()
+    rows = stored(spark, f"{folder}/changes", STORED).collect()
     assert {r.batch for r in rows if r.documents < 0} == {"deletes"} and len({r.batch for r in rows}) == 5
     assert len({r.attempt for r in rows}) == 5
 
