@@ -26,6 +26,8 @@ from fleetbeat.sources.shipping import ship_package
 
 # Tokens that a task counts before it sends them on.
 BATCH_TOKENS = 4 << 20
+# Text for each shard of the model, so that one fits in a task whatever the size of the corpus.
+SHARD_BYTES = 64 << 20
 END = xxh64_intdigest(b"")
 PACKED = "shard int, keys binary, counts binary"
 PAIR_MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -246,12 +248,14 @@ def id_bounds(size: int, shards: int) -> np.ndarray:
 
 
 def train_bigrams(docs: DataFrame, shards: int | None = None) -> BigramModel:
-    """Counts the texts of ``docs`` into a model in the session's checkpoint folder. Each of
-    the ``shards`` (as many as the session's shuffle partitions unless given) is merged by
-    one task, so they should be so many that a shard's distinct word pairs fit in memory."""
+    """Counts the texts of ``docs`` into a model in the session's checkpoint folder. Each of the
+    ``shards`` is merged by one task. Unless given, there is one for every :data:`SHARD_BYTES` of
+    text, and at least as many as the session has shuffle partitions."""
     spark = docs.sparkSession
     ship_package(spark)
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not shards:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
     folder = scratch_path(spark, "bigrams")
     words = count_words(docs, folder, shards)
     bounds = id_bounds(words.size, shards)
