@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from fleetbeat.llm.texts import describe_texts
+from fleetbeat.llm.texts import describe_texts, free_name
 from fleetbeat.operators.components import connected_components
 from fleetbeat.sources.shipping import ship_package
 
@@ -200,7 +200,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     ``doc_id`` stays, once even if its row is repeated. Rows without ``doc_id`` cannot be
     told apart and all stay."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    first = (groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct())
-    named = (docs.join(first, F.col("doc_id") == F.col("_first"), "left_semi")
-             .dropDuplicates(["doc_id"]))
+    name = free_name(docs, "_first")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
+    named = docs.join(first, F.col("doc_id") == F.col(name), "left_semi").dropDuplicates(["doc_id"])
     return named.unionByName(docs.where("doc_id is null"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetbeat.llm.texts import count_words, describe_texts, with_word_count
+from fleetbeat.llm.texts import count_words, describe_texts, free_name, with_word_count
 from fleetbeat.operators.ordering import ordered_row_number
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -146,11 +146,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
                     max_copies: int = MAX_COPIES) -> DataFrame:
     """The documents that the mix takes, with all their columns and ``copies``: how often
-    to train on each. Documents taken no times are left out."""
+    to train on each. Documents taken no times are left out. A column ``copies`` that the
+    documents had before is replaced.
+
+    Documents are matched by id, source and size, NULLs included: repeated rows and rows
+    without an id are taken alike. NULL and empty texts have no words and are never taken.
+    """
     drawn = (mix_sources(docs, weights, share, max_copies).where("copies > 0")
-             .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
+             .select(F.struct("doc_id", "source", F.col("size").cast("long").alias("size")).alias("_drawn"),
                      F.col("copies").alias("_copies")).distinct())
-    same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-            & (F.col("_words") == F.col("_size")))
-    return (with_word_count(docs, "_words").join(drawn, same)
-            .select(*docs.columns, F.col("_copies").alias("copies")))
+    sizes = free_name(docs, "_words")
+    rows = with_word_count(docs, sizes).select(F.struct(*docs.columns).alias("_doc"), F.struct("doc_id", "source", sizes).alias("_key"))
+    same = [F.col(f"_key.{a}").eqNullSafe(F.col(f"_drawn.{b}")) for a, b in (("doc_id", "doc_id"), ("source", "source"), (sizes, "size"))]
+    kept = [F.col(f"_doc.`{c}`") for c in docs.columns if c.lower() != "copies"]
+    return rows.join(drawn, same).select(*kept, F.col("_copies").alias("copies"))

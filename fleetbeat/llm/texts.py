@@ -78,3 +78,11 @@ def with_word_count(docs: DataFrame, name: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(count_words(texts), pa.int64())], names=schema.names)
 
     return docs.mapInArrow(run, schema)
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the documents have such a column already."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
