@@ -1,7 +1,10 @@
 """Secrets in texts: credentials by pattern, and hard-to-guess values next to credential words.
 
 A value's strength is the least number of guesses that spells it out: dynamic programming
-over all cuts into common words, dates, repeats, keyboard walks and brute-force spans.
+over all cuts into common words, dates, repeats, keyboard walks and brute-force spans. Which
+words are common is counted in the documents themselves: someone who guesses tries those
+first that the most documents use. Values in credential contexts do not count, so a secret
+that was copied many times never becomes a common word.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetbeat.llm.document_counts import document_counts
 from fleetbeat.llm.texts import describe_texts, text_slices
 from fleetbeat.sources.shipping import ship_package
 
@@ -33,10 +37,14 @@ CONTEXT = re.compile(r"""(?:passphrase|password|passwd|passcode|pwd|secret|token
 CONTEXT_WORDS = (b"pass", b"pwd", b"secret", b"token", b"key", b"credential")
 # Values that take more guesses than ten to this power are secrets.
 MIN_GUESSES = 8.0
-# How far back one segment of a value may reach, other than a repeat.
+# Words of the corpus that count as common, and the fewest letters and documents for one.
+CORPUS_WORDS, MIN_LETTERS, MIN_DOCUMENTS = 50_000, 3, 3
+# How far back one segment of a value may reach, other than a repeat, whose unit may have half
+# of that: a longer one alone takes over 10 ** 32 guesses, repeated or not.
 REACH = 64
 HEX_BYTES = bytes(48 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
-# Words that people build passwords and placeholders from, most common first.
+# Words that people build passwords and placeholders from, most common first. They come before
+# the corpus's own words.
 COMMON_WORDS = (
     "password pass word the you love admin welcome hello user login test guest root master secret token key value "
     "string example sample changeme change default your here none null true false monkey dragon shadow sunshine "
@@ -54,6 +62,21 @@ DATE = re.compile(r"(?:19|20)\d\d[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d
 LEET = str.maketrans("013457$@!", "oieastsai")
 
 
+def common_words(docs: DataFrame, most: int = CORPUS_WORDS) -> dict[str, int]:
+    """Ranks from 1: :data:`COMMON_WORDS`, then the ``most`` words that the most documents use
+    (equal ones by the word)."""
+    def plain(raw: bytes) -> bytes:
+        lower = raw.lower()
+        return CONTEXT.sub(" ", raw.decode()).encode() if any(w in lower for w in CONTEXT_WORDS) else raw
+
+    used = (document_counts(docs, plain).where((F.length("term") >= MIN_LETTERS) & (F.col("docs") >= MIN_DOCUMENTS))
+            .orderBy(F.desc("docs"), "term").limit(most))
+    ranks = dict(RANKS)
+    for row in used.collect():  # at most ``most`` words
+        ranks.setdefault(row["term"], len(ranks) + 1)
+    return ranks
+
+
 def guess_cost(value: str, ranks: dict[str, int] = RANKS, enough: float = float("inf")) -> float:
     """Log10 of the guesses needed for ``value`` under its cheapest segmentation.
 
@@ -93,10 +116,11 @@ def guess_cost(value: str, ranks: dict[str, int] = RANKS, enough: float = float(
         for width in range(1, min(end - 1, REACH // 2) + 1):
             same[width] = same[width] + 1 if value[end - 1] == value[end - 1 - width] else 0
             times = same[width] // width + 1
-            if times > 1 and width * times > 2:
-                start = end - times * width
-                unit = sum(log10(k) for k in kind[start:start + width])
-                best = min(best, cost[start] + unit + log10(times) + 0.3)
+            unit = sum(log10(k) for k in kind[end - width:end]) if times > 1 else 0.0
+            # What comes before may take some repeats, but no more than a segment can hold.
+            for t in range(times, max(1, times - REACH // width - 1), -1):
+                if width * t > 2:
+                    best = min(best, cost[end - t * width] + unit + log10(t) + 0.3)
         cost[end] = best
         if best < enough:
             cheap = end
@@ -105,7 +129,7 @@ def guess_cost(value: str, ranks: dict[str, int] = RANKS, enough: float = float(
     return cost[n]
 
 
-def secret_spans(raw: bytes, min_guesses: float = MIN_GUESSES) -> list[tuple[int, int, int]]:
+def secret_spans(raw: bytes, min_guesses: float = MIN_GUESSES, ranks: dict[str, int] = RANKS) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every secret in a text, in code points and sorted; kinds
     as numbered in ``KINDS``."""
     lower = raw.lower()
@@ -118,7 +142,7 @@ def secret_spans(raw: bytes, min_guesses: float = MIN_GUESSES) -> list[tuple[int
     if context:
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
         found += [(m.start(m.lastindex), 3, m.end(m.lastindex)) for m in CONTEXT.finditer(text)
-                  if guess_cost(m[m.lastindex], enough=min_guesses) >= min_guesses]
+                  if guess_cost(m[m.lastindex], ranks, min_guesses) >= min_guesses]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     if long_hex:
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
@@ -138,8 +162,10 @@ def find_secrets(docs: DataFrame, min_guesses: float = MIN_GUESSES) -> DataFrame
 
     NULL and empty texts have none; spans of different kinds may overlap.
     """
+    ranks = docs.sparkSession.sparkContext.broadcast(common_words(docs))  # a bounded list
+
     def describe(texts):
-        spans = [secret_spans(t, min_guesses) for t in texts]
+        spans = [secret_spans(t, min_guesses, ranks.value) for t in texts]
         digest = [hashlib.sha256(span_text([s for s in own if s[1] < 3], KINDS).encode()).hexdigest() for own in spans]
         return [*[[sum(s[1] == k for s in own) for own in spans] for k in range(4)], digest,
                 [span_text(own, KINDS) for own in spans]]
@@ -163,12 +189,13 @@ def mask_secrets(docs: DataFrame, sign: str = "[SECRET]", min_guesses: float = M
     there is such a column) counted anew for the texts that changed. NULL stays NULL."""
     ship_package(docs.sparkSession)
     place = docs.columns.index("text")
+    ranks = docs.sparkSession.sparkContext.broadcast(common_words(docs))  # a bounded list
 
     def run(batches):
         for part, texts in text_slices(batches):
             masked = part.column(place).to_pylist()
             for i, raw in enumerate(texts):
-                if spans := secret_spans(raw, min_guesses):
+                if spans := secret_spans(raw, min_guesses, ranks.value):
                     masked[i] = mask(masked[i], spans, sign)
             yield part.set_column(place, part.schema.field(place), pa.array(masked, part.schema.field(place).type))
 

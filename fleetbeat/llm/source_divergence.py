@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetbeat.llm.document_counts import LETTERS, TERMS_IN_MEMORY
 from fleetbeat.llm.texts import text_slices
 from fleetbeat.session import scratch_path
 from fleetbeat.sources.shipping import ship_package
@@ -30,14 +31,9 @@ SHARE_UNIT = 10 ** 9
 SMOOTHING = 2
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
-# Words that a task counts before it hands them on.
-TERMS_IN_MEMORY = 200_000
 # Counts (words times sources) compared in one task.
 CELLS_AT_ONCE = 1 << 22
 
-# Letters A-Z become lower case, every other ASCII character that is no letter a space.
-_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
-
 _TERMS = "lang string, source string, term string, n long, docs long"
 _PAIRS = "lang string, source string, other string, value long"
 
@@ -60,7 +56,7 @@ def count_terms(docs: DataFrame, most: int = TERMS_IN_MEMORY) -> DataFrame:
         counted, found_in, size = defaultdict(Counter), defaultdict(Counter), 0
         for part, texts in text_slices(batches):
             for lang, source, text in zip(part.column("lang").to_pylist(), part.column("source").to_pylist(), texts):
-                terms, counts = text.translate(_LETTERS).split(), counted[lang, source]
+                terms, counts = text.translate(LETTERS).split(), counted[lang, source]
                 size -= len(counts)
                 counts.update(terms)
                 size += len(counts)
@@ -133,10 +129,11 @@ def source_distances(vocabulary: DataFrame, groups: DataFrame, cells: int = CELL
     """``lang, source, other, value`` for every two sources of a language, both ways round."""
     # Words with equal counts in every source are one row from here on.
     vectors = vocabulary.groupBy("lang", "counts").agg(F.count(F.lit(1)).alias("words"))
-    per_lang = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("sources"), F.first("terms").alias("terms"))
-    blocks = per_lang.select("lang", F.expr(f"1 + sources * terms div {cells}").alias("blocks"))
-    dealt = vectors.join(blocks, "lang").withColumn("block", F.pmod(F.xxhash64("counts"), "blocks")).drop("blocks")
-    copies = groups.join(blocks, "lang").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    # As many blocks as the largest language needs; one number, so no join by language has to bring it.
+    cells_needed = groups.groupBy("lang").agg((F.count(F.lit(1)) * F.first("terms")).alias("n")).agg(F.max("n")).first()[0] or 0
+    blocks = 1 + cells_needed // cells
+    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("counts"), F.lit(blocks)))
+    copies = groups.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     part = (dealt.groupBy("lang", "block")
             .cogroup(copies.select(F.col("lang").alias("of"), F.col("block").alias("at"), "source", "total", "terms").groupBy("of", "at"))
             .applyInArrow(_compare_block, _PAIRS))

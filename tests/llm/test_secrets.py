@@ -1,8 +1,12 @@
 import hashlib
+import random
 import re
+from functools import cache
+from math import log10
 
 import pytest
 
+from fleetbeat.llm import secrets
 from fleetbeat.llm.secrets import find_secrets, guess_cost, mask_secrets, secret_spans
 
 # Credentials made up for the tests.
@@ -73,3 +77,46 @@ def test_masking(documents, odd_documents):
     plain = ["[SECRET]" if r.text == "1" * 30_000 else str(r.text) for r in odd_documents.collect()]
     assert sorted(str(r.text) for r in masked.collect()) == sorted(plain)
     assert find_secrets(odd_documents.limit(0)).count() == 0
+
+
+def test_words_of_the_corpus_are_no_secrets(documents):
+    # Texts and credentials made up for the test; the copied password must not become a common word.
+    prose = ["With patience and time the window was mended.", "Patience, whatever the weather!", "Have patience: whatever comes, comes."]
+    texts = prose + ["The secret: patience.", "my pwd: whatever"] + ["the pwd: vkqzxwmjph again"] * 20 + ["pwd: kzqwjxvbnp"]
+    rows = {r.doc_id: r for r in find_secrets(documents(texts)).collect()}
+    assert [rows[i].n_value for i in range(len(texts))] == [0, 0, 0, 0, 1] + [1] * 21  # only two texts say "whatever"
+
+
+def exhaustive_cost(value, ranks):
+    """The cheapest segmentation among all, each segment judged on its own."""
+    size = lambda c: 10 if c.isdigit() else 26 if c.islower() else 62 if c.isalnum() else 95
+    neighbours = secrets.NEXT_KEYS
+
+    def segment(part, first):
+        again = 0 if first else 0.3
+        yield len(part) * log10(max(map(size, part))) + again
+        for text, times in ((part.lower(), 1), (part.lower().translate(secrets.LEET), 2)):
+            if len(part) > 1 and text in ranks:
+                yield log10(times * ranks[text] * (1 if part.islower() else 2)) + again
+        if len(part) > 2 and all(part[i:i + 2].lower() in neighbours for i in range(len(part) - 1)):
+            yield log10(40 * len(part)) + 0.3
+        if secrets.DATE.fullmatch(part):
+            yield log10(73_000 if len(part) > 4 else 200) + 0.3
+        for width in range(1, len(part) // 2 + 1):
+            if len(part) > 2 and len(part) % width == 0 and part == part[:width] * (len(part) // width):
+                yield sum(log10(size(c)) for c in part[:width]) + log10(len(part) // width) + 0.3
+
+    @cache
+    def cheapest(end):
+        return min((cheapest(start) + min(segment(value[start:end], start == 0)) for start in range(end)), default=0.0)
+
+    return cheapest(len(value))
+
+
+def test_short_values_equal_an_exhaustive_search():
+    rng = random.Random(12)
+    ranks = {"pass": 1, "word": 2, "ab": 3, "sea": 9, "patience": 40}
+    parts = ["pass", "W0rd", "ab", "sea", "qwer", "fdsa", "1999", "2024-01-31", "x", "7", "#", "Q", "aaa", "xyxy"]
+    for _ in range(400):
+        value = "".join(rng.choices(parts, k=rng.randint(1, 5)))
+        assert guess_cost(value, ranks) == pytest.approx(exhaustive_cost(value, ranks)), value
