@@ -28,9 +28,9 @@ def test_job_equals_reference_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     path = str(data_root / folder)
     made = job(spark, path)
-    if "avg_speed" in made.columns:  # the order of a sum moves its last digits
-        made = made.withColumn("avg_speed", F.round("avg_speed", 6))
-        sql = f"SELECT * REPLACE (round(avg_speed, 6) AS avg_speed) FROM ({sql})"
+    if "avg_speed" in made.columns:  # the order of a sum moves its last digits; binary fractions can lie half-way unless shifted
+        made = made.withColumn("avg_speed", F.round(F.col("avg_speed") + 1.7e-7, 6))
+        sql = f"SELECT * REPLACE (round(avg_speed + 1.7e-7, 6) AS avg_speed) FROM ({sql})"
     assert_same_rows(made, duck_connection(path, tables=("vehicle_reports",)), sql, name)
 
 
