@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from fleetbeat.llm.document_counts import document_counts
 from fleetbeat.llm.texts import describe_texts, text_slices
+from fleetbeat.session import scratch_path
 from fleetbeat.sources.shipping import ship_package
 
 KINDS = ("assign", "access", "hex", "value")
@@ -63,16 +64,25 @@ LEET = str.maketrans("013457$@!", "oieastsai")
 
 
 def common_words(docs: DataFrame, most: int = CORPUS_WORDS) -> dict[str, int]:
-    """Ranks from 1: :data:`COMMON_WORDS`, then the ``most`` words that the most documents use
-    (equal ones by the word)."""
+    """Ranks from 1: :data:`COMMON_WORDS`, then those of the corpus by the number of documents
+    that use them (equal ones by the word). It takes all words above some number of documents,
+    the lowest, in steps of a twelfth, that leaves no more than ``most``."""
     def plain(raw: bytes) -> bytes:
         lower = raw.lower()
         return CONTEXT.sub(" ", raw.decode()).encode() if any(w in lower for w in CONTEXT_WORDS) else raw
 
-    used = (document_counts(docs, plain).where((F.length("term") >= MIN_LETTERS) & (F.col("docs") >= MIN_DOCUMENTS))
-            .orderBy(F.desc("docs"), "term").limit(most))
+    spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "common-words")
+    (document_counts(docs, plain).where((F.length("term") >= MIN_LETTERS) & (F.col("docs") >= MIN_DOCUMENTS))
+     .withColumn("step", F.floor(12 * F.log2("docs")).cast("int")).write.parquet(folder))
+    counted = spark.read.parquet(folder)
+    lowest, left = 1 << 30, most
+    for step, n in sorted(counted.groupBy("step").count().collect(), reverse=True):  # a few hundred steps at most
+        left -= n
+        if left < 0:
+            break
+        lowest = step
     ranks = dict(RANKS)
-    for row in used.collect():  # at most ``most`` words
+    for row in sorted(counted.where(F.col("step") >= lowest).collect(), key=lambda r: (-r["docs"], r["term"])):
         ranks.setdefault(row["term"], len(ranks) + 1)
     return ranks
 

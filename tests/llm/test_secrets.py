@@ -120,3 +120,9 @@ def test_short_values_equal_an_exhaustive_search():
     for _ in range(400):
         value = "".join(rng.choices(parts, k=rng.randint(1, 5)))
         assert guess_cost(value, ranks) == pytest.approx(exhaustive_cost(value, ranks)), value
+
+
+def test_the_word_list_is_bounded(documents):
+    docs = documents([f"often {'seldom' if i < 9 else ''} {'rarely scarcely' if i < 4 else ''}" for i in range(20)])
+    own = lambda most: [w for w in secrets.common_words(docs, most) if w not in secrets.RANKS]
+    assert [own(n) for n in range(5)] == [[], ["often"], ["often", "seldom"], ["often", "seldom"], ["often", "seldom", "rarely", "scarcely"]]
