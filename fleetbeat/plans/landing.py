@@ -83,8 +83,3 @@ def fetched_vs_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged poll's fetched count against the reports of the file it uploaded."""
     return poller_log.fetched_vs_landed(tables.poller_log(spark, data_dir),
                                         landing.feed_heartbeat(_snaps(spark, data_dir)))
-
-
-def launcher_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each job submission picked the newest snapshot landed by then."""
-    return poller_log.launcher_picks(tables.poller_log(spark, data_dir), _snaps(spark, data_dir))

@@ -34,3 +34,21 @@ SELECT step_id, feed, taken AS snapshot_time, ended AS published_at,
        coalesce(epoch(lead(ended) OVER w), 1748876400) - epoch(taken) AS replaced_age,
        coalesce(taken < lag(taken) OVER w, false) AS went_back
 FROM done LEFT JOIN snapshot_files ON path = input WINDOW w AS (PARTITION BY feed ORDER BY ended_at, step_id)"""
+
+LAUNCHER_PICKS_SQL = """WITH snaps AS (
+  SELECT path, timezone('UTC', modification_time) AS landed, regexp_extract(path, '/([^/]+)/[^/]*$', 1) AS feed,
+         try_strptime(regexp_extract(path, '/vehicle_positions_([0-9]{8}T[0-9]{6}Z)\\.json$', 1), '%Y%m%dT%H%M%SZ') AS taken
+  FROM snapshot_files),
+jobs AS (
+  SELECT step_id, regexp_extract(input, '/([^/]+)/[^/]*$', 1) AS feed, timezone('UTC', submitted_at) AS submitted_at, input AS picked,
+         try_strptime(regexp_extract(input, '/vehicle_positions_([0-9]{8}T[0-9]{6}Z)\\.json$', 1), '%Y%m%dT%H%M%SZ') AS picked_time
+  FROM job_steps),
+found AS (
+  SELECT j.*, s.path AS newest, CAST(epoch(s.taken) - epoch(picked_time) AS BIGINT) AS behind_seconds
+  FROM jobs j LEFT JOIN snaps s ON s.feed = j.feed AND s.taken IS NOT NULL AND s.landed <= j.submitted_at
+  QUALIFY row_number() OVER (PARTITION BY step_id ORDER BY s.taken DESC NULLS LAST, s.path) = 1)
+SELECT step_id, feed, submitted_at, picked, newest, behind_seconds,
+       CASE WHEN NOT EXISTS (FROM snaps s WHERE s.path = picked AND taken IS NOT NULL AND s.landed <= submitted_at) THEN 'not landed'
+            WHEN behind_seconds = 0 THEN 'newest' ELSE 'behind' END AS verdict,
+       EXISTS (FROM poller_log WHERE log_group = '/transit/launcher' AND starts_with(message, '{') AND contains(message, '"' || step_id || '"')) AS logged
+FROM found"""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetbeat.operators import fleet, latest, metrics, rankings
-from fleetbeat.plans import dashboard, health, landing, refresh, reports, sweeps
+from fleetbeat.plans import dashboard, health, job_steps, landing, refresh, reports, sweeps
 from fleetbeat.plans.reports import flat_reports
 from rowcompare import spark_rows
 
@@ -48,7 +48,7 @@ def test_results_ignore_order_and_partitioning(flat, build):
 JVM_ONLY = [
     reports.vehicle_latest, reports.route_metrics, reports.trip_metrics, reports.network_status,
     reports.network_status_per_snapshot, reports.route_list, reports.long_stopped, reports.validated_reports,
-    sweeps.stale_threshold_sweep, landing.read_all_snapshots, landing.late_snapshots, landing.launcher_picks,
+    sweeps.stale_threshold_sweep, landing.read_all_snapshots, landing.late_snapshots, job_steps.launcher_picks,
     landing.fetched_vs_landed, landing.poll_gaps, refresh.refresh_vehicle_latest, dashboard.serve_dashboard,
     health.frozen_transponders, health.feed_lateness, reports.route_metrics_approx, reports.trip_metrics_approx,
 ]

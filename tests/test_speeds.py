@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from fleetbeat.plans import job_steps, speeds, speeds_sql
 from rowcompare import assert_same_rows, duck_connection
 
-TABLES = ("vehicle_reports", "snapshot_files", "job_steps")
+TABLES = ("vehicle_reports", "snapshot_files", "job_steps", "poller_log")
 NOON = dt.datetime(2025, 6, 2, 12, tzinfo=dt.timezone.utc)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("job, sql", [(speeds.route_slowdowns, speeds_sql.ROUTE_SLOWDOWNS_SQL),
-                                      (job_steps.dashboard_lag, speeds_sql.DASHBOARD_LAG_SQL)], ids=["slowdowns", "lag"])
+                                      (job_steps.dashboard_lag, speeds_sql.DASHBOARD_LAG_SQL),
+                                      (job_steps.launcher_picks, speeds_sql.LAUNCHER_PICKS_SQL)], ids=["slowdowns", "lag", "picks"])
 def test_job_equals_reference_sql(spark, data_root, folder, job, sql):
     path = str(data_root / folder)
     made = job(spark, path)
