@@ -60,24 +60,23 @@ def max_before(df: DataFrame, keys: Sequence[str], order_micros: Column | str, v
     ``bucket_micros`` of the order column: a window inside each bucket gives the
     running maximum there, and a small per-bucket table supplies the maximum of all
     earlier buckets.
+
+    ``df`` is worked out once: its rows are kept in the checkpoint folder, where both the
+    per-bucket table and the result read them.
     """
-    keys = list(keys)
+    checkpoint_root(df.sparkSession)
     order = F.col(order_micros) if isinstance(order_micros, str) else order_micros
     val = F.col(value) if isinstance(value, str) else value
-    contrib = val if counts is None else F.when(counts, val)
-    d = (df.withColumn("_ord", order.cast("bigint"))
-           .withColumn("_bucket", F.floor(F.col("_ord") / F.lit(bucket_micros)))
-           .withColumn("_val", contrib))
-    upper = 0 if inclusive else -1
-    inside = Window.partitionBy(*keys, "_bucket").orderBy("_ord").rangeBetween(Window.unboundedPreceding, upper)
-    d = d.withColumn("_within", F.max("_val").over(inside))
-    per_bucket = d.groupBy(*keys, "_bucket").agg(F.max("_val").alias("_bmax"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(*[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
-                              F.col("_bucket").alias("_cb"), F.max("_bmax").over(earlier).alias("_carry"))
-    cond = [F.col(k).eqNullSafe(F.col(f"_ck{i}")) for i, k in enumerate(keys)] + [F.col("_bucket") == F.col("_cb")]
-    joined = d.join(carry, cond, "left")
-    return joined.select(*df.columns, F.greatest("_within", "_carry").alias(out))
+    order = order.cast("bigint")
+    # NULL keys are equal inside a struct, so windows, sums and joins can share one column.
+    part = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)], F.floor(order / F.lit(bucket_micros)).alias("bucket"))
+    d = df.withColumns({"_ord": order, "_part": part, "_val": val if counts is None else F.when(counts, val)})
+    inside = Window.partitionBy("_part").orderBy("_ord").rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    d = d.withColumn("_within", F.max("_val").over(inside)).checkpoint()
+    earlier = (Window.partitionBy(*[f"_part.k{i}" for i in range(len(keys))]).orderBy("_part.bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = d.groupBy("_part").agg(F.max("_val").alias("_most")).select("_part", F.max("_most").over(earlier).alias("_carry"))
+    return d.join(carry, "_part", "left").select(*df.columns, F.greatest("_within", "_carry").alias(out))
 
 
 def count_overtaken(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str) -> DataFrame:

@@ -44,6 +44,12 @@ def test_max_before_matches_brute_force_across_buckets(spark):
             assert got[i] == (max(cands) if cands else None), (i, inclusive)
 
 
+def test_max_before_works_its_input_out_once(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/snapshot_files.parquet").select("path", F.unix_micros("modification_time").alias("m"))
+    plan = max_before(rows, ["path"], "m", "m", "last")._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" not in plan
+
+
 def test_overtaken_rows_equal_all_pairs(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice("ab"), rng.randrange(40), rng.randrange(40)) for i in range(300)] + [(300, None, 2, 1), (301, None, 1, 2)]
