@@ -10,7 +10,9 @@ they are read: texts are never shuffled.
 from __future__ import annotations
 
 import hashlib
+import pickle
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import repeat
 from typing import NamedTuple
 
@@ -20,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetbeat.llm.shared_arrays import open_array, save_array
 from fleetbeat.llm.texts import text_slices
+from fleetbeat.session import scratch_path
 from fleetbeat.sources.shipping import ship_package
 
 WINDOW_WORDS = 10
 # Benchmark text that one search holds in memory; a larger benchmark is searched in parts.
-PART_BYTES = 64 << 20
+PART_BYTES = 8 << 20
 # Lower-cases A-Z and turns every ASCII byte but letters and digits into a space.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 
@@ -184,20 +188,39 @@ def find_windows(texts: list[bytes], known: Windows, window: int = WINDOW_WORDS)
     return counts, hit, starts, (low, high), (text, which, at - starts[text], length)
 
 
-def benchmark_parts(benchmark: DataFrame, window: int, part_bytes: int = PART_BYTES) -> list[Windows]:
-    """The benchmark's windows in parts of about ``part_bytes`` of text each."""
+def benchmark_parts(benchmark: DataFrame, window: int, part_bytes: int = PART_BYTES) -> list[tuple[str, str]]:
+    """Indexes the benchmark's windows in parts of about ``part_bytes`` of text each. Tasks write
+    them to the checkpoint folder; only their folder and names are returned."""
+    spark = benchmark.sparkSession
+    ship_package(spark)
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = 1 + size // part_bytes
-    part = F.pmod(F.xxhash64("text"), F.lit(n))
-    return [index_windows([tuple(r) for r in rows.where(part == i).collect()], window) for i in range(n)]
+    folder = scratch_path(spark, "benchmark")
+
+    def build(table: pa.Table) -> pa.Table:
+        part = table.column("part")[0].as_py()
+        known = index_windows(list(zip(table.column("item_id").to_pylist(), table.column("text").to_pylist())), window)
+        save_array(folder, f"part-{part}", np.frombuffer(pickle.dumps(known), np.uint8))
+        return pa.table({"part": [part]})
+
+    # An item without text in each part makes sure that there is one, even of an empty benchmark.
+    blank = spark.range(n).select(F.lit(None).cast("string").alias("item_id"), F.lit(None).cast("string").alias("text"),
+                                  F.col("id").alias("part"))
+    split = rows.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(n))).unionByName(blank)
+    built = split.groupBy("part").applyInArrow(build, "part long").collect()
+    return [(folder, f"part-{part}") for part in sorted(r.part for r in built)]
 
 
-def search_parts(docs: DataFrame, parts: list[Windows], window: int, columns: list[str], clean_only: bool) -> DataFrame:
+@lru_cache(maxsize=1)
+def open_part(folder: str, name: str) -> Windows:
+    """A part of the benchmark. Each worker holds one at a time."""
+    return pickle.loads(open_array(folder, name, np.uint8))
+
+
+def search_parts(docs: DataFrame, parts: list[tuple[str, str]], window: int, columns: list[str], clean_only: bool) -> DataFrame:
     """Searches each shard for every part and describes (or filters) its documents."""
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared = [spark.sparkContext.broadcast(p) for p in parts]
+    ship_package(docs.sparkSession)
     kept = T.StructType([docs.schema[c] for c in columns])
     made = T.StructType.fromDDL("n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
                                 "longest_match long, longest_match_at long, longest_match_item string")
@@ -205,16 +228,17 @@ def search_parts(docs: DataFrame, parts: list[Windows], window: int, columns: li
     def run(batches):
         for part, texts in text_slices(batches):
             hit, items, longest = None, [set() for _ in texts], [(0, None, None)] * len(texts)
-            for known in shared:
-                counts, own, starts, (low, high), (text, which, at, length) = find_windows(texts, known.value, window)
+            for place in parts:
+                known = open_part(*place)
+                counts, own, starts, (low, high), (text, which, at, length) = find_windows(texts, known, window)
                 hit = own if hit is None else hit | own
                 for t, w in np.unique(np.stack([text, which], 1), axis=0).tolist():
-                    items[t].update(known.value.items[w])
+                    items[t].update(known.items[w])
                 order = np.lexsort((at, -length, text))
                 first = order[np.concatenate(([True], np.diff(text[order]) > 0))] if len(order) else order
                 for i in first:
                     if length[i] > longest[text[i]][0]:
-                        longest[text[i]] = (int(length[i]), int(at[i]), known.value.ids[known.value.owner[low[i]:high[i]].min()])
+                        longest[text[i]] = (int(length[i]), int(at[i]), known.ids[known.owner[low[i]:high[i]].min()])
             hits = np.add.reduceat(hit.astype(np.int64), starts[:-1])
             if clean_only:
                 yield part.filter(pa.array(hits == 0))
