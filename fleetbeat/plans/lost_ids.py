@@ -84,11 +84,13 @@ def recovery_rate(polled: DataFrame, one_in: int = HIDE_ONE_IN) -> DataFrame:
 def recovered_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles of all reports in the archive that lost their id.
 
-    How well known ids are found again is measured on the same reports, logged, and kept in a
-    new folder under the checkpoint root.
+    How well known ids are found again is measured on the same reports, logged, and kept
+    (``rate``) in a new folder under the checkpoint root, beside the positions that both need.
     """
-    polled = polled_reports(spark, data_dir)
-    folder = scratch_path(spark, "recovery-rate")
-    recovery_rate(polled).write.parquet(folder)
-    log.info("hidden vehicle ids: %s", spark.read.parquet(folder).first())
+    folder = scratch_path(spark, "lost-ids")
+    (polled_reports(spark, data_dir).select("source_file", "feed", "poll_time", "vehicle_id", "latitude", "longitude", "trip_id")
+     .write.parquet(f"{folder}/positions"))
+    polled = spark.read.parquet(f"{folder}/positions")
+    recovery_rate(polled).write.parquet(f"{folder}/rate")
+    log.info("hidden vehicle ids: %s", spark.read.parquet(f"{folder}/rate").first())
     return matched_reports(polled)

@@ -27,7 +27,7 @@ def test_journeys_equal_reference_sql_and_estimates_beat_the_median(spark, data_
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_recovered_ids_equal_reference_sql(spark, data_root, folder):
     path = str(data_root / folder)
-    made = lost_ids.matched_reports(polled_reports(spark, path)).withColumn("distance_m", F.round(F.col("distance_m") + 1e-5, 3))
+    made = lost_ids.recovered_vehicle_ids(spark, path).withColumn("distance_m", F.round(F.col("distance_m") + 1e-5, 3))
     sql = f"SELECT * REPLACE (round(distance_m + 1e-5, 3) AS distance_m) FROM ({tracks_sql.RECOVERED_VEHICLE_IDS_SQL})"
     assert made.count() > 0
     assert_same_rows(made, duck_connection(path, tables=("vehicle_reports",)), sql)
