@@ -12,6 +12,8 @@ from fleetbeat.plans.movement import nearby, on_earth, polled_reports
 from fleetbeat.session import checkpoint_root, scratch_path
 
 LOOK_BACK_SECONDS = 60
+# Reports of a feed are searched together for this long.
+BLOCK_SECONDS = 600
 # To measure how well ids are found again, one known id in this many is hidden.
 HIDE_ONE_IN = 20
 
@@ -23,20 +25,27 @@ def missing_vehicles(polled: DataFrame, files: DataFrame, look_back: int = LOOK_
 
     ``files`` has ``source_file, feed, t`` (epoch seconds of the poll). Output: ``source_file,
     vehicle_id, seen_t, lat, lon, last_trip``, as the newest earlier file of the feed shows it.
-    Files meet only the reports of their feed in the minutes around them.
+
+    Reports are dealt out once, by feed and :data:`BLOCK_SECONDS` of polls, so whole files stay
+    together. In each block, a vehicle's list of sightings is held against the files polled then,
+    and only files without it are looked at further.
     """
     # NULL trips sort last.
     at = F.when(on_earth(), F.struct("latitude", "longitude", F.col("trip_id").isNull().alias("no_trip"), "trip_id"))
+    width = max(BLOCK_SECONDS, look_back)
+    block = lambda t: F.floor(t / width)
+    seen_t = F.unix_seconds("poll_time")
+    # The last sightings of a block also count for files early in the next one.
     seen = (polled.where("vehicle_id is not null and poll_time is not null")
-            .groupBy("feed", F.unix_seconds("poll_time").alias("seen_t"), F.col("source_file").alias("seen_in"), "vehicle_id")
-            .agg(F.min(at).alias("at")).withColumn("block", F.floor(F.col("seen_t") / look_back)))
-    block = F.floor(F.col("t") / look_back)
-    asking = files.withColumn("block", F.explode(F.array(block - 1, block)))
-    earlier = (F.col("seen_t") < F.col("t")) & F.col("at").isNotNull()
-    newest = F.min(F.when(earlier, F.struct((-F.col("seen_t")).alias("age"), "at"))).alias("newest")
-    return (asking.join(seen, ["feed", "block"]).where(F.col("seen_t").between(F.col("t") - look_back, F.col("t")))
-            .groupBy("source_file", "vehicle_id").agg(F.bool_or(F.col("seen_in") == F.col("source_file")).alias("present"), newest)
-            .where("not present and newest is not null")
+            .select("feed", "vehicle_id", F.struct(seen_t.alias("t"), "source_file", at.alias("at")).alias("sighting"),
+                    F.explode(F.array_distinct(F.array(block(seen_t), block(seen_t + look_back)))).alias("block"))
+            .repartition("feed", "block").groupBy("feed", "block", "vehicle_id").agg(F.collect_list("sighting").alias("seen")))
+    polls = files.groupBy("feed", block(F.col("t")).alias("block")).agg(F.collect_list(F.struct("t", "source_file")).alias("polls"))
+    without = F.array_except("polls", F.transform("seen", lambda s: F.struct(s.t.alias("t"), s.source_file.alias("source_file"))))
+    earlier = F.filter("seen", lambda s: s.at.isNotNull() & (s.t < F.col("file.t")) & (s.t >= F.col("file.t") - look_back))
+    newest = F.array_min(F.transform(earlier, lambda s: F.struct((-s.t).alias("age"), s.at.alias("at"))))
+    return (seen.join(polls, ["feed", "block"]).select("vehicle_id", "seen", F.explode(without).alias("file"))
+            .select("file.source_file", "vehicle_id", newest.alias("newest")).where("newest is not null")
             .select("source_file", "vehicle_id", (-F.col("newest.age")).alias("seen_t"), F.col("newest.at.latitude").alias("lat"),
                     F.col("newest.at.longitude").alias("lon"), F.col("newest.at.trip_id").alias("last_trip")))
 

@@ -70,3 +70,16 @@ def test_each_must_be_the_nearest_of_the_other(spark):
     got = {(r.source_file, r.vehicle_id): (r.trip_id, round(r.distance_m), r.same_trip) for r in lost_ids.matched_reports(polled(spark, rows)).collect()}
     assert got == {("f30", "A"): ("T1", 100, True), ("f30", "B"): ("T2", 100, None)}
     assert lost_ids.matched_reports(polled(spark, rows).where("false")).count() == 0
+
+
+def test_earlier_sightings_are_found_across_blocks_with_one_shuffle_of_the_reports(spark):
+    edge = lost_ids.BLOCK_SECONDS  # noon is the start of a block
+    rows = [(edge - 15, "A", 0.0, "T1"), (edge - 45, "B", 3.0, "T2"), (edge - 15, "B", None, "T2"), (edge - 90, "C", 5.0, "T3"),
+            (edge + 15, "D", 9.0, "T4"), (edge + 15, None, 0.1, "T1"), (edge + 45, "A", 0.3, "T1"), (edge + 45, None, 9.1, "T4")]
+    files = polled(spark, rows).select("source_file", "feed", F.unix_seconds("poll_time").alias("t")).distinct()
+    missing = lost_ids.missing_vehicles(polled(spark, rows), files)
+    late = {(r.source_file, r.vehicle_id, r.last_trip) for r in missing.where(F.col("source_file") > f"f{edge}").collect()}
+    assert late == {(f"f{edge + 15}", "A", "T1"), (f"f{edge + 15}", "B", "T2"), (f"f{edge + 45}", "D", "T4")}
+    plan = missing._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert dealt and not any("vehicle_id" in line for line in dealt)
