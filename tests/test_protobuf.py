@@ -169,3 +169,17 @@ def test_alert_showings(spark):
         ("a", "detour", "CONSTRUCTION", "DETOUR", 30, 30, 1, 90), ("b", "Detour", "CONSTRUCTION", "DETOUR", 0, 0, 1, None),
         ("a", None, "UNKNOWN_CAUSE", "UNKNOWN_EFFECT", 150, 150, 1, None)}
     assert len(got) == 5
+
+
+def test_a_worker_decodes_a_bounded_part_of_a_batch_at_a_time(monkeypatch):
+    import pyarrow as pa
+
+    from fleetbeat.sources import gtfs_realtime
+
+    contents = [GOOD, None, b"", GOOD * 3, GOOD, GOOD, b"not a message"]
+    batch = pa.record_batch({"path": [str(i) for i in range(len(contents))], "content": pa.array(contents, pa.binary())})
+    (whole,) = gtfs_realtime._decode_batches([batch])
+    monkeypatch.setattr(gtfs_realtime, "PORTION_BYTES", 2 * len(GOOD))
+    parts = list(gtfs_realtime._decode_batches([batch, batch.slice(0, 0)]))
+    assert [p.num_rows for p in parts] == [3, 1, 2, 1]  # the fourth alone is above the limit
+    assert pa.Table.from_batches(parts).to_pylist() == whole.to_pylist()
