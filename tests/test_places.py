@@ -51,6 +51,14 @@ def test_crowded_and_lonely_halts(spark, data_root):
     assert len(got) > 5 and any(r[2:] == (3, 4, 4, 1) for r in got)  # at the date line
 
 
+def test_close_cubes_are_found_across_blocks(spark):
+    rng = random.Random(5)
+    cubes = {tuple(rng.randrange(-12, 12) for _ in range(3)) for _ in range(600)}
+    made = places.close_cubes(spark.createDataFrame([(*c, c[0] > 0) for c in cubes], "x long, y long, z long, full boolean"))
+    near = [(*a, a[0] > 0, *b, b[0] > 0) for a in cubes for b in cubes if a != b and all(abs(i - j) <= 2 for i, j in zip(a, b))]
+    assert sorted(map(tuple, made.collect())) == sorted(near)
+
+
 def driven(spark, tracks):
     """Made-up polls: each track is (vehicle, first second, cells), one cell per 30 seconds."""
     rows = [("R", "T", v, NOON + dt.timedelta(seconds=start + 30 * i), (y + 0.5) / 128, (x + 0.5) / 128)
