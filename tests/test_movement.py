@@ -95,6 +95,12 @@ def test_bunched_buses_near_the_date_line(spark):
     assert pair.nearest_m == pytest.approx(55.6, abs=0.1)
 
 
+def test_bunched_buses_shuffle_reports_once(spark, data_root):
+    plan = movement.bunched_buses(spark, str(data_root / "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "other_vehicle_id" not in line]
+    assert len(shuffled) == 1 and "hashpartitioning(source_file" in shuffled[0]  # the others hold pairs
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(0, 300)] + [(5000, 1000 + i) for i in range(500)] + [(7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
