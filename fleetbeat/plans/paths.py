@@ -11,10 +11,10 @@ import heapq
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetbeat.operators.ordering import max_before
+from fleetbeat.operators.ordering import DAY_MICROS, max_before
 from fleetbeat.plans.movement import CELLS_PER_DEGREE, on_earth, polled_reports
 from fleetbeat.session import scratch_path
 from fleetbeat.sources.shipping import ship_package
@@ -30,15 +30,19 @@ def run_stays(polled: DataFrame, per_degree: int = CELLS_PER_DEGREE) -> DataFram
     """Each stay of a run in a cell: :data:`RUN`, ``cell``, ``since`` (the poll that first shows
     it) and ``came_from``, the cell before (NULL at the start).
 
-    The poll before each one is looked up in day buckets, so a run that never changes its trip
-    id is not sorted in one task.
+    Polls are compared within each day first. Only those that begin a day or show another cell
+    than the poll before are then put in order for the whole run.
     """
     at = F.struct(F.floor(F.col("latitude") * per_degree).alias("y"), F.floor(F.col("longitude") * per_degree).alias("x"))
-    seen = (polled.where(on_earth() & F.col("poll_time").isNotNull()).dropna(subset=RUN)
-            .groupBy(*RUN, "poll_time").agg(F.min(at).alias("cell")).withColumn("t", F.unix_micros("poll_time")))
-    last = max_before(seen, RUN, "t", F.struct("t", "cell"), "last")
-    return (last.where("last is null or last.cell != cell")
-            .select(*RUN, "cell", F.col("poll_time").alias("since"), F.col("last.cell").alias("came_from")))
+    seen = (polled.where(on_earth()).dropna(subset=RUN)
+            .select(*RUN, "poll_time", at.alias("cell"), F.floor(F.unix_micros("poll_time") / DAY_MICROS).alias("day")))
+    in_day = Window.partitionBy(*RUN, "day").orderBy("poll_time", "cell")
+    for value in ("poll_time", "cell"):  # the smallest cell of each poll, then the polls with a new cell
+        seen = seen.withColumn("last", F.lag(value).over(in_day)).where(F.col("last").isNull() | (F.col("last") != F.col(value)))
+    came_from = F.lag("cell").over(Window.partitionBy(*RUN).orderBy("poll_time"))
+    # Dropped only now, reports without a poll time do not have it worked out twice for all others.
+    return (seen.where("poll_time is not null").withColumn("came_from", came_from).where("came_from is null or came_from != cell")
+            .select(*RUN, "cell", F.col("poll_time").alias("since"), "came_from"))
 
 
 def _cheapest(steps: dict, start: str, end: str) -> tuple[list[str] | None, float | None]:
@@ -82,18 +86,20 @@ def cheapest_paths(stays: DataFrame) -> DataFrame:
     """
     ship_package(stays.sparkSession)
     ends = stays.groupBy(*RUN).agg(F.min_by("cell", "since").alias("start"), F.max_by("cell", "since").alias("end"))
-    runs = ends.groupBy("route_id").agg(F.count(F.lit(1)).alias("runs"))
+    counted = (ends.select("route_id", F.explode(F.create_map(F.lit("start"), "start", F.lit("end"), "end")).alias("which", "cell"))
+               .groupBy("route_id", "which", "cell").agg(F.count(F.lit(1)).alias("n")))
 
-    def usual(which: str) -> DataFrame:
-        counted = ends.groupBy("route_id", which).agg(F.count(F.lit(1)).alias("n"))
-        first = F.min(F.struct(-F.col("n"), which)).alias("best")
-        return counted.groupBy("route_id").agg(first).select("route_id", cell_name(f"best.{which}").alias(f"{which}_cell"))
+    def usual(which: str) -> Column:
+        return F.min(F.when(F.col("which") == which, F.struct(-F.col("n"), "cell"))).alias(which)
 
+    routes = (counted.groupBy("route_id").agg(F.sum(F.when(F.col("which") == "start", F.col("n"))).alias("runs"), usual("start"), usual("end"))
+              .select("route_id", "runs", cell_name("start.cell").alias("start_cell"), cell_name("end.cell").alias("end_cell")))
     steps = (stays.where("came_from is not null").select(*RUN, "came_from", "cell").distinct()
              .groupBy("route_id", "came_from", "cell").agg(F.count(F.lit(1)).alias("step_runs"))
              .select("route_id", cell_name("came_from").alias("from_cell"), cell_name("cell").alias("to_cell"), "step_runs"))
-    routes = runs.join(usual("start"), "route_id").join(usual("end"), "route_id")
-    return (routes.join(steps, "route_id", "left").groupBy("route_id").applyInArrow(
+    # Steps are few bytes but long to search: a number of tasks keeps Spark from merging them by size.
+    tasks = 4 * stays.sparkSession.sparkContext.defaultParallelism
+    return (routes.join(steps, "route_id", "left").repartition(tasks, "route_id").groupBy("route_id").applyInArrow(
         _route_path, "route_id string, runs bigint, start_cell string, end_cell string, path array<string>, cost double"))
 
 

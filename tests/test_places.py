@@ -80,6 +80,22 @@ def test_rare_detours_are_left_out(spark):
     assert (apart.start_cell, apart.end_cell, apart.path, apart.cost) == ("1,1", "0,1", None, None)
 
 
+def test_stays_go_on_over_midnight(spark):
+    """Made-up polls, some at the same time: only the smallest cell of each time counts."""
+    polls = [(-60, 1, 1), (-60, 1, 2), (-30, 1, 2), (0, 1, 2), (0, 9, 9), (30, 1, 2), (86_400, 1, 2), (86_430, 1, 3), (86_430, 1, 4), (86_460, 1, 3)]
+    midnight = dt.datetime(2025, 6, 3, tzinfo=dt.timezone.utc)
+    rows = [("R", "T", "V", midnight + dt.timedelta(seconds=s), (y + 0.5) / 128, (x + 0.5) / 128) for s, y, x in polls]
+    stays = paths.run_stays(spark.createDataFrame(
+        rows, "route_id string, trip_id string, vehicle_id string, poll_time timestamp, latitude double, longitude double"))
+    got = stays.select("cell.x", F.unix_seconds("since") - int(midnight.timestamp()), "came_from.x").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[1]) == [(1, -60, None), (2, -30, 1), (3, 86_430, 2)]
+
+
+def test_routes_are_searched_in_many_tasks(spark):
+    found = paths.cheapest_paths(driven(spark, [("A", 0, [(1, 1), (1, 2)])]).withColumn("route_id", F.explode(F.array(*map(F.lit, "ABCDEFGH")))))
+    assert found.groupBy(F.spark_partition_id()).count().count() > 1
+
+
 def test_waits_of_uneven_service(spark):
     go = [(1, 1), (1, 2)]
     rows = paths.step_waits(driven(spark, [("A", 0, go), ("B", 600, go), ("C", 600, go), ("D", 900, go + go)])).collect()
