@@ -26,8 +26,10 @@ def standard_values(flat: DataFrame) -> DataFrame:
 
 def merge_repeats(polled: DataFrame) -> DataFrame:
     """One row per feed and distinct report, with the first poll that showed it
-    (``first_seen``) and how often it came (``copies``)."""
-    return (polled.groupBy("feed", *schemas.FLAT_COLUMNS, "event_time")
+    (``first_seen``) and how often it came (``copies``).
+
+    Reports are dealt out first: most differ, so merging before the shuffle would only fill memory."""
+    return (polled.repartition("feed", *IDS, "event_time").groupBy("feed", *schemas.FLAT_COLUMNS, "event_time")
             .agg(F.min("poll_time").alias("first_seen"), F.count(F.lit(1)).alias("copies")))
 
 

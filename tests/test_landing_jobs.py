@@ -129,3 +129,9 @@ def test_dashboard_rows_equal_the_panels(spark, data_root):
         own = panels[name].withColumnsRenamed({"lat": "latitude", "lon": "longitude"})
         assert spark_rows(rows.where(rows.panel == name).select(own.columns)) == spark_rows(own)
         assert spark_rows(spark.table(f"dashboard_{name}")) == spark_rows(panels[name])
+
+
+def test_reports_are_dealt_out_before_merging(spark, data_root):
+    polled = standardise.polled_reports(spark, str(data_root / "sf0.01"))
+    plan = standardise.merge_repeats(standardise.standard_values(polled))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
